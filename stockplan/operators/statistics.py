@@ -82,10 +82,9 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
         drop_missing(rows, item)
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(`{item}`, {tracked})").alias("sketch"), F.count("*").alias("total"))
+        # Grouped, the merge gives no row for no input, where it would otherwise fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
     )
-    return (
-        sketches.where("total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (`{item}`, estimate)", "total")
-        .where(F.col("estimate") >= 0.75 * share * F.col("total"))
-    )
+    top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (`{item}`, estimate)"
+    return sketches.selectExpr(top, "total").where(F.col("estimate") >= 0.75 * share * F.col("total"))

@@ -40,7 +40,8 @@ class DatabaseTable:
         load, or one that a repeated task has doubled, leaves the old rows in place.
         """
         incoming = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.limit(0), self.name, "ignore")
+        declared = ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
+        self._write(rows.limit(0), self.name, "ignore", **({"createTableColumnTypes": declared} if declared else {}))
         self._write(rows.limit(0), incoming, "error")
         try:
             self._write(rows, incoming, "append")
@@ -56,10 +57,8 @@ class DatabaseTable:
                 statement.executeUpdate(f"DROP TABLE {incoming}")
         return self.read()
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.mode(mode).options(numPartitions=self.writers, batchsize=10_000)
-        if self.types:
-            writer = writer.option("createTableColumnTypes", ", ".join(f"`{n}` {kind}" for n, kind in self.types.items()))
+    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+        writer = rows.write.mode(mode).options(numPartitions=self.writers, batchsize=10_000, **options)
         writer.jdbc(self.database.url, table, properties=dict(self.database.properties))
 
     @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions.dates import month_of
@@ -52,3 +52,42 @@ def audit_summary(sales: DataFrame, found: DataFrame) -> DataFrame:
         total(F.when(F.col("audit") == "zero_price", F.col("sales"))).alias("zero_price_units"),
         *counts.values(),
     )
+
+
+def settling_profile(sales: DataFrame) -> DataFrame:
+    """Per country and ``lag_days``, how many page-days got their last load that long after the day.
+
+    ``restated_days`` are those whose loads disagree on the units, and ``settled_share`` is the part of all
+    page-days that is final by then.
+    """
+    page_days = sales.groupBy(*REPORT_KEY).agg(
+        F.datediff(F.max("loaded_at"), "sale_date").alias("lag_days"),
+        (F.min("sales") != F.max("sales")).alias("is_restated"),
+    )
+    lags = page_days.groupBy("country", "lag_days").agg(
+        F.count("*").alias("page_days"), F.count_if("is_restated").alias("restated_days")
+    )
+    country = Window.partitionBy("country")
+    settled = F.sum("page_days").over(country.orderBy("lag_days"))
+    return lags.withColumn("settled_share", settled / F.sum("page_days").over(country))
+
+
+def price_outliers(sales: DataFrame, factor: float) -> DataFrame:
+    """The rows whose price is more than ``factor`` times above or below their page's ``median_price``.
+
+    The exact lower median comes from counts per distinct price, so no page's rows are gathered or sorted.
+    """
+    page = ["country", "sku", "asin"]
+    priced = drop_missing(sales, "sku", "asin").where("price > 0")
+    by_page = Window.partitionBy(*page)
+    is_past_half = 2 * F.sum("count").over(by_page.orderBy("price")) >= F.sum("count").over(by_page)
+    medians = (
+        priced.groupBy(*page, "price")
+        .count()
+        .withColumn("is_past_half", is_past_half)
+        .where("is_past_half")
+        .groupBy(*page)
+        .agg(F.min("price").alias("median_price"))
+    )
+    is_far = F.greatest("price", "median_price") > factor * F.least("price", "median_price")
+    return lookup_join(priced, medians, page, "inner").where(is_far)

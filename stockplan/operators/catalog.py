@@ -6,14 +6,20 @@ stored in the shared folder, so plans stay short and a lost executor costs only
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions.codes import normalize_sku
 from stockplan.operators.keyed import attach_group_totals, drop_missing, first_row_per_key, lookup_join
-from stockplan.session import stage
+from stockplan.session import ship_with_tasks, stage
 from stockplan.settings import SkuRules
 
+ship_with_tasks(__name__)
+
 
 def root_parents(sku_map: DataFrame) -> DataFrame:
     """Follow each product's links to the code that has none, multiplying the ratios on the way.
@@ -24,7 +30,8 @@ def root_parents(sku_map: DataFrame) -> DataFrame:
     links = sku_map.where("sku != p_sku").selectExpr("sku", "p_sku AS root_sku", "coalesce(ratio, 1) AS root_units")
     links = first_row_per_key(links, ["sku"], ["root_sku", "root_units"])
     linked = links.selectExpr("sku AS root_sku", "true AS is_open")
-    walks = stage(lookup_join(links, linked, ["root_sku"]).selectExpr(*links.columns, "1L AS depth", "isnotnull(is_open) AS is_open"))
+    first_steps = lookup_join(links, linked, ["root_sku"])
+    walks = stage(first_steps.selectExpr(*links.columns, "1L AS depth", "is_open IS NOT NULL AS is_open"))
 
     finished, latest = walks.where("NOT is_open"), walks
     # Depths have no gaps, so once a pass finishes no walk, all open ones are endless.
@@ -48,6 +55,15 @@ def root_parents(sku_map: DataFrame) -> DataFrame:
     return roots.unionByName(latest.where("is_open").selectExpr("sku", "true AS in_loop"), allowMissingColumns=True)
 
 
+def demand_in_root_units(demand: DataFrame, roots: DataFrame) -> DataFrame:
+    """Monthly demand per root code and site. A product without a root, or on a loop, stands for itself."""
+    return (
+        lookup_join(demand, roots, ["sku"])
+        .groupBy(F.coalesce("root_sku", "sku").alias("root_sku"), "site", "month")
+        .agg(F.count("*").alias("sku_count"), F.expr("sum(demand * coalesce(root_units, 1))").alias("units"))
+    )
+
+
 def families(links: DataFrame, rules: SkuRules) -> DataFrame:
     """Group the normalized codes of two-column ``links`` into connected families.
 
@@ -61,7 +77,7 @@ def families(links: DataFrame, rules: SkuRules) -> DataFrame:
     merges = []
     edges = edges.where("a != b")
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = stage(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = stage(_undirected(_relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")))
 
@@ -80,10 +96,26 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The first among each code and its neighbours. Ordering by a hash halves even a sorted chain."""
-    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("code")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("member"), first_end.alias("candidate"))
-    return ends.groupBy("member").agg(F.min("candidate")["code"].alias("leader"))
+    """For each code, the lowest-ranked code that any one batch of links connects it to.
+
+    That is at worst the lowest of its neighbours. Ranking by a hash then still halves even a sorted chain.
+    """
+    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
+    proposals = ranked.mapInPandas(_connect_within_batches, "member string, leader string, rank bigint")
+    return first_row_per_key(proposals, ["member"], ["rank", "leader"]).drop("rank")
+
+
+def _connect_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for links in batches:
+        ends = pd.Series(np.r_[links.rank_a, links.rank_b], index=np.r_[links.a, links.b])
+        ranks = ends[~ends.index.duplicated()].sort_values()
+        a, b = ranks.index.get_indexer(links.a), ranks.index.get_indexer(links.b)
+        leader = np.arange(len(ranks))
+        while (leader[a] != leader[b]).any():
+            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        yield pd.DataFrame({"member": ranks.index, "leader": ranks.index[leader], "rank": ranks.to_numpy()[leader]})
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def net_demand(demand: DataFrame, position: DataFrame) -> DataFrame:
     holdings = [total("storage_to_send").alias("storage_to_send"), F.max("domestic_sum").alias("domestic_sum")]
     site_stock = position.groupBy(F.col("ssku").alias("sku"), "site").agg(*holdings)
     return (
-        monthly_rows(lookup_join(demand, site_stock, ["sku", "site"]))
+        monthly_rows(demand.join(site_stock, ["sku", "site"], "left"))
         .groupBy("sku", "month")
         .agg(F.sum("demand").alias("demand"), F.sum("cum_demand").alias("predsum"), *holdings)
         .withColumn("shortage", F.col("demand") - F.col("storage_to_send"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockplan.session import checkpoint
@@ -38,6 +38,16 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     return blocks.join(F.broadcast(shifts), BLOCK).select(*rows.columns, (F.col(POSITION) + F.col("_shift")).alias(name))
 
 
+def running_total(rows: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and including each one."""
+    blocks = checkpoint(sorted_blocks(rows, order_by))
+    sums = blocks.groupBy(BLOCK).agg(F.sum(value).alias("sum"))
+    carried = sums.select(BLOCK, F.sum("sum").over(_earlier_blocks()).alias("_carried"))
+    so_far = F.sum(value).over(Window.partitionBy(BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0))
+    running = F.zeroifnull("_carried") + F.zeroifnull(so_far)
+    return blocks.join(F.broadcast(carried), BLOCK).select(*rows.columns, running.alias(name))
+
+
 def asof_join(
     rows: DataFrame,
     candidates: DataFrame,
@@ -80,5 +90,5 @@ def asof_join(
     return carried.select(*rows.columns, *(F.when(matches, F.col("_nearest")[name]).alias(name) for name in values))
 
 
-def _earlier_blocks():
+def _earlier_blocks() -> WindowSpec:
     return Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

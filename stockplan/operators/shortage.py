@@ -120,10 +120,10 @@ def cover_days(pooled: DataFrame, recent_sales: DataFrame, settings: Settings, m
     )
 
 
-def coverage_gaps(members: DataFrame, demand: DataFrame) -> DataFrame:
+def coverage_gaps(stock: DataFrame, demand: DataFrame) -> DataFrame:
     """Products and sites that are only forecast (``no_stock``) or only stocked (``no_forecast``)."""
     forecast = demand.selectExpr("sku", "site", "false AS is_stock", "element_at(series, -1).cum_demand AS cum_demand")
-    stocked = drop_missing(members, "ssku").selectExpr("ssku AS sku", "site", "true AS is_stock")
+    stocked = drop_missing(stock, "ssku").selectExpr("ssku AS sku", "site", "true AS is_stock")
     both = forecast.unionByName(stocked, allowMissingColumns=True)
     on_both_sides = F.bool_or("is_stock") & ~F.bool_and("is_stock")
     pairs = both.groupBy("sku", "site").agg(

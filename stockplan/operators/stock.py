@@ -7,6 +7,7 @@ same parent (``p_sku``) are interchangeable, so their stock at a site forms one
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,12 +42,10 @@ def with_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"storage_to_send": shippable(), "storage_sum": F.expr(" + ".join(SHIPPABLE + DOMESTIC))})
 
 
-def pool_members(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
-    """Each product's own shippable stock per normalized parent and site."""
-    parent = normalize_sku("p_sku", settings.sku_rules).alias("p_sku")
-    site = map_site(F.col("sto_name"), settings.site_rules).alias("site")
-    placed = drop_missing(lines, "p_sku", "sto_name")
-    return placed.groupBy(*by, "ssku", parent, site).agg(total(shippable()).alias("own_stock"))
+def placed_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The lines that belong to a pool, with their parent normalized and their ``site``."""
+    parent, site = normalize_sku("p_sku", settings.sku_rules), map_site(F.col("sto_name"), settings.site_rules)
+    return drop_missing(lines, "p_sku", "sto_name").withColumns({"p_sku": parent, "site": site})
 
 
 def pooled_stock(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
@@ -55,10 +54,11 @@ def pooled_stock(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -
     Siblings each show the same pool, so the column must not be summed across them. ``by`` names
     columns, such as the snapshot date, whose values are pooled separately.
     """
-    members = pool_members(lines, settings, by)
+    placed = placed_lines(lines, settings)
     pool = [*by, "p_sku", "site"]
-    pools = members.groupBy(*pool).agg(F.sum("own_stock").alias("storage_to_send"))
-    return lookup_join(drop_missing(members, "ssku").drop("own_stock"), pools, pool)
+    pools = placed.groupBy(*pool).agg(total(shippable()).alias("storage_to_send"))
+    members = drop_missing(placed, "ssku").select(*by, "ssku", "p_sku", "site").distinct()
+    return lookup_join(members, pools, pool)
 
 
 def domestic_stock(lines: DataFrame, rules: SkuRules, order_by: str = "row_ord") -> DataFrame:
@@ -155,6 +155,20 @@ def stock_movements(lines: DataFrame) -> DataFrame:
     )
 
 
+def missed_snapshots(lines: DataFrame, as_of: date) -> DataFrame:
+    """The days up to ``as_of`` that a team has skipped since its first snapshot, with its last one before."""
+    following = F.lead("last_sent_on").over(Window.partitionBy("team_id").orderBy("last_sent_on"))
+    return (
+        lines.where(F.col("snapshot_date") <= as_of)
+        .groupBy("team_id", F.col("snapshot_date").alias("last_sent_on"))
+        .agg(F.count("*").alias("last_line_count"))
+        .withColumn("silent_until", F.coalesce(F.date_sub(following, 1), F.lit(as_of)))
+        .where("silent_until > last_sent_on")
+        .withColumn("missed_on", F.explode(F.sequence(F.date_add("last_sent_on", 1), "silent_until")))
+        .select("team_id", "missed_on", "last_sent_on", "last_line_count")
+    )
+
+
 def _with_first_line_of_value(products: DataFrame) -> DataFrame:
     firsts = products.groupBy("domestic_sum").agg(F.min("first_line").alias("first_line_of_value"))
     return lookup_join(products, firsts, ["domestic_sum"])

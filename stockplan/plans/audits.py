@@ -50,11 +50,22 @@ def sales_audit_summary(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Run all row audits, store the offending rows by audit and count them per country and month."""
     out_dir = out_dir or fresh_folder(spark, "audit")
     report = sales_report(spark, data_dir).select("stat_id", *audits.REPORT_KEY, "sales", "price", "market_cap")
-    found = Table(spark, f"{out_dir}/findings", partition_by=["audit"]).replace(audits.findings(report))
-    return audits.audit_summary(report, found)
+    findings = Table(spark, f"{out_dir}/findings", partition_by=["audit"], rebalance=False)
+    return audits.audit_summary(report, findings.replace(audits.findings(report)))
 
 
 def sales_feed_reconciliation(spark: SparkSession, data_dir: str, *, country: str = "us") -> DataFrame:
     """Find the product-months in which the shop's daily report and its order lines disagree."""
     report = sales_report(spark, data_dir).where(F.col("country") == country)
     return reconcile_with_orders(report, read_table(spark, data_dir, "order_items"))
+
+
+def sales_settling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many days reported sales take to become final, to check the settling lag against."""
+    return audits.settling_profile(sales_report(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 3.0) -> DataFrame:
+    """Find reported prices far from their page's median, which would distort its average price."""
+    rows = sales_report(spark, data_dir).select("stat_id", *audits.REPORT_KEY, "price")
+    return audits.price_outliers(rows, factor)

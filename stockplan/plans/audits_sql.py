@@ -49,3 +49,19 @@ SELECT *, coalesce(reported_units, 0) - coalesce(ordered_units, 0) AS difference
 FROM reported FULL JOIN ordered USING (sku, month)
 WHERE sku IS NOT NULL AND month IS NOT NULL AND difference <> 0
 """
+
+SALES_SETTLING_PROFILE = """
+SELECT country, lag_days, count(*) AS page_days, count(*) FILTER (versions > 1) AS restated_days,
+       sum(count(*)) OVER (PARTITION BY country ORDER BY lag_days) / sum(count(*)) OVER (PARTITION BY country)
+           AS settled_share
+FROM (SELECT country, max(loaded_at::DATE - purchase_date)::INT AS lag_days, count(DISTINCT units_ordered) AS versions
+      FROM product_stats GROUP BY country, sku, asin, purchase_date)
+GROUP BY country, lag_days
+"""
+
+PRICE_OUTLIERS = f"""
+SELECT stat_id, country, sku, asin, purchase_date AS sale_date, price,
+       quantile_disc(price, 0.5) OVER (PARTITION BY country, sku, asin) AS median_price
+FROM product_stats WHERE sku IS NOT NULL AND asin IS NOT NULL AND {number("price")} > 0
+QUALIFY price > 3 * median_price OR median_price > 3 * price
+"""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockplan.operators import catalog
+from stockplan.operators import catalog, code_checks
+from stockplan.operators.forecast import monthly_rows
+from stockplan.plans.inputs import planned_demand, stock_history, stock_snapshot
 from stockplan.settings import DEFAULTS, Settings
-from stockplan.sources.tables import read_table
+from stockplan.sources.tables import read_forecast, read_table
 
 
 def sku_root_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +21,22 @@ def sku_families(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
     mapped = read_table(spark, data_dir, "sku_map").select("sku", "p_sku")
     stocked = read_table(spark, data_dir, "stock_rows").select("ssku", "p_sku")
     return catalog.families(mapped.union(stocked), settings.sku_rules)
+
+
+def root_demand(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn the demand for packs into units of the codes they ship from, by applying the pack ratios."""
+    demand = monthly_rows(planned_demand(spark, data_dir, settings))
+    return catalog.demand_in_root_units(demand, sku_root_parents(spark, data_dir))
+
+
+def sku_map_conflicts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find products with several ratios or parents, each of which multiplies their rows in the plans."""
+    mapping, lines = read_table(spark, data_dir, "sku_map"), stock_snapshot(spark, data_dir, settings)
+    return code_checks.mapping_conflicts(mapping, lines, settings.sku_rules)
+
+
+def misspelt_skus(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find sales and forecast codes that miss their stock only by case, padding or a channel marker."""
+    sold = read_table(spark, data_dir, "product_stats").selectExpr("'sales' AS origin", "sku")
+    forecast = read_forecast(spark, data_dir, "site_forecasts", settings).selectExpr("'forecast' AS origin", "sku")
+    return code_checks.near_misses(sold.union(forecast), stock_history(spark, data_dir), settings.sku_rules)

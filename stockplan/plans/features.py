@@ -48,7 +48,7 @@ def prepare_training_frame(
     columns = ["country", "sku", "asin", "sale_date", "sales", "price", "market_cap", "ads_cpc", "acos"]
     rows = split.where(F.col("category") == category).select("stat_id", "data_split", *columns)
     frame = rows.withColumns(calendar_features("sale_date")).drop(*drop)
-    return Table(spark, f"{out_dir}/training_frame", partition_by=["data_split"]).replace(frame)
+    return Table(spark, f"{out_dir}/training_frame", partition_by=["data_split"], rebalance=False).replace(frame)
 
 
 def feature_range_check(

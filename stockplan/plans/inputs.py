@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from stockplan.operators.forecast import forecast_books, forecast_rollup, sheet_demand
 from stockplan.operators.stock import drop_subtotals
+from stockplan.session import spread
 from stockplan.settings import Settings
 from stockplan.sources.tables import read_forecast, read_table
 
 
+def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files, shared out over all cores because decoding costs far more than reading."""
+    return spread(read_table(spark, data_dir, "deliveries"), "delivery_id")
+
+
 def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock lines of all snapshots, without subtotals."""
     return drop_subtotals(read_table(spark, data_dir, "stock_rows"))

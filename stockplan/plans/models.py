@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.metrics import rmse, rmspe, rmspe_log
 from stockplan.models import daily, elasticity, monthly
-from stockplan.operators.keyed import lookup_join
 from stockplan.operators.sales import monthly_sales, recent_mean_baseline
 from stockplan.operators.shortage import monthly_balances, stock_against_demand
 from stockplan.operators.stock import pooled_stock
@@ -110,7 +109,7 @@ def monthly_demand_model(
     predicted = monthly.typical_sales(report, month).withColumn("month", F.lit(month))
     forecast = Table(spark, f"{out_dir}/learned_forecast").replace(predicted)
     actual = monthly_sales(report.where((F.col("sale_date") >= month) & (F.col("sale_date") < shift_month(month, 1))))
-    return lookup_join(forecast, actual, ["country", "sku", "month"]).selectExpr(
+    return forecast.join(actual, ["country", "sku", "month"], "left").selectExpr(
         "country", "sku", "greatest(sales, 0) AS actual", "predicted"
     )
 

@@ -42,10 +42,11 @@ def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_sales(sales_report(spark, data_dir).where("sales > 0"), by=["category"])
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the categories by their best single sales row."""
+def top_categories(spark: SparkSession, data_dir: str, *, count: int | None = None) -> DataFrame:
+    """Rank the categories by their best single sales row, and keep all or the first ``count``."""
     columns = ["category", "stat_id", "country", "sku", "sale_date", "sales"]
-    return sales.rank_categories(sales_report(spark, data_dir).select(*columns)).select("place", *columns)
+    ranked = sales.rank_categories(sales_report(spark, data_dir).select(*columns)).select("place", *columns)
+    return ranked if count is None else ranked.where(F.col("place") <= count)
 
 
 def sales_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

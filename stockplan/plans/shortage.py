@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.operators import shortage
 from stockplan.operators.sales import trailing_sales
-from stockplan.operators.stock import drop_subtotals, pool_members, pooled_stock
+from stockplan.operators.stock import drop_subtotals, placed_lines, pooled_stock
 from stockplan.plans.inputs import planned_demand, sales_report, stock_snapshot
 from stockplan.session import fresh_folder
 from stockplan.settings import DEFAULTS, Settings
@@ -89,8 +89,8 @@ def stock_cover_days(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 def plan_coverage_gaps(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List what the projection cannot judge: forecasts without stock lines, and stock without forecasts."""
-    members = pool_members(stock_snapshot(spark, data_dir, settings), settings)
-    return shortage.coverage_gaps(members, planned_demand(spark, data_dir, settings))
+    lines = placed_lines(stock_snapshot(spark, data_dir, settings), settings)
+    return shortage.coverage_gaps(lines, planned_demand(spark, data_dir, settings))
 
 
 def _outlook(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -66,3 +66,8 @@ def subtotal_audit(spark: SparkSession, data_dir: str, *, tolerance: float = 0.0
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive what appeared, vanished or changed in each warehouse from one snapshot to the next."""
     return stock.stock_movements(read_table(spark, data_dir, "stock_rows"))
+
+
+def missed_snapshots(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the days on which a team sent no stock, so that its products dropped out of the projection."""
+    return stock.missed_snapshots(read_table(spark, data_dir, "stock_rows"), settings.as_of)

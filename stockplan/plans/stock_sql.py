@@ -93,3 +93,12 @@ SELECT team_id, snapshot_date, previous_date, ssku, sto_name, earlier.amount AS
 FROM earlier FULL JOIN later USING (team_id, snapshot_date, previous_date, ssku, sto_name)
 WHERE earlier.amount IS DISTINCT FROM later.amount
 """
+
+MISSED_SNAPSHOTS = """
+WITH sent AS (SELECT team_id, snapshot_date AS last_sent_on, count(*) AS last_line_count FROM stock_rows GROUP BY ALL),
+due AS (
+    SELECT team_id, unnest(generate_series(min(last_sent_on), DATE '2021-05-20', INTERVAL 1 DAY))::DATE AS missed_on
+    FROM sent GROUP BY team_id)
+SELECT due.*, last_sent_on, last_line_count
+FROM due ASOF JOIN sent ON due.team_id = sent.team_id AND missed_on >= last_sent_on WHERE missed_on <> last_sent_on
+"""

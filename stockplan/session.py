@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SQL_DEFAULTS = {
-    # Split a hot join key even when that costs the next step another shuffle.
+    # Split a hot join key early, and even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A JSON object that repeats a key is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the catalog, so it belongs on disk rather than on the heap.
@@ -86,7 +88,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left as it is."""
+    """Give every core a share of a plain scan that has too few splits. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 

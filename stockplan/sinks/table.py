@@ -34,13 +34,23 @@ class Table:
         schema: Declared column types. With them, a table that was never written reads as empty.
         partition_by: Partition columns. The first is the unit of partial reads and rewrites, for which
             it must hold dates or integers and no nulls.
+        rebalance: Whether to shuffle rows by partition before writing, which avoids many small files.
+            It is wasted on rows that fall into few partitions or are already grouped by them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance
         self._location = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._location(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -116,7 +126,8 @@ class Table:
     def _commit(self, rows: DataFrame, keep: Callable[[list[str]], list[str]], batch_id: int | None = None) -> None:
         current = self._current()
         if self.schema:
-            rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema))
+            casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+            rows = rows.selectExpr(*casts).toDF(*self.schema.names)
         following = {
             "version": current["version"] + 1,
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
@@ -138,7 +149,9 @@ class Table:
         if not self.partition_by:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.hint("rebalance", *self.partition_by).write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        if self.rebalance:
+            # Unlike repartitioning, this splits a large partition over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         written = self._files.globStatus(self._location(f"{self.path}/{folder}/*=*"))
         return [f"{folder}/{status.getPath().getName()}" for status in written]

@@ -1,13 +1,16 @@
-"""The sales export: one Parquet table per country and year, at ``<root>/table=sales_<country>_<year>``."""
+"""Daily sales that are kept as one table per country and year, named ``sales_<country>_<year>``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.session import apply_sql_defaults
+from stockplan.sources.database import Database, read_sql
 
 TABLE_NAME = r"(?s)\Asales_(.*)_([0-9]+)\z"
 TABLE_SCHEMA = "sku string, purchase_date date, units_ordered bigint"
@@ -16,9 +19,9 @@ TABLE_SCHEMA = "sku string, purchase_date date, units_ordered bigint"
 def read_yearly_sales(
     spark: SparkSession, root: str, years: Sequence[int], countries: Sequence[str] | None = None
 ) -> DataFrame:
-    """The tables of these years and countries, by default all countries, appended in a single scan.
+    """The Parquet tables at ``<root>/table=<name>`` of these years and countries, by default all countries.
 
-    ``country`` and ``table_year`` come from the table's name. Other tables are never opened.
+    One scan appends them and takes ``country`` and ``table_year`` from the name. Others are never opened.
     """
     apply_sql_defaults(spark)
     sales = (
@@ -34,3 +37,27 @@ def read_yearly_sales(
         .where(F.col("table_year").isin(*years))
     )
     return sales if countries is None else sales.where(F.col("country").isin(*countries))
+
+
+def fetch_yearly_sales(
+    spark: SparkSession,
+    database: Database,
+    years: Sequence[int],
+    countries: Sequence[str],
+    table_name: str = "sales_{country}_{year}",
+) -> DataFrame:
+    """The same rows from a database. Each table is fetched in date ranges, and filters are passed on."""
+    if not countries or not all(country.isalnum() for country in countries):
+        raise ValueError("Name the countries to fetch, by codes of letters and digits")
+
+    def fetch(country: str, year: int) -> DataFrame:
+        query = f"SELECT * FROM {table_name.format(country=country, year=int(year))}"
+        return read_sql(spark, database, query, split_by="purchase_date").select(
+            F.lit(country).alias("country"),
+            F.lit(year).alias("table_year"),
+            F.col("sku").cast("string"),
+            F.col("purchase_date").cast("date").alias("sale_date"),
+            F.col("units_ordered").cast("bigint").alias("sales"),
+        )
+
+    return reduce(lambda rows, more: rows.union(more), starmap(fetch, product(countries, years)))

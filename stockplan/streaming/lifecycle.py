@@ -47,7 +47,7 @@ def stream_entity_states(
     worked out again, and the user's days are then chained anew.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/lifecycle"
-    events = Table(spark, f"{folder}/events", f"{SCHEMAS['events']}, day date", ["day"])
+    events = Table(spark, f"{folder}/events", f"{SCHEMAS['events']}, day date", ["day"], rebalance=False)
     effects = Table(spark, f"{folder}/day_effects", DAY_EFFECT_SCHEMA, ["day"])
     current = Table(spark, f"{folder}/states", STATE_SCHEMA, ["bucket"])
 

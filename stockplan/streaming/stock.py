@@ -32,7 +32,7 @@ def stream_daily_units(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     Lines are logged as they come. A batch then counts the distinct lines of the days it touches.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/daily_units"
-    lines = Table(spark, f"{folder}/lines", ORDER_LINE_SCHEMA, ["month"])
+    lines = Table(spark, f"{folder}/lines", ORDER_LINE_SCHEMA, ["month"], rebalance=False)
     daily = Table(spark, f"{folder}/days", DAILY_UNITS_SCHEMA, ["month"])
 
     def recount(batch: DataFrame, batch_id: int) -> None:

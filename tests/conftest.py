@@ -66,8 +66,8 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def rough_dir(small_dir, tmp_path_factory) -> str:
-    return write_rough_copy(small_dir, tmp_path_factory.mktemp("rough"))
+def rough_dir(sample_dir, tmp_path_factory) -> str:
+    return write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture(scope="session")

@@ -15,7 +15,7 @@ def test_long_chains_end_and_loops_are_flagged(spark):
     assert rows_of(root_parents(spark.createDataFrame(chain + loop + choices, SCHEMAS["sku_map"]))) == sorted(expected)
 
 
-def test_families_span_chains_stars_and_spellings(spark):
+def test_families_span_chains_stars_and_spellings(spark, many_blocks):
     chain = [(f"c{n:03}", f"FBA-c{n + 1:03}") for n in range(120)]
     star = [(f"s{n:03}", "zz-US") for n in range(200)]
     links = spark.createDataFrame([*chain, *star, ("own", " own"), ("lost", None)], "a string, b string")

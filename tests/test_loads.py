@@ -23,6 +23,15 @@ def test_sales_history_takes_the_country_from_the_tables_name(spark, tmp_path):
     assert any("country=us/year=2021" in path for path in history.inputFiles())
 
 
+def test_sales_history_can_come_from_a_database(spark, database):
+    for name in ("us_2021", "de_2021"):
+        rows = [(name, date(2021, 5, day), day) for day in (1, 17, 18)]
+        sales = spark.createDataFrame(rows, "sku string, purchase_date date, units_ordered int")
+        DatabaseTable(spark, database, f"sales_{name}").replace(sales)
+    history = sales_loads.load_settled_sales(spark, database, years=[2021], countries=["us", "de"])
+    assert rows_of(history, "country", "sales") == [("de", 1), ("de", 17), ("us", 1), ("us", 17)]
+
+
 def test_database_extract_returns_every_row_unchanged(spark, rough_dir, database):
     sales = read_table(spark, rough_dir, "product_stats").select("stat_id", "country", "sku", "purchase_date", "units_ordered")
     DatabaseTable(spark, database, "daily_sales").replace(sales)

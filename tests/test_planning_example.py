@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockplan.operators.forecast import monthly_rows
 from stockplan.operators.ordering import allocate_whole_units, ordering_plan
+from stockplan.operators.replenishment import transfers
 from stockplan.operators.stock import stock_position
 from stockplan.plans import forecast, shortage, stock
 from stockplan.plans.inputs import planned_demand, stock_snapshot
@@ -133,3 +134,20 @@ def test_allocation_is_exact_beyond_the_precision_of_doubles(spark):
     allocated = allocate_whole_units(spark.createDataFrame(demand, "sku string, site string, demand long"), domestic)
     expected = [("A", "de", 2), ("A", "gb", 2), ("A", "us", 1), ("B", "de", 500), ("B", "us", 501)]
     assert rows_of(allocated, "sku", "site", "allocated") == expected
+
+
+def test_missed_snapshots_run_up_to_the_day_of_the_run(spark, tmp_path):
+    sent = [(1, 15), (1, 15), (1, 18), (1, 20), (2, 19), (2, 21), (3, 20)]
+    add_rows(tmp_path, "stock_rows", ({"team_id": team, "snapshot_date": date(2021, 5, day)} for team, day in sent))
+    assert rows_of(stock.missed_snapshots(spark, str(tmp_path))) == [
+        (1, date(2021, 5, 16), date(2021, 5, 15), 2),
+        (1, date(2021, 5, 17), date(2021, 5, 15), 2),
+        (1, date(2021, 5, 19), date(2021, 5, 18), 1),
+        (2, date(2021, 5, 20), date(2021, 5, 19), 1),
+    ]
+
+
+def test_transfers_serve_the_largest_gap_from_the_largest_surplus(spark):
+    balances = [("P", "us", 10.9), ("P", "gb", 4.0), ("P", "de", -11.5), ("P", "jp", -5.0), ("Q", "us", -1.0)]
+    moves = transfers(spark.createDataFrame(balances, "p_sku string, site string, balance double"))
+    assert rows_of(moves) == [("P", "gb", "de", 2), ("P", "gb", "jp", 2), ("P", "us", "de", 10)]

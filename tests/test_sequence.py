@@ -2,12 +2,13 @@
 
 import random
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockplan.operators.features import numbered_split, ordered_split
-from stockplan.operators.sequence import BLOCK, asof_join, number_rows, sorted_blocks
+from stockplan.operators.sequence import BLOCK, asof_join, number_rows, running_total, sorted_blocks
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
@@ -19,6 +20,12 @@ def test_rows_are_numbered_without_gaps(spark):
     assert rows_of(numbered, "number", "value") == list(enumerate(sorted(values, reverse=True), start=1))
 
 
+def test_running_total_carries_across_blocks(spark):
+    values = random.Random(2).choices([None, *range(-3, 9)], k=300)
+    summed = running_total(spark.createDataFrame(enumerate(values), "id int, value int"), ["id"], "value", "sum")
+    assert rows_of(summed, "id", "sum") == list(enumerate(accumulate(value or 0 for value in values)))
+
+
 def test_identical_rows_are_spread_over_blocks(spark):
     copies = spark.range(0, 8000, numPartitions=16).select(F.lit("same").alias("value"))
     sizes = rows_of(sorted_blocks(copies, ["value"]).groupBy(BLOCK).count(), "count")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators.features import ordered_split
@@ -86,8 +86,8 @@ def fit(train: DataFrame, candidates: Sequence[Boosting]) -> list[SalesModel]:
     if train.isEmpty():
         raise ValueError("There are no sales rows to train on")
     history = stage(_summarize(train))
-    labelled = with_features(train, history, leave_own_fold_out=True).select("stat_id", "features", F.log1p("sales").alias("label"))
-    examples = spread(stage(labelled), "stat_id")
+    labelled = with_features(train, history, leave_own_fold_out=True).withColumn("label", F.log1p("sales"))
+    examples = spread(stage(labelled.select("stat_id", "features", "label")), "stat_id")
 
     def grow(boosting: Boosting) -> SalesModel:
         learner = GBTRegressor(maxDepth=boosting.max_depth, stepSize=boosting.learning_rate, maxIter=boosting.trees)
@@ -112,8 +112,8 @@ def with_features(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool
         joined = lookup_join(joined, levels, [*keys, "left_out"])
     if leave_own_fold_out:
         joined = joined.withColumn("page", F.col("page").withField("rows", F.col("page.rows") * FOLDS / (FOLDS - 1)))
-    values = ", ".join(f"if(abs({value}) < double('Infinity'), double({value}), {MISSING}D)" for value in FEATURES.values())
-    return joined.select(*rows.columns, array_to_vector(F.expr(f"array({values})")).alias("features"))
+    values = [f"if(abs({value}) < double('Infinity'), double({value}), {MISSING}D)" for value in FEATURES.values()]
+    return joined.select(*rows.columns, array_to_vector(F.array(*map(F.expr, values))).alias("features"))
 
 
 def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFrame:
@@ -122,7 +122,7 @@ def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> Data
     return scored.withColumn(name, F.greatest(F.expm1(name), F.lit(0.0)))
 
 
-def _fold():
+def _fold() -> Column:
     return F.pmod(F.hash("stat_id"), F.lit(FOLDS))
 
 

@@ -17,7 +17,8 @@ def price_response(sales: DataFrame, group: str, penalty: float = 1.0) -> DataFr
     group's means and co-moments, so one aggregate fits all groups, however large any of them is.
     """
     usable = "sales >= 0 AND price > 0 AND market_cap > 0 AND greatest(price, market_cap) < double('Infinity')"
-    logs = drop_missing(sales, group).where(usable).selectExpr(group, "ln(price) AS p", "ln(market_cap) AS m", "log1p(sales) AS y")
+    rows = drop_missing(sales, group).where(usable)
+    logs = rows.selectExpr(group, "ln(price) AS p", "ln(market_cap) AS m", "log1p(sales) AS y")
     moments = logs.groupBy(group).agg(
         F.count("*").alias("row_count"),
         *(F.avg(name).alias(name) for name in "pmy"),

@@ -46,7 +46,8 @@ def expected_demand(sales: DataFrame, months: Sequence[date]) -> DataFrame:
     """
     factors = seasonal_factors(sales.where(F.col("sale_date") < months[0]))
     past_factors = F.lit([factors[shift_month(months[0], -age).month] for age in range(1, LOOKBACK + 1)])
-    history = _history(sales, months[0]).withColumn("past", F.zip_with("past", past_factors, lambda units, f: units / f))
+    without_season = F.zip_with("past", past_factors, lambda units, factor: units / factor)
+    history = _history(sales, months[0]).withColumn("past", without_season)
     rates = _next_month(stage(history), weighted=True)
     series = demand_series([*map(F.lit, months)], [F.col("predicted") * factors[month.month] for month in months])
     return rates.select("sku", F.col("country").alias("site"), series)
@@ -61,7 +62,8 @@ def seasonal_factors(sales: DataFrame) -> dict[int, float]:
     factors = dict.fromkeys(range(1, 13), 1.0)
     if all_units := sum(units for _, units, _ in seasons):
         mean = all_units / sum(rows for *_, rows in seasons)
-        factors |= {month: (units / mean + SEASON_PRIOR_ROWS) / (rows + SEASON_PRIOR_ROWS) for month, units, rows in seasons}
+        for month, units, rows in seasons:
+            factors[month] = (units / mean + SEASON_PRIOR_ROWS) / (rows + SEASON_PRIOR_ROWS)
     return factors
 
 
@@ -75,11 +77,8 @@ def _history(sales: DataFrame, month: date) -> DataFrame:
 
 def _span_means(skipped: str) -> Column:
     """Mean sales over each span, as seen ``skipped`` months ago. Months before the launch do not count."""
-    means = [
-        f"aggregate(slice(past, {skipped} + 1, {span}), 0D, (sum, units) -> sum + units) / least({span}, age - {skipped})"
-        for span in SPANS
-    ]
-    return F.expr(f"array({', '.join(means)})")
+    sums = {span: " + ".join(f"past[{skipped} + {offset}]" for offset in range(span)) for span in SPANS}
+    return F.array(*(F.expr(f"({total}) / least({span}, age - {skipped})") for span, total in sums.items()))
 
 
 def _next_month(history: DataFrame, weighted: bool) -> DataFrame:
@@ -93,6 +92,6 @@ def _next_month(history: DataFrame, weighted: bool) -> DataFrame:
     # The variance of a count grows with its level. Unweighted, the best sellers alone would decide the fit.
     weight = 1 / (1 + F.element_at("means", -1)) if weighted else F.lit(1.0)
     learner = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
-    model = learner.fit(examples.select(array_to_vector(F.col("means")).alias("features"), "label", weight.alias("weight")))
+    model = learner.fit(examples.withColumns({"features": array_to_vector(F.col("means")), "weight": weight}))
     scored = model.transform(history.withColumn("features", array_to_vector(_span_means("0"))))
     return scored.selectExpr("country", "sku", "greatest(prediction, 0) AS predicted")

@@ -55,7 +55,8 @@ def feature_vectors(
     A row with an undeclared category or a missing number gets an ``error`` instead, or with ``strict``
     fails the run.
     """
-    unknown = reduce(or_, (F.isnull(name) | ~F.col(name).isin(*known) for name, known in categories.items()), F.lit(False))
+    undeclared = [F.isnull(name) | ~F.col(name).isin(*known) for name, known in categories.items()]
+    unknown = reduce(or_, undeclared, F.lit(False))
     incomplete = reduce(or_, map(F.isnull, numbers), F.lit(False))
     error = F.when(unknown, "unknown_category").when(incomplete, "missing_feature")
     indicators = [flag for name, known in categories.items() for flag in one_hot(name, known).values()]

@@ -79,8 +79,8 @@ def combine_forecasts(primary: DataFrame, manual: DataFrame, settings: Settings)
     in any month all stay.
     """
     columns = [month_column("qty", month) for month in month_range(settings.as_of, settings.forecast_months)]
-    running = accumulate(F.zeroifnull(name) for name in columns)
-    totals = [whole_units(value).alias(month_column("predsum", month)) for month, value in zip(settings.months, running)]
+    running = zip(settings.months, accumulate(F.zeroifnull(name) for name in columns))
+    totals = [whole_units(value).alias(month_column("predsum", month)) for month, value in running]
     entered = manual.select("sku", "site", *(whole_units(name).alias(name) for name in columns), *totals)
     return primary.replace(PRIMARY_SITE_NAMES, subset=["site"]).unionByName(entered).distinct()
 

@@ -34,7 +34,8 @@ MESSAGE_ORDER = ("sent_at", "seq")
 
 def to_messages(rows: DataFrame, payload: Column, topic: str, queue: str = MAIN_QUEUE) -> DataFrame:
     """One message per row, with ``payload`` as its JSON body."""
-    return rows.select(F.lit(queue).alias("queue_name"), F.lit(topic).alias("topic"), encode_json(payload).alias("body"))
+    body = encode_json(payload).alias("body")
+    return rows.select(F.lit(queue).alias("queue_name"), F.lit(topic).alias("topic"), body)
 
 
 def classify(messages: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
@@ -81,7 +82,8 @@ def first_replies(requests: DataFrame, replies: DataFrame, timeout_seconds: int)
     answers = replies.selectExpr(
         "queue_name AS reply_to", "correlation_id", "sent_at", "struct(seq, sent_at, body) AS reply"
     )
-    paired = asof_join(requests, answers, ["correlation_id", "reply_to"], ["sent_at"], forward=True, tie_breakers=["reply.seq"])
+    call = ["correlation_id", "reply_to"]
+    paired = asof_join(requests, answers, call, ["sent_at"], forward=True, tie_breakers=["reply.seq"])
     return (
         paired.withColumn("deadline", F.timestamp_add("SECOND", F.lit(timeout_seconds), "sent_at"))
         .withColumn("reply", F.expr("if(reply.sent_at <= deadline, reply, NULL)"))

@@ -105,8 +105,9 @@ def allocate_whole_units(demand: DataFrame, domestic: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(records: DataFrame) -> DataFrame:
+def current_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The last updated record of each product and site, with the earliest ``created_at`` of them all."""
+    records = stored.unionByName(incoming)
     own = ["sku", "site", "created_at"]
     fields = F.struct(*(name for name in records.columns if name not in own))
     winner = F.max_by(fields, F.struct("updated_at", "received_at", "draft_id"))

@@ -26,7 +26,8 @@ def sorted_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFram
     # The input partition breaks ties, which lets a flood of identical rows span several blocks.
     order = [*order_by, "_origin"]
     ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.drop("_origin").withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    places = {BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return ordered.drop("_origin").withColumns(places)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -35,7 +36,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     sizes = blocks.groupBy(BLOCK).agg(F.count("*").alias("size"), F.min(POSITION).alias("start"))
     rows_before = F.zeroifnull(F.sum("size").over(_earlier_blocks()))
     shifts = sizes.select(BLOCK, (rows_before - F.col("start") + 1).alias("_shift"))
-    return blocks.join(F.broadcast(shifts), BLOCK).select(*rows.columns, (F.col(POSITION) + F.col("_shift")).alias(name))
+    number = F.col(POSITION) + F.col("_shift")
+    return blocks.join(F.broadcast(shifts), BLOCK).select(*rows.columns, number.alias(name))
 
 
 def running_total(rows: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -93,5 +93,5 @@ class StateMachine:
         ]
         return F.coalesce(*taken, F.when(trigger.isin([step.trigger for step in leaving]), BLOCKED), F.lit(INVALID))
 
-    def _with(self, added) -> StateMachine:
+    def _with(self, added: Iterable[Transition]) -> StateMachine:
         return replace(self, transitions=(*self.transitions, *added))

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,13 +32,13 @@ def track_states(
     machine: StateMachine,
     key: str,
     trigger: str,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[str],
     strict: bool = False,
 ) -> DataFrame:
     """Add to each event its ``step_no``, ``state_before``, ``state_after`` and ``outcome``.
 
     The outcome is ``applied``, ``blocked`` if only a guard stood in the way, or else ``invalid``, which
-    with ``strict`` fails the run. Events without a key are dropped.
+    with ``strict`` fails the run. Nulls in ``order_by`` sort last, and events without a key are dropped.
     """
     blocks = checkpoint(_sorted_moves(events, machine, [key], trigger, order_by))
     effects = _scan(blocks.select(key, BLOCK, POSITION, "_moves"), [key], ends_only=True)
@@ -69,7 +69,7 @@ def segment_effects(
     machine: StateMachine,
     keys: Sequence[str],
     trigger: str,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[str],
     time: str,
 ) -> DataFrame:
     """The effect of the events of each value of ``keys``, such as an entity's day, and their ``last_ts``."""
@@ -89,14 +89,16 @@ def chain_effects(effects: DataFrame, keys: Sequence[str], order_by: str) -> Dat
                 'after', transform(first.after, middle -> second.after[middle]),
                 'taken', zip_with(first.taken, first.after, (taken, middle) -> taken + second.taken[middle])))"""
     part = F.struct(order_by, F.struct("steps", "after", "taken").alias("effect"))
-    parts = effects.groupBy(*keys).agg(F.sort_array(F.collect_list(part)).alias("parts"), F.max("last_ts").alias("last_ts"))
+    in_order = F.sort_array(F.collect_list(part))
+    parts = effects.groupBy(*keys).agg(in_order.alias("parts"), F.max("last_ts").alias("last_ts"))
     return parts.selectExpr(*keys, f"inline(array({chained}))", "last_ts")
 
 
 def _sorted_moves(
-    events: DataFrame, machine: StateMachine, keys: Sequence[str], trigger: str, order_by: Sequence[Column | str]
+    events: DataFrame, machine: StateMachine, keys: Sequence[str], trigger: str, order_by: Sequence[str]
 ) -> DataFrame:
-    return sorted_blocks(drop_missing(events, *keys), [*keys, *order_by]).withColumn("_moves", machine.moves(F.col(trigger)))
+    blocks = sorted_blocks(drop_missing(events, *keys), [*keys, *map(F.asc_nulls_last, order_by)])
+    return blocks.withColumn("_moves", machine.moves(F.col(trigger)))
 
 
 def _block_entries(tails: DataFrame, key: str) -> DataFrame:

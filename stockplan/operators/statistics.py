@@ -26,7 +26,8 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
     pairs = list(combinations_with_replacement(columns, 2))
     values = ", ".join(f"{number}, double(`{x}`), double(`{y}`)" for number, (x, y) in enumerate(pairs))
     # Rounding can give a constant a tiny variance, so constancy is tested on the values themselves.
-    pearson = "if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)"
+    pearson = """if(min(x) < max(x) AND min(y) < max(y),
+                    try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)"""
     measured = (
         rows.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, x, y)")
         .transform(drop_missing, "x", "y")

@@ -155,7 +155,8 @@ def _read_json(value: Column, payload: Column, field: Field) -> Column:
     if field.data_type == "string":
         # A variant no longer tells a long integer from 12.0, so that rare case looks at the text again.
         written = F.get_json_object(payload, f"$['{field.name}']")
-        converted = F.coalesce(from_text, json_integer(value).cast("string"), F.when(written.rlike("^-?[0-9]+$"), written))
+        digits = F.when(written.rlike("^-?[0-9]+$"), written)
+        converted = F.coalesce(from_text, json_integer(value).cast("string"), digits)
     elif field.data_type == "timestamp_ntz":
         converted = from_text
     else:

@@ -22,14 +22,15 @@ def average_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all sales rows with a price of zero, numbered from the newest."""
-    rows = sales_report(spark, data_dir, "price = 0").selectExpr("stat_id", "sku", "sale_date", "sales AS units_ordered")
+    unpriced = sales_report(spark, data_dir, where="price = 0")
+    rows = unpriced.selectExpr("stat_id", "sku", "sale_date", "sales AS units_ordered")
     newest_first = [F.desc("sale_date"), F.asc_nulls_last("sku"), "stat_id"]
     return number_rows(rows, newest_first, "list_no").select("list_no", *rows.columns)
 
 
 def top_zero_price_days(spark: SparkSession, data_dir: str, *, count: int = 50) -> DataFrame:
     """Find the product-days with the most units sold at a price of zero."""
-    return top_days(sales_report(spark, data_dir, "price = 0"), count).withColumnRenamed("sales", "units")
+    return top_days(sales_report(spark, data_dir, where="price = 0"), count).withColumnRenamed("sales", "units")
 
 
 def missing_market_cap(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

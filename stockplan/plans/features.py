@@ -66,7 +66,8 @@ def feature_range_check(
     out_dir = out_dir or fresh_folder(spark, "feature-check")
     corrections = {name: F.expr(expression) for name, expression in (updates or {}).items()}
     checked = update_features(read_table(spark, data_dir, "product_stats"), corrections, bounds)
-    Table(spark, f"{out_dir}/out_of_bounds").replace(drop_missing(checked, "errors").select("stat_id", *bounds, "errors"))
+    failing = drop_missing(checked, "errors").select("stat_id", *bounds, "errors")
+    Table(spark, f"{out_dir}/out_of_bounds").replace(failing)
     return checked.selectExpr("stat_id", "errors IS NULL AS is_valid", "errors")
 
 
@@ -80,4 +81,5 @@ def feature_vectors(
 ) -> DataFrame:
     """Build a feature vector of fixed layout per sales row, or say why the row cannot have one."""
     rows = sales_report(spark, data_dir).withColumns(calendar_features("sale_date"))
-    return features.feature_vectors(rows, {"country": countries}, numbers, strict).select("stat_id", "features", "error")
+    encoded = features.feature_vectors(rows, {"country": countries}, numbers, strict)
+    return encoded.select("stat_id", "features", "error")

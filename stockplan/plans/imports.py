@@ -56,7 +56,8 @@ def import_forecast(
     positions = {name: cell for cell, name in enumerate(keys, layout.sku_cell)}
     positions |= {field.name: cell for cell, field in enumerate(figures, layout.first_month_cell)}
     forecast = workbooks.pick_by_position(rows.where(F.col("row_no") > layout.header_row), positions).select(
-        *map(workbooks.cell_text, keys), *(workbooks.cell_quantity(field.name).cast(field.dataType) for field in figures)
+        *map(workbooks.cell_text, keys),
+        *(workbooks.cell_quantity(field.name).cast(field.dataType) for field in figures),
     )
     return write_report(forecast, f"{out_dir or fresh_folder(spark, 'import')}/{table}.parquet", "parquet")
 
@@ -76,7 +77,7 @@ def import_sheet_rows(spark: SparkSession, workbook_dir: str, *, out_dir: str |
 
 def _workbook_rows(spark: SparkSession, folder: str, sheets: slice | str) -> DataFrame:
     """The rows of all workbooks but Excel's lock files. One that cannot be opened fails the run."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="[!~]*.xls[xm]").load(folder)
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="[!~]*.xls[xm]")
     rows = stage(workbooks.read_workbooks(files, sheets))
     if broken := rows.where("NOT opened").first():
         raise ValueError(f"{broken.path} is not a readable workbook")

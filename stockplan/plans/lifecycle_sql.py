@@ -1,4 +1,4 @@
-"""The results of the lifecycle jobs, stated in DuckDB SQL that walks each history event by event."""
+"""The result of the lifecycle job, stated in DuckDB SQL that walks each history event by event."""
 
 STEPS = """
 WITH RECURSIVE numbered AS (
@@ -23,9 +23,3 @@ FROM walk JOIN numbered USING (user_id, step_no)
 """
 
 TRACK_STATES = f"SELECT * EXCLUDE ts FROM ({STEPS})"
-
-STREAM_ENTITY_STATES = f"""
-SELECT user_id, arg_max(state_after, step_no) AS final_state, count(*) FILTER (outcome = 'applied') AS applied_count,
-       count(*) FILTER (outcome <> 'applied') AS ignored_count, max(ts) AS last_ts
-FROM ({STEPS}) GROUP BY user_id
-"""

@@ -81,7 +81,8 @@ def sku_net_demand(spark: SparkSession, data_dir: str, *, settings: Settings = D
 
 def whole_unit_allocation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each product's domestic stock over its sites by demand, in whole units that add up."""
-    demand = monthly_rows(planned_demand(spark, data_dir, settings)).where(F.col("month") == settings.period.replace(day=1))
+    month = settings.period.replace(day=1)
+    demand = monthly_rows(planned_demand(spark, data_dir, settings)).where(F.col("month") == month)
     domestic = domestic_stock(stock_snapshot(spark, data_dir, settings), settings.sku_rules)
     return ordering.allocate_whole_units(demand, domestic)
 
@@ -153,8 +154,8 @@ class OrderBook:
         """Validate and upsert a batch of drafts. Batches may come in any order and more than once."""
         checked = stage(conform_json(drafts.distinct(), "payload", self.template, keep=DRAFT))
         self.rejected.append(self.rejected.unseen(drop_missing(checked, "errors"), ["draft_id"]))
-        valid = checked.where("errors IS NULL").drop("payload", "errors").withColumn("bucket", key_bucket("sku", "site"))
-        self.records.merge(valid, lambda stored, new: ordering.current_orders(stored.unionByName(new)))
+        valid = checked.where("errors IS NULL").drop("payload", "errors")
+        self.records.merge(valid.withColumn("bucket", key_bucket("sku", "site")), ordering.current_orders)
 
 
 def _plan(

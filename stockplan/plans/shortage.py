@@ -88,7 +88,7 @@ def stock_cover_days(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def plan_coverage_gaps(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """List what the projection cannot judge: forecasts without stock lines, and stock without forecasts."""
+    """List what the projection leaves open: forecasts without stock lines, and stock without forecasts."""
     lines = placed_lines(stock_snapshot(spark, data_dir, settings), settings)
     return shortage.coverage_gaps(lines, planned_demand(spark, data_dir, settings))
 

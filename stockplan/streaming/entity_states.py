@@ -1,43 +1,24 @@
-"""Where each shop user stands between signing up and buying, from the history or as events arrive."""
+"""Each shop user's state, kept current as events arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators import states
 from stockplan.operators.keyed import drop_missing, lookup_join
-from stockplan.operators.state_machine import ANY_STATE, SAME_STATE, StateMachine, Transition
+from stockplan.operators.state_machine import StateMachine
+from stockplan.plans.lifecycle import EVENT_ORDER, USER_LIFECYCLE
 from stockplan.session import fresh_folder, stage
 from stockplan.sinks.table import Table, key_bucket
-from stockplan.sources.tables import SCHEMAS, read_table, stream_table
+from stockplan.sources.tables import SCHEMAS, stream_table
 from stockplan.streaming.runner import for_each_batch
 
-USER_LIFECYCLE = StateMachine(
-    states=("new", "active", "engaged"),
-    transitions=(
-        Transition("signup", "new", "active"),
-        Transition("click", "active", "engaged"),
-        Transition("purchase", "engaged", "active", guard="value >= 10"),
-        Transition("error", ANY_STATE, "new"),
-        Transition("view", ANY_STATE, SAME_STATE),
-    ),
-)
-
 DAY_EFFECT_SCHEMA = f"user_id bigint, day date, {states.EFFECT_SCHEMA}, last_ts timestamp_ntz"
 STATE_SCHEMA = """
     user_id bigint, final_state string, applied_count bigint, ignored_count bigint, last_ts timestamp_ntz, bucket int"""
 
 
-def track_states(
-    spark: SparkSession, data_dir: str, *, machine: StateMachine = USER_LIFECYCLE, strict: bool = False
-) -> DataFrame:
-    """Replay each user's events through the state machine and give the state after every one."""
-    events = drop_missing(read_table(spark, data_dir, "events"), "ts")
-    tracked = states.track_states(events, machine, "user_id", "event_type", _event_order(), strict)
-    return tracked.select("user_id", "step_no", "event_id", "event_type", "state_before", "state_after", "outcome")
-
-
 def stream_entity_states(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, machine: StateMachine = USER_LIFECYCLE
 ) -> DataFrame:
@@ -54,7 +35,8 @@ def stream_entity_states(
     def advance(batch: DataFrame, batch_id: int) -> None:
         days = events.partitions_of(batch)
         events.append(batch, batch_id)
-        per_day = states.segment_effects(events.read(days), machine, ["user_id", "day"], "event_type", _event_order(), "ts")
+        user_day = ["user_id", "day"]
+        per_day = states.segment_effects(events.read(days), machine, user_day, "event_type", EVENT_ORDER, "ts")
         effects.replace_partitions(per_day, days)
 
         histories = lookup_join(effects.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
@@ -71,7 +53,3 @@ def stream_entity_states(
     incoming = drop_missing(stream_table(spark, data_dir, "events"), "user_id", "ts")
     for_each_batch(incoming.withColumn("day", F.to_date("ts")), advance, folder)
     return current.read().drop("bucket")
-
-
-def _event_order() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in ("ts", "event_id", "event_type", "value")]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators import messages
-from stockplan.operators.keyed import drop_missing, last_row_per_key
+from stockplan.operators.keyed import drop_missing
 from stockplan.operators.messages import MAIN_QUEUE, MESSAGE_ORDER, REQUEST_QUEUE
 from stockplan.session import fresh_folder, stage
 from stockplan.sinks.table import Table
@@ -58,7 +58,12 @@ def match_replies(
     both = request_stream.unionByName(reply_stream.select(replies.schema.names), allowMissingColumns=True)
     for_each_batch(both, pair, folder)
     return calls.read().selectExpr(
-        "seq AS request_seq", "correlation_id", "reply_seq", "reply_body", "wait_seconds", "reply_seq IS NULL AS timed_out"
+        "seq AS request_seq",
+        "correlation_id",
+        "reply_seq",
+        "reply_body",
+        "wait_seconds",
+        "reply_seq IS NULL AS timed_out",
     )
 
 

@@ -32,7 +32,12 @@ TRAFFIC_KEY_SCHEMA = "sent_on date, hour_start timestamp_ntz, queue_name string,
 
 
 def publish_events(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, queue: str = MAIN_QUEUE, topic: str = "data_update"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    queue: str = MAIN_QUEUE,
+    topic: str = "data_update",
 ) -> DataFrame:
     """Publish every stock line as a JSON message in a queue folder, and return the queue, decoded."""
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/published"
@@ -111,5 +116,6 @@ def stream_queue_traffic(spark: SparkSession, data_dir: str, *, out_dir: str | N
         traffic.replace_partitions(totals, days)
 
     hour_start = F.timestamp_add("HOUR", F.hour("sent_at"), F.col("sent_on").cast("timestamp_ntz"))
-    for_each_batch(message_stream(spark, data_dir).withColumn("hour_start", hour_start).select(*keys, "seq"), recount, folder)
+    incoming = message_stream(spark, data_dir).withColumn("hour_start", hour_start)
+    for_each_batch(incoming.select(*keys, "seq"), recount, folder)
     return traffic.read().drop("sent_on")

@@ -20,7 +20,8 @@ from stockplan.sources.drop_folders import empty_deliveries, stream_drop_folders
 from stockplan.sources.tables import stream_table
 from stockplan.streaming.runner import for_each_batch, message_stream
 
-ORDER_LINE_SCHEMA = "item_id bigint, sku string, purchase_date timestamp_ntz, quantity bigint, sale_date date, month date"
+ORDER_LINE_SCHEMA = """
+    item_id bigint, sku string, purchase_date timestamp_ntz, quantity bigint, sale_date date, month date"""
 DAILY_UNITS_SCHEMA = "sku string, sale_date date, line_count bigint, units bigint, month date"
 ALERT_SCHEMA = """
     sku string, site string, seq bigint, storage_to_send double, first_short_month date, balance double, bucket int"""
@@ -72,6 +73,7 @@ def stream_shortage_alerts(
     """Keep a table of the products and sites whose last reported stock does not cover the forecast.
 
     The stream's state holds the last report of each, so a late older report cannot bring back an alert.
+    A report is set against the forecast of the run in which it arrives.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/alerts"
     alerts = Table(spark, f"{folder}/open", ALERT_SCHEMA, ["bucket"])

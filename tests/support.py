@@ -62,7 +62,8 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(0,) if value is None else (1, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
+    coarse = (float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
+    return [(0,) if value is None else (1, value) for value in coarse]
 
 
 def _is_close(found, wanted) -> bool:

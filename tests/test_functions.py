@@ -70,7 +70,8 @@ def test_only_plain_decimals_are_numbers(check):
 
 def test_month_headings(check):
     may = dict.fromkeys(["202105", "202105.0", "2021-05-17 08:00:00"], date(2021, 5, 1))
-    check(dates.parse_month, may | dict.fromkeys(["202113", "2021-05", "2021-05-01", "2021-02-30 00:00:00", "5月", None]))
+    rejected = dict.fromkeys(["202113", "2021-05", "2021-05-01", "2021-02-30 00:00:00", "5月", None])
+    check(dates.parse_month, may | rejected)
 
 
 def test_timestamps(check):

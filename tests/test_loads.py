@@ -33,7 +33,7 @@ def test_sales_history_can_come_from_a_database(spark, database):
 
 
 def test_database_extract_returns_every_row_unchanged(spark, rough_dir, database):
-    sales = read_table(spark, rough_dir, "product_stats").select("stat_id", "country", "sku", "purchase_date", "units_ordered")
+    sales = read_table(spark, rough_dir, "product_stats").select(*sales_loads.EXTRACT_COLUMNS)
     DatabaseTable(spark, database, "daily_sales").replace(sales)
     extract = sales_loads.sales_database_extract(spark, database, fetch_size=100)
     assert_same_rows(extract, sales.toDF("stat_id", "country", "sku", "sale_date", "sales"))
@@ -44,7 +44,8 @@ def test_typed_export_to_a_database_rejects_what_does_not_fit(spark, tmp_path, d
     add_rows(tmp_path, "order_items", [sound, sound, {"item_id": 2, "asin": "x" * 256, "quantity": 2**31}])
     written = sales_loads.typed_table_export(spark, str(tmp_path), out_dir=str(tmp_path), database=database)
     assert rows_of(written) == [(2**40, None, "a ", None, date(2021, 5, 20), 3, None)] * 2
-    assert rows_of(Table(spark, f"{tmp_path}/rejected_order_lines").read(), "item_id", "errors") == [(2, "asin,quantity")]
+    rejected = Table(spark, f"{tmp_path}/rejected_order_lines").read()
+    assert rows_of(rejected, "item_id", "errors") == [(2, "asin,quantity")]
 
 
 def test_order_records_can_replace_a_database_table(spark, small_dir, database):
@@ -62,17 +63,20 @@ def test_sales_loads_in_any_order_give_the_same_table(spark, rough_dir, tmp_path
 
 
 def test_drafts_in_any_order_give_the_same_order_book(spark, rough_dir, tmp_path):
-    drafts, book = read_table(spark, rough_dir, "order_drafts"), ordering.OrderBook(spark, str(tmp_path), DEFAULTS.as_of)
+    drafts = read_table(spark, rough_dir, "order_drafts")
+    book = ordering.OrderBook(spark, str(tmp_path), DEFAULTS.as_of)
     for part in (2, 0, 1, 0):
         book.take(drafts.where(F.col("draft_id") % 3 == part))
-    assert_same_rows(book.records.read().drop("received_at", "bucket"), run_sql(rough_dir, ordering_sql.UPSERT_ORDER_RECORDS))
+    records = book.records.read().drop("received_at", "bucket")
+    assert_same_rows(records, run_sql(rough_dir, ordering_sql.UPSERT_ORDER_RECORDS))
     rejected = f"SELECT draft_id, errors FROM ({ordering_sql.CHECKED_DRAFTS}) WHERE errors IS NOT NULL"
     assert_same_rows(book.rejected.read().select("draft_id", "errors"), run_sql(rough_dir, rejected))
 
 
 def test_books_with_a_bad_header_are_quarantined(spark, tmp_path):
     def row(book_id, row_no, *cells):
-        return {"book_id": book_id, "saved_on": date(2021, 1, 1), "sheet": FORECAST_SHEET, "row_no": row_no, "cells": cells}
+        sheet = {"book_id": book_id, "saved_on": date(2021, 1, 1), "sheet": FORECAST_SHEET}
+        return sheet | {"row_no": row_no, "cells": cells}
 
     headers = [row(1, 2, "", "", "", "202101", "202102.0", "bad"), row(2, 2, "", "", "", "202101", "202113"), row(3, 2)]
     add_rows(tmp_path, "sheet_rows", headers + [row(book, 3, "7.0", "美国站", "9", " 1.5 ") for book in (1, 2, 3, 4)])
@@ -90,4 +94,5 @@ def test_a_second_audit_replaces_the_findings(spark, small_dir, tmp_path):
     row = {"country": "us", "purchase_date": date(2021, 1, 1), "market_cap": 1.0}
     add_rows(tmp_path, "product_stats", [row | {"stat_id": 1, "price": 1.0}, row | {"stat_id": 2, "price": 0.0}])
     audits.sales_audit_summary(spark, str(tmp_path), out_dir=str(tmp_path))
-    assert rows_of(Table(spark, f"{tmp_path}/findings").read(), "stat_id", "audit") == [(2, "repeated"), (2, "zero_price")]
+    findings = Table(spark, f"{tmp_path}/findings").read()
+    assert rows_of(findings, "stat_id", "audit") == [(2, "repeated"), (2, "zero_price")]

@@ -11,8 +11,8 @@ from tests.support import rows_of
 
 EVENT_SCHEMA = "entity string, time int, trigger string, amount int"
 # No trigger resets this machine, so an error at a block border would show in every later state.
-WHEEL = StateMachine(("a", "b", "c"), (Transition("swap", "a", "b", "amount > 5"), Transition("swap", "b", "a", "amount > 5")))
-WHEEL = WHEEL.with_cycle(trigger="turn")
+SWAPS = (Transition("swap", "a", "b", guard="amount > 5"), Transition("swap", "b", "a", guard="amount > 5"))
+WHEEL = StateMachine(("a", "b", "c"), SWAPS).with_cycle(trigger="turn")
 
 
 def walk(events):

@@ -30,7 +30,8 @@ def test_selling_products_are_estimated_within_five_percent(spark, data_dir):
     sql = """SELECT country, date_trunc('month', purchase_date)::DATE AS month, count(DISTINCT sku), sum(units_ordered)
              FROM product_stats WHERE units_ordered > 0 AND sku IS NOT NULL
              GROUP BY CUBE (country, month) HAVING count(*) > 0"""
-    for estimated, exact in zip(rows_of(approx_selling_skus(spark, data_dir)), rows_of(run_sql(data_dir, sql)), strict=True):
+    estimates = rows_of(approx_selling_skus(spark, data_dir))
+    for estimated, exact in zip(estimates, rows_of(run_sql(data_dir, sql)), strict=True):
         assert estimated == (*exact[:2], pytest.approx(exact[2], rel=0.05, abs=2), exact[3])
 
 
@@ -47,7 +48,8 @@ def test_price_quantiles_are_own_prices_of_about_the_right_rank(spark, data_dir)
 
 
 def test_best_sellers(spark, data_dir):
-    counts = dict(rows_of(run_sql(data_dir, "SELECT sku, count(*) FROM order_items WHERE sku IS NOT NULL GROUP BY sku")))
+    sql = "SELECT sku, count(*) FROM order_items WHERE sku IS NOT NULL GROUP BY sku"
+    counts = dict(rows_of(run_sql(data_dir, sql)))
     assert_frequent(rows_of(approx_best_sellers(spark, data_dir)), counts, 0.001)
 
 

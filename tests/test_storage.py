@@ -1,4 +1,4 @@
-"""Tables, reports and database round trips, also when a write fails."""
+"""Tables, reports and databases written and read back, also when a write fails."""
 
 import csv
 from datetime import date, datetime
@@ -88,7 +88,8 @@ def test_values_that_do_not_fit_are_named(spark):
 
 @pytest.mark.parametrize("options", [{}, {"fetch_size": 100}, {"split_by": "id", "readers": 3}, {"split_by": "day"}])
 def test_any_way_of_fetching_gives_the_same_rows(spark, database, options):
-    rows = [(2**62, "长🙂 " * 300, date(2021, 5, 20)), (None, None, None), *((n, "a ", date(2020, 1, 1)) for n in range(250))]
+    rows = [(2**62, "长🙂 " * 300, date(2021, 5, 20)), (None, None, None)]
+    rows += [(number, "a ", date(2020, 1, 1)) for number in range(250)]
     frame = spark.createDataFrame(rows, "id long, text string, day date")
     DatabaseTable(spark, database, "sales").replace(frame)
     assert rows_of(read_sql(spark, database, "SELECT * FROM sales", **options)) == rows_of(frame)
@@ -101,4 +102,5 @@ def test_database_table_is_replaced_whole_or_not_at_all(spark, database):
     with pytest.raises(Exception, match="disk full"):
         target.replace(failing(spark))
     assert rows_of(target.read()) == [(None, None, None), (2, "new", 2)]
-    assert rows_of(read_sql(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("PLAN",)]
+    tables = read_sql(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert rows_of(tables) == [("PLAN",)]

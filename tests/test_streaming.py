@@ -1,4 +1,7 @@
-"""Streams fed in shuffled instalments, and stopped at the worst moments, against the batch result."""
+"""Streams fed in shuffled instalments, and stopped at the worst moments, against the batch result.
+
+The messages, broken ones included, are made up for the tests.
+"""
 
 import json
 from datetime import date, datetime, timedelta
@@ -9,7 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from stockplan.plans.stock_sql import STOCK_MEASURES
 from stockplan.sinks.table import Table
-from stockplan.streaming import lifecycle, lifecycle_sql, pairing, pairing_sql, queues, queues_sql, stock, stock_sql
+from stockplan.streaming import (
+    entity_states,
+    entity_states_sql,
+    pairing,
+    pairing_sql,
+    queues,
+    queues_sql,
+    stock,
+    stock_sql,
+)
 from tests.support import add_file, add_rows, assert_same_rows, rows_of, run_sql
 
 # Each stream with its input table, its final result and the number of table writes per batch.
@@ -22,7 +34,7 @@ STREAMS = [
     (pairing.carry_query_parameters, "queue_messages", pairing_sql.CARRY_QUERY_PARAMETERS, 3),
     (stock.stream_shortage_alerts, "queue_messages", stock_sql.STREAM_SHORTAGE_ALERTS, 1),
     (stock.stream_daily_units, "order_items", stock_sql.STREAM_DAILY_UNITS, 2),
-    (lifecycle.stream_entity_states, "events", lifecycle_sql.STREAM_ENTITY_STATES, 3),
+    (entity_states.stream_entity_states, "events", entity_states_sql.STREAM_ENTITY_STATES, 3),
 ]
 
 MIDNIGHT = datetime(2021, 5, 20)
@@ -75,7 +87,8 @@ def test_published_bodies_decode_to_the_stock_lines(spark, rough_dir, tmp_path):
 
 
 def test_messages_are_filed_by_topic_and_broken_ones_keep_their_body(spark, tmp_path):
-    sent = [message(1, 0, topic="instantiate", body='"up"'), message(2, 0, topic="instantiate", body="{x"), message(3, 0, body="1")]
+    sent = [message(seq, 0, topic="instantiate", body=body) for seq, body in enumerate(['"up"', "{x"])]
+    sent.append(message(2, 0, body="1"))
     add_rows(tmp_path, "queue_messages", sent)
     queues.consume_events(spark, str(tmp_path), out_dir=str(tmp_path))
     stored = Table(spark, f"{tmp_path}/consumed/messages").read()
@@ -90,8 +103,14 @@ def test_a_late_reply_from_after_midnight_corrects_a_timeout(spark, tmp_path):
 
     requests = [message(seq, -10, "rpc_queue", correlation_id=str(seq), reply_to="back") for seq in (1, 2, 3)]
     assert run(*requests[:2]) == [(1, None, None, True), (2, None, None, True)]
-    replies = [(4, 50, "back", "1"), (5, 50.000001, "back", "2"), (6, -11, "back", "2"), (7, 0, "other", "2"), (8, 1, "back", "3")]
-    assert run(*(message(*reply[:3], correlation_id=reply[3]) for reply in replies)) == [(1, 4, 60, False), (2, None, None, True)]
+    replies = [
+        message(4, 50, "back", correlation_id="1"),
+        message(5, 50.000001, "back", correlation_id="2"),
+        message(6, -11, "back", correlation_id="2"),
+        message(7, 0, "other", correlation_id="2"),
+        message(8, 1, "back", correlation_id="3"),
+    ]
+    assert run(*replies) == [(1, 4, 60, False), (2, None, None, True)]
     assert run(requests[2])[-1] == (3, 8, 11, False)
 
 

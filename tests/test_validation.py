@@ -101,7 +101,8 @@ def test_rows_out_of_bounds_are_quarantined(spark, tmp_path):
 
 
 def test_feature_vectors_follow_the_declared_layout(spark):
-    rows = spark.createDataFrame([(1, "b", 2.5), (2, "x", None), (3, "a", None), (4, None, 1.0)], "id int, kind string, x double")
+    values = [(1, "b", 2.5), (2, "x", None), (3, "a", None), (4, None, 1.0)]
+    rows = spark.createDataFrame(values, "id int, kind string, x double")
     assert rows_of(feature_vectors(rows, {"kind": ["c", "b", "a"]}, ["x", "id"]), "id", "features", "error") == [
         (1, [0, 1, 0, 2.5, 1], None),
         (2, None, "unknown_category"),

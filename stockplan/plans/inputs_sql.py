@@ -2,8 +2,8 @@
 
 
 def number(column: str) -> str:
-    """A double with NaN as null."""
-    return f"if(isnan({column}), NULL, {column})"
+    """A double with NaN as null. ``isnan`` will not do: DuckDB answers it from statistics that omit NaN."""
+    return f"if(contains(({column})::VARCHAR, 'nan'), NULL, {column})"
 
 
 def normalized(column: str) -> str:

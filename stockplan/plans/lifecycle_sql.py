@@ -1,8 +1,10 @@
 """The result of the lifecycle job, stated in DuckDB SQL that walks each history event by event."""
 
-STEPS = """
+from stockplan.plans.inputs_sql import number
+
+STEPS = f"""
 WITH RECURSIVE numbered AS (
-    SELECT user_id, event_id, event_type, ts, if(isnan(value), NULL, value) AS amount,
+    SELECT user_id, event_id, event_type, ts, {number("value")} AS amount,
            row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS LAST, amount NULLS LAST)
                AS step_no
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),

@@ -1,5 +1,7 @@
 """The results of those model jobs that have an exact answer, stated in DuckDB SQL."""
 
+from stockplan.plans.inputs_sql import number
+
 LOG_BASELINE_RMSPE = """
 WITH scored AS (
     SELECT country, y, exp(avg(ln(1 + y)) OVER (PARTITION BY country, sku ORDER BY purchase_date
@@ -10,12 +12,12 @@ SELECT country, count(*) AS predictions, sqrt(avg(if(y = 0, 0, pow((y - predicte
 FROM scored WHERE predicted IS NOT NULL GROUP BY country
 """
 
-CATEGORY_SALES_MODELS = """
+CATEGORY_SALES_MODELS = f"""
 WITH logs AS (
     SELECT category, ln(1 + units_ordered) AS y, ln(price) AS p, ln(market_cap) AS m
     FROM product_stats
     WHERE category IS NOT NULL AND units_ordered >= 0
-      AND isfinite(price) AND price > 0 AND isfinite(market_cap) AND market_cap > 0),
+      AND isfinite(price) AND {number("price")} > 0 AND isfinite(market_cap) AND {number("market_cap")} > 0),
 fits AS (
     SELECT category, regr_sxx(y, p) + 1 AS pp, regr_sxx(y, m) + 1 AS mm, regr_sxy(p, m) AS pm,
            (mm * regr_sxy(y, p) - pm * regr_sxy(y, m)) / (pp * mm - pm * pm) AS by_price,

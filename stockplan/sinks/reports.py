@@ -3,44 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.session import stage
+from stockplan.sinks.files import write_files
+from stockplan.sinks.workbooks import to_workbooks
 
-SEPARATORS = {"csv": ",", "tsv": "\t"}
+ReportFormat = Literal["csv", "tsv", "xlsx", "parquet"]
 
 # Codes that differ in white space are different products, so nothing is trimmed on the way out.
 TEXT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def folder_name(text: Column | str) -> Column:
-    """Text that fits a folder's name even when escaped: a long one becomes its start and its hash."""
+def folder_name(text: str) -> Column:
+    """A text column made to fit a folder's name even when escaped: a long value becomes its start and its hash."""
     shortened = F.concat_ws("~", F.substring(text, 1, 30), F.sha1(text))
-    return F.when(F.octet_length(text) > 72, shortened).otherwise(F.concat(text))
+    return F.when(F.octet_length(text) > 72, shortened).otherwise(F.col(text))
 
 
 def write_report(
-    rows: DataFrame,
-    path: str,
-    file_format: Literal["csv", "tsv", "parquet"] = "csv",
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, path: str, file_format: ReportFormat = "csv", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Export ``rows`` in place of an earlier export, and return them.
 
-    The rows are computed in full before the earlier export is touched.
+    The rows are computed in full before the earlier export is touched. Workbooks come with a CSV list of
+    their names and cannot be partitioned.
     """
-    if file_format not in (*SEPARATORS, "parquet"):
-        raise ValueError(f"Reports are csv, tsv or parquet, not {file_format!r}")
+    if file_format not in get_args(ReportFormat):
+        raise ValueError(f"Unknown report format {file_format!r}")
+    if file_format == "xlsx" and partition_by:
+        raise ValueError("Workbooks cannot be partitioned")
     finished = export = stage(rows)
-    if partition_by:
+    if file_format == "xlsx":
+        export = write_files(to_workbooks(finished), path)
+    elif partition_by:
         texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
         export = export.withColumns({name: folder_name(name) for name in texts}).hint("rebalance", *partition_by)
     writer = export.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if file_format == "parquet":
         writer.parquet(path)
     else:
-        writer.csv(path, sep=SEPARATORS[file_format], **TEXT_OPTIONS)
+        writer.csv(path, sep="\t" if file_format == "tsv" else ",", **TEXT_OPTIONS)
     return finished

@@ -110,6 +110,8 @@ class Table:
         return lookup_join(rows, stored.select(*keys), keys, "left_anti")
 
     def _holding(self, folders: list[str], partitions: Partitions) -> list[str]:
+        if not all(isinstance(value, date | int) for value in partitions):
+            raise ValueError(f"{self.partition_by[0]} must hold dates or integers and no nulls")
         names = {f"{self.partition_by[0]}={value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
 

@@ -11,10 +11,9 @@ from pyspark.sql import SparkSession
 
 from stockplan import build_session
 from stockplan.sources.database import Database
+from tests.crowded_tables import write_crowded_tables
 from tests.rough_tables import write_empty_copy, write_rough_copy
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -70,6 +69,11 @@ def rough_dir(sample_dir, tmp_path_factory) -> str:
     return write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory) -> str:
+    return write_crowded_tables(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(small_dir, tmp_path_factory) -> str:
     return write_empty_copy(small_dir, tmp_path_factory.mktemp("empty"))

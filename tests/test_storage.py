@@ -1,6 +1,7 @@
 """Tables, reports and databases written and read back, also when a write fails."""
 
 import csv
+import math
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,9 @@ from stockplan.sinks.column_types import cast_for_sink, check_fit, column_types
 from stockplan.sinks.database import DatabaseTable
 from stockplan.sinks.reports import write_report
 from stockplan.sinks.table import Table
+from stockplan.sinks.workbooks import to_workbooks
 from stockplan.sources.database import read_sql
+from stockplan.sources.workbooks import read_workbooks
 from tests.support import rows_of
 
 SCHEMA = "part int, key string, version int"
@@ -55,6 +58,11 @@ def test_merge_can_empty_a_partition(spark, table):
     assert rows_of(table.read(), "part") == [(1,), (1,)]
 
 
+def test_merge_refuses_rows_without_a_partition(spark, table):
+    with pytest.raises(ValueError, match="no nulls"):
+        table.upsert(spark.createDataFrame([(None, "a", 2)], SCHEMA), ["key"], ["version"])
+
+
 def test_replayed_batch_is_appended_once(spark, table):
     for batch_id in (0, 0, 1, 1):
         table.append(spark.createDataFrame([(3, "c", batch_id)], SCHEMA), batch_id)
@@ -74,6 +82,22 @@ def test_report_keeps_text_intact_and_replaces_the_last_one(spark, tmp_path, fil
     assert sorted(exported) == sorted(texts)
 
 
+def test_workbook_report_reads_back_and_replaces_the_last_one(spark, tmp_path):
+    texts = [" <a> & ]]> ", "=1+1", "007", "bell\a\r\n\t", "_x0041_", "100%s", "汇总🙂", None]
+    values = list(zip(texts, [0.1, -2.0, 1e-9, 1e20, None, 3.0, 4.0, math.inf]))
+    write_report(spark.range(100), f"{tmp_path}/report", "xlsx")
+    write_report(spark.createDataFrame(values, "text string, number double"), f"{tmp_path}/report", "xlsx")
+    rows = read_workbooks(spark.read.format("binaryFile").load(f"{tmp_path}/report/*.xlsx"))
+    assert rows_of(rows.where("row_no = 1").select("texts").distinct()) == [(["text", "number"],)]
+    cells = rows.where("row_no > 1").selectExpr("texts[0]", "get(numbers, 1)", "get(texts, 1)")
+    assert set(rows_of(cells)) == {(*row, None) for row in values[:-1]} | {(None, None, "Infinity")}
+
+
+def test_a_long_report_is_split_over_workbooks(spark):
+    rows = read_workbooks(to_workbooks(spark.range(0, 7, numPartitions=1), rows_per_workbook=3)).where("row_no > 1")
+    assert rows_of(rows, "path", "numbers") == [(f"part-00000-{n // 3:03}.xlsx", [n]) for n in range(7)]
+
+
 def test_values_that_do_not_fit_are_named(spark):
     moment = datetime(2021, 5, 20, 23, 59)
     rows = [("🙂" * 255, -(2**31), 1.2345, moment), ("x" * 256, 2**31, 1e9, None), (None, None, None, None)]

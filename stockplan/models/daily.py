@@ -6,6 +6,7 @@ and market segment sold in the training rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockplan.operators.features import ordered_split
 from stockplan.operators.keyed import lookup_join
-from stockplan.session import spread, stage
+from stockplan.session import checkpoint, stage
 from stockplan.sinks.table import Table
 
 # From the most general to the most specific. A level without history falls back to the one before.
@@ -42,6 +43,8 @@ MISSING = -1.0
 FOLDS = 5
 SEED = 7
 PARALLEL_FITS = 4
+MIN_ROWS_PER_TASK = 30_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -83,11 +86,12 @@ def train_and_test(sales: DataFrame, fraction: float = 0.7) -> tuple[DataFrame,
 
 def fit(train: DataFrame, candidates: Sequence[Boosting]) -> list[SalesModel]:
     """Learn ln(1 + units) once per candidate. The features are built once and the fits run side by side."""
-    if train.isEmpty():
-        raise ValueError("There are no sales rows to train on")
     history = stage(_summarize(train))
+    (row_count,) = history.agg(F.sum("rows")).first()
+    if not row_count:
+        raise ValueError("There are no sales rows to train on")
     labelled = with_features(train, history, leave_own_fold_out=True).withColumn("label", F.log1p("sales"))
-    examples = spread(stage(labelled.select("stat_id", "features", "label")), "stat_id")
+    examples = _in_fixed_order(labelled.select("stat_id", "features", "label"), row_count)
 
     def grow(boosting: Boosting) -> SalesModel:
         learner = GBTRegressor(maxDepth=boosting.max_depth, stepSize=boosting.learning_rate, maxIter=boosting.trees)
@@ -112,7 +116,8 @@ def with_features(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool
         joined = lookup_join(joined, levels, [*keys, "left_out"])
     if leave_own_fold_out:
         joined = joined.withColumn("page", F.col("page").withField("rows", F.col("page.rows") * FOLDS / (FOLDS - 1)))
-    values = [f"if(abs({value}) < double('Infinity'), double({value}), {MISSING}D)" for value in FEATURES.values()]
+    # Single precision hides the last digits, which depend on the order in which sums were merged.
+    values = [f"if(abs(float({value})) < float('Infinity'), float({value}), {MISSING}F)" for value in FEATURES.values()]
     return joined.select(*rows.columns, array_to_vector(F.array(*map(F.expr, values))).alias("features"))
 
 
@@ -122,6 +127,14 @@ def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> Data
     return scored.withColumn(name, F.greatest(F.expm1(name), F.lit(0.0)))
 
 
+def _in_fixed_order(examples: DataFrame, row_count: int) -> DataFrame:
+    """Split points are drawn from a sample of each partition, so only a fixed layout makes a fit repeatable."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    rows_per_task = min(max(row_count / cores, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    tasks = math.ceil(row_count / rows_per_task)
+    return checkpoint(examples.repartition(tasks, "stat_id").sortWithinPartitions("stat_id"))
+
+
 def _fold() -> Column:
     return F.pmod(F.hash("stat_id"), F.lit(FOLDS))
 

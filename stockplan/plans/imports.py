@@ -43,7 +43,7 @@ def import_forecast(
 ) -> DataFrame:
     """Write one of the three wide forecast tables from a folder of workbooks, taking columns by position.
 
-    A workbook whose first month is headed as another month than that of the run fails it.
+    The run fails on a workbook that lacks the sheet or whose heading names another first month.
     """
     layout, schema = FORECAST_SHEETS[table], StructType.fromDDL(forecast_schema(table, settings))
     keys, figures = schema.names[:2], schema.fields[2:]
@@ -76,9 +76,13 @@ def import_sheet_rows(spark: SparkSession, workbook_dir: str, *, out_dir: str |
 
 
 def _workbook_rows(spark: SparkSession, folder: str, sheets: slice | str) -> DataFrame:
-    """The rows of all workbooks but Excel's lock files. One that cannot be opened fails the run."""
+    """The rows of all workbooks but Excel's lock files. A gap would pass for zero demand, so it is an error."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="[!~]*.xls[xm]")
     rows = stage(workbooks.read_workbooks(files, sheets))
-    if broken := rows.where("NOT opened").first():
-        raise ValueError(f"{broken.path} is not a readable workbook")
+    books = rows.groupBy("path").agg(F.count("sheet").alias("found"))
+    emptiest = books.orderBy("found").first()
+    if emptiest is None:
+        raise ValueError(f"There are no workbooks in {folder}")
+    if not emptiest.found:
+        raise ValueError(f"{emptiest.path} is no readable workbook or lacks the sheet")
     return rows

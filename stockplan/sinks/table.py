@@ -86,7 +86,10 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A micro-batch that passes its id is added once, however often it is replayed."""
-        if batch_id is None or batch_id > self._current()["batch_id"]:
+        last_batch = self._current()["batch_id"]
+        if batch_id is not None and batch_id < last_batch:
+            raise RuntimeError(f"{self.path} is ahead of the stream, whose progress must have been reset")
+        if batch_id != last_batch:
             self._commit(rows, keep=list, batch_id=batch_id)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

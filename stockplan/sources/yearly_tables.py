@@ -40,13 +40,12 @@ def read_yearly_sales(
 
 
 def fetch_yearly_sales(
-    spark: SparkSession,
-    database: Database,
-    years: Sequence[int],
-    countries: Sequence[str],
-    table_name: str = "sales_{country}_{year}",
+    spark: SparkSession, database: Database, table_name: str, years: Sequence[int], countries: Sequence[str]
 ) -> DataFrame:
-    """The same rows from a database. Each table is fetched in date ranges, and filters are passed on."""
+    """The same rows from a database, whose ``table_name`` has a ``{country}`` and a ``{year}`` to fill in.
+
+    Each table is fetched in date ranges, and filters are passed on to the database.
+    """
     if not countries or not all(country.isalnum() for country in countries):
         raise ValueError("Name the countries to fetch, by codes of letters and digits")
 

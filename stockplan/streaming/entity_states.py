@@ -25,7 +25,8 @@ def stream_entity_states(
     """Keep each user's current state from events that may arrive in any order.
 
     No event is held back. The effect of each user's day is stored; a late event has only its own day
-    worked out again, and the user's days are then chained anew.
+    worked out again, and the user's days are then chained anew. Stored effects belong to their machine,
+    so another machine needs another ``out_dir``.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/lifecycle"
     events = Table(spark, f"{folder}/events", f"{SCHEMAS['events']}, day date", ["day"], rebalance=False)

@@ -8,6 +8,7 @@ import pytest
 from stockplan.cli import jobs, main
 from stockplan.session import shared_folder
 from stockplan.settings import Settings, SiteRules, SkuRules
+from stockplan.sinks.database import DatabaseTable
 from stockplan.sinks.table import Table
 from tests.support import assert_same_rows, rows_of
 
@@ -42,6 +43,14 @@ def test_job_arguments_are_typed(small_dir, capsys):
     assert capsys.readouterr().out.count(" de|") == 2
 
 
+def test_a_jdbc_address_is_read_as_a_database(spark, database, capsys):
+    sales = spark.sql("SELECT 'from-database' AS sku, DATE '2021-01-01' AS purchase_date, 3 AS units_ordered")
+    DatabaseTable(spark, database, "daily_us2021").replace(sales)
+    options = ['countries=["us"]', "years=[2021]", "table_name=daily_{country}{year}"]
+    main(["load_settled_sales", database.url, *(f"--set={option}" for option in options)])
+    assert "from-database" in capsys.readouterr().out
+
+
 def test_unknown_argument_is_a_usage_error(small_dir, capsys):
     with pytest.raises(SystemExit):
         main(["daily_sales", small_dir, "--set", "colour=red"])

@@ -54,3 +54,10 @@ def test_an_unreadable_workbook_is_refused(spark, tmp_path):
     (tmp_path / "broken.xlsx").write_text("no workbook")
     with pytest.raises(ValueError, match="broken.xlsx"):
         import_sheet_rows(spark, str(tmp_path))
+
+
+def test_a_missing_sheet_does_not_pass_for_an_empty_forecast(spark, tmp_path):
+    with pytest.raises(ValueError, match="no workbooks"):
+        import_forecast(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the sheet"):
+        import_forecast(spark, folder_with(tmp_path, "books", {"renamed": SITE_SHEET}))

@@ -67,6 +67,8 @@ def test_replayed_batch_is_appended_once(spark, table):
     for batch_id in (0, 0, 1, 1):
         table.append(spark.createDataFrame([(3, "c", batch_id)], SCHEMA), batch_id)
     assert rows_of(table.read([3]), "version") == [(0,), (1,)]
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        table.append(table.read(), batch_id=0)
 
 
 @pytest.mark.parametrize(("file_format", "separator"), [("csv", ","), ("tsv", "\t")])

@@ -33,3 +33,10 @@ SELECT category, row_count, if(abs(base) < 1e-6, 0, base) AS intercept,
        if(error < 1e-6, 0, error) AS rmse
 FROM scored
 """
+
+# The forecast that the monthly model has to beat.
+LAST_MONTH_REPEATED = """
+SELECT country, sku, greatest(sum(units_ordered) FILTER (strftime(purchase_date, '%Y%m') = '202104'), 0) AS actual,
+       greatest(sum(units_ordered) FILTER (strftime(purchase_date, '%Y%m') = '202103'), 0) AS predicted
+FROM product_stats WHERE sku IS NOT NULL GROUP BY ALL HAVING min(purchase_date) < '2021-04-01'
+"""

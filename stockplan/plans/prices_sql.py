@@ -34,3 +34,6 @@ unpriced AS (
 SELECT stat_id, unpriced.sku, sale_date, item_unit_price AS repaired_price, purchase_date AS priced_at
 FROM unpriced ASOF LEFT JOIN moments ON unpriced.sku = moments.sku AND day_end > purchase_date
 """
+
+# What the estimated quantiles are held against.
+SORTED_PRICES = f"SELECT sku, list(item_unit_price ORDER BY item_unit_price) FROM ({PRICED_LINES}) GROUP BY sku"

@@ -52,3 +52,11 @@ places AS (
     FROM matrix WHERE other_feature = 'sales')
 SELECT matrix.*, place::INT AS sales_place FROM matrix JOIN places USING (feature)
 """
+
+# The exact figures that the estimates are held against.
+EXACT_SELLING_SKUS = """
+SELECT country, date_trunc('month', purchase_date)::DATE AS month, count(DISTINCT sku), sum(units_ordered)
+FROM product_stats WHERE units_ordered > 0 AND sku IS NOT NULL GROUP BY CUBE (country, month) HAVING count(*) > 0
+"""
+
+EXACT_LINE_COUNTS = "SELECT sku, count(*) FROM order_items WHERE sku IS NOT NULL GROUP BY sku"

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from stockplan.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SQL_DEFAULTS = {
@@ -71,13 +73,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as Parquet in the shared folder.
+    """Compute ``rows`` once, as Parquet that stays in the shared folder until the application ends.
 
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
     rows.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -96,10 +99,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path as a full URI on the session's default file system."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return files.makeQualified(location).toUri().toASCIIString()

@@ -6,11 +6,13 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stockplan.filesystem import Folder
 from stockplan.operators.keyed import last_row_per_key, lookup_join
 
 KEY_BUCKETS = 16
@@ -23,6 +25,15 @@ def key_bucket(*keys: str) -> Column:
     return F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
 
 
+class _Version(NamedTuple):
+    """A table's state after a write: its last micro-batch, its schema and its current subfolders."""
+
+    number: int = 0
+    batch_id: int = -1
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+
+
 class Table:
     """A folder of Parquet files, together with a small list of those that are current.
 
@@ -51,20 +62,19 @@ class Table:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partition_by = list(partition_by)
         self.rebalance = rebalance
-        self._location = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._location(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return self._current()["version"] > 0
+        return self._current().number > 0
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
         current = self._current()
-        if self.schema is None and current["schema"] is None:
+        if self.schema is None and current.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema = self.schema or StructType.fromJson(current["schema"])
-        folders = current["folders"] if partitions is None else self._holding(current["folders"], partitions)
+        schema = self.schema or StructType.fromJson(current.schema)
+        folders = current.folders if partitions is None else self._holding(current.folders, partitions)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(StructType([*schema, StructField("write_id", StringType())]))
@@ -86,7 +96,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A micro-batch that passes its id is added once, however often it is replayed."""
-        last_batch = self._current()["batch_id"]
+        last_batch = self._current().batch_id
         if batch_id is not None and batch_id < last_batch:
             raise RuntimeError(f"{self.path} is ahead of the stream, whose progress must have been reset")
         if batch_id != last_batch:
@@ -112,42 +122,36 @@ class Table:
         stored = self.read(self.partitions_of(rows) if self.partition_by else None)
         return lookup_join(rows, stored.select(*keys), keys, "left_anti")
 
-    def _holding(self, folders: list[str], partitions: Partitions) -> list[str]:
+    def superseded(self) -> list[str]:
+        """The subfolders that hold no current rows, which may be deleted while no job uses the table."""
+        current = set(self._current().folders)
+        partitions = self._folder.matches("write_id=*/*=*")
+        unpartitioned = set(self._folder.matches("write_id=*")) - {name.partition("/")[0] for name in partitions}
+        return sorted(f"{self.path}/{name}" for name in {*partitions, *unpartitioned} - current)
+
+    def _holding(self, folders: Sequence[str], partitions: Partitions) -> list[str]:
         if not all(isinstance(value, date | int) for value in partitions):
             raise ValueError(f"{self.partition_by[0]} must hold dates or integers and no nulls")
         names = {f"{self.partition_by[0]}={value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
-    def _current(self) -> dict:
-        lists = self._files.globStatus(self._location(f"{self.path}/versions/*.json"))
-        if not lists:
-            return {"version": 0, "batch_id": -1, "schema": None, "folders": []}
-        stream = self._files.open(lists[len(lists) - 1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _commit(self, rows: DataFrame, keep: Callable[[list[str]], list[str]], batch_id: int | None = None) -> None:
+    def _current(self) -> _Version:
+        if newest := self._folder.last_match("versions/*.json"):
+            return _Version(**json.loads(self._folder.read(newest)))
+        return _Version()
+
+    def _commit(self, rows: DataFrame, keep: Callable[[Sequence[str]], list[str]], batch_id: int | None = None) -> None:
         current = self._current()
         if self.schema:
             casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
             rows = rows.selectExpr(*casts).toDF(*self.schema.names)
-        following = {
-            "version": current["version"] + 1,
-            "batch_id": current["batch_id"] if batch_id is None else batch_id,
-            "schema": rows.schema.jsonValue(),
-            "folders": keep(current["folders"]) + self._write(rows),
-        }
-        draft = self._location(f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft)
-        try:
-            stream.write(json.dumps(following).encode())
-        finally:
-            stream.close()
-        final = self._location(f"{self.path}/versions/{following['version']:012}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"Another job changed {self.path} during this write")
+        following = _Version(
+            number=current.number + 1,
+            batch_id=current.batch_id if batch_id is None else batch_id,
+            schema=rows.schema.jsonValue(),
+            folders=keep(current.folders) + self._write(rows),
+        )
+        self._folder.publish(f"versions/{following.number:012}.json", json.dumps(following._asdict()).encode())
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write_id=w{uuid.uuid4().hex}"
@@ -158,5 +162,4 @@ class Table:
             # Unlike repartitioning, this splits a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        written = self._files.globStatus(self._location(f"{self.path}/{folder}/*=*"))
-        return [f"{folder}/{status.getPath().getName()}" for status in written]
+        return self._folder.matches(f"{folder}/*=*")

@@ -14,6 +14,7 @@ from stockplan.models.monthly import expected_demand, typical_sales
 from stockplan.operators.forecast import monthly_rows
 from stockplan.plans import models
 from stockplan.plans.features_sql import ORDERED_SPLIT
+from stockplan.plans.models_sql import LAST_MONTH_REPEATED
 from stockplan.settings import month_range
 from stockplan.sinks.table import Table
 from tests.support import add_file, assert_same_rows, rows_of, run_sql
@@ -94,10 +95,8 @@ def test_price_response_solves_the_ridge_problem(spark):
 
 
 def test_monthly_model_beats_repeating_the_last_month(spark, sample_dir):
-    sql = """SELECT country, sku, greatest(sum(units_ordered) FILTER (strftime(purchase_date, '%Y%m') = '202104'), 0),
-                    greatest(sum(units_ordered) FILTER (strftime(purchase_date, '%Y%m') = '202103'), 0)
-             FROM product_stats WHERE sku IS NOT NULL GROUP BY ALL HAVING min(purchase_date) < '2021-04-01'"""
-    repeated, learned = rows_of(run_sql(sample_dir, sql)), rows_of(models.monthly_demand_model(spark, sample_dir))
+    repeated = rows_of(run_sql(sample_dir, LAST_MONTH_REPEATED))
+    learned = rows_of(models.monthly_demand_model(spark, sample_dir))
     assert [row[:3] for row in learned] == [row[:3] for row in repeated]
     assert log_error(row[2:] for row in learned) < 0.9 * log_error(row[2:] for row in repeated)
 

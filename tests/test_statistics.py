@@ -8,11 +8,13 @@ import pytest
 
 from stockplan.operators.statistics import correlations, frequent_items
 from stockplan.plans.prices import approx_price_quantiles
+from stockplan.plans.prices_sql import SORTED_PRICES
 from stockplan.plans.sales import approx_best_sellers, approx_selling_skus
+from stockplan.plans.sales_sql import EXACT_LINE_COUNTS, EXACT_SELLING_SKUS
 from tests.support import rows_of, run_sql
 
 
-@pytest.fixture(params=["sample_dir", "rough_dir", "empty_dir"])
+@pytest.fixture(params=["sample_dir", "rough_dir", "crowded_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -27,18 +29,13 @@ def assert_frequent(reported, counts, share):
 
 
 def test_selling_products_are_estimated_within_five_percent(spark, data_dir):
-    sql = """SELECT country, date_trunc('month', purchase_date)::DATE AS month, count(DISTINCT sku), sum(units_ordered)
-             FROM product_stats WHERE units_ordered > 0 AND sku IS NOT NULL
-             GROUP BY CUBE (country, month) HAVING count(*) > 0"""
     estimates = rows_of(approx_selling_skus(spark, data_dir))
-    for estimated, exact in zip(estimates, rows_of(run_sql(data_dir, sql)), strict=True):
+    for estimated, exact in zip(estimates, rows_of(run_sql(data_dir, EXACT_SELLING_SKUS)), strict=True):
         assert estimated == (*exact[:2], pytest.approx(exact[2], rel=0.05, abs=2), exact[3])
 
 
 def test_price_quantiles_are_own_prices_of_about_the_right_rank(spark, data_dir):
-    sql = """SELECT sku, list(item_unit_price ORDER BY item_unit_price) FROM order_items
-             WHERE sku IS NOT NULL AND item_unit_price > 0 AND NOT isnan(item_unit_price) GROUP BY sku"""
-    prices = dict(rows_of(run_sql(data_dir, sql)))
+    prices = dict(rows_of(run_sql(data_dir, SORTED_PRICES)))
     estimated = rows_of(approx_price_quantiles(spark, data_dir))
     assert [(sku, count) for sku, count, *_ in estimated] == [(sku, len(own)) for sku, own in prices.items()]
     for sku, count, *estimates in estimated:
@@ -48,8 +45,7 @@ def test_price_quantiles_are_own_prices_of_about_the_right_rank(spark, data_dir)
 
 
 def test_best_sellers(spark, data_dir):
-    sql = "SELECT sku, count(*) FROM order_items WHERE sku IS NOT NULL GROUP BY sku"
-    counts = dict(rows_of(run_sql(data_dir, sql)))
+    counts = dict(rows_of(run_sql(data_dir, EXACT_LINE_COUNTS)))
     assert_frequent(rows_of(approx_best_sellers(spark, data_dir)), counts, 0.001)
 
 

@@ -4,6 +4,7 @@ import csv
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -58,6 +59,14 @@ def test_merge_can_empty_a_partition(spark, table):
     assert rows_of(table.read(), "part") == [(1,), (1,)]
 
 
+def test_superseded_folders_are_exactly_those_without_current_rows(spark, table, tmp_path):
+    assert table.superseded() == []
+    table.upsert(spark.createDataFrame([(1, "a", 2)], SCHEMA), ["key"], ["version"])
+    in_use = {urlsplit(file).path.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert table.superseded() == [str(path) for path in tmp_path.glob("table/*/part=*") if str(path) not in in_use]
+    assert len(table.superseded()) == 1
+
+
 def test_merge_refuses_rows_without_a_partition(spark, table):
     with pytest.raises(ValueError, match="no nulls"):
         table.upsert(spark.createDataFrame([(None, "a", 2)], SCHEMA), ["key"], ["version"])

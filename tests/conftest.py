@@ -19,10 +19,12 @@ from tests.rough_tables import write_empty_copy, write_rough_copy
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        # The tests run the same plans on several inputs, so generated code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import importlib.util
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,12 @@ from stockplan.settings import DEFAULTS, Settings
 from stockplan.sources.tables import SCHEMAS, forecast_schema
 
 
+def statement_of(job: Callable) -> str | None:
+    """The SQL that states a job's result, if the module beside it has any."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

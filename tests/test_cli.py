@@ -1,6 +1,8 @@
 """The command line, settings files and the shared folder."""
 
+import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -33,9 +35,14 @@ def test_settings_file_keeps_rule_order():
 def test_job_runs_with_settings_and_stores_its_result(spark, small_dir, tmp_path):
     (tmp_path / "run.toml").write_text("horizon = 2")
     main(["shortage_projection", small_dir, "--out", str(tmp_path), "--settings", f"{tmp_path}/run.toml"])
-    result = spark.read.parquet(f"{tmp_path}/shortage_projection_result")
+    result = Table(spark, f"{tmp_path}/shortage_projection").read()
     assert rows_of(result.select("month").distinct()) == [(None,), (date(2021, 5, 1),), (date(2021, 6, 1),)]
-    assert_same_rows(Table(spark, f"{tmp_path}/shortage_projection").read(), result)
+    assert not (tmp_path / "shortage_projection_result").exists()
+
+
+def test_a_job_that_stores_nothing_has_its_result_exported(spark, small_dir, tmp_path):
+    main(["daily_sales", small_dir, "--out", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/daily_sales_result"), jobs()["daily_sales"](spark, small_dir))
 
 
 def test_job_arguments_are_typed(small_dir, capsys):
@@ -64,6 +71,11 @@ def test_help_describes_every_job(capsys):
     assert all(f"\n  {name} " in shown for name in jobs())
 
 
+def test_the_list_of_jobs_is_complete():
+    listed = re.findall(r"(?m)^\| `(\w+)`", (Path(__file__).parent.parent / "docs/jobs.md").read_text(encoding="utf-8"))
+    assert listed == list(jobs())
+
+
 def test_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

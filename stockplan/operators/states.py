@@ -47,15 +47,17 @@ def track_states(
 
     before = F.get("before", F.zeroifnull("_entry_state"))
     move = F.get("_moves", before)
-    complaint = F.concat_ws(" ", F.lit("Invalid trigger"), trigger, F.lit("in state"), machine.state_name(before))
+    state_before = machine.state_name(before)
+    complaint = F.format_string("Invalid trigger %s in state %s", F.col("_event")[trigger], state_before)
     outcome = F.when(move == INVALID, F.raise_error(complaint) if strict else "invalid")
+    packed = blocks.select(key, BLOCK, "_moves", F.struct(*events.columns).alias("_event"))
     tracked = (
-        _scan(blocks, [key], ends_only=False)
+        _scan(packed, [key], ends_only=False)
         .join(F.broadcast(entries), [BLOCK, key], "left")
         .select(
-            *events.columns,
+            "_event.*",
             (F.col("steps") + F.zeroifnull("_entry_steps")).alias("step_no"),
-            machine.state_name(before).alias("state_before"),
+            state_before.alias("state_before"),
             machine.state_name(F.when(move >= 0, move).otherwise(before)).alias("state_after"),
             outcome.when(move == BLOCKED, "blocked").otherwise("applied").alias("outcome"),
         )
@@ -102,7 +104,10 @@ def _sorted_moves(
 
 
 def _block_entries(tails: DataFrame, key: str) -> DataFrame:
-    """For each block, the state and step count with which the last entity of the block before enters it."""
+    """For each block, the state and step count with which the last entity of the block before enters it.
+
+    ``tails`` has one row per shuffle partition, which bounds what is collected here and broadcast later.
+    """
     ends = tails.toArrow().sort_by(BLOCK)
     states, steps = [], []
     entity, state, count = None, 0, 0
@@ -122,12 +127,16 @@ def _block_entries(tails: DataFrame, key: str) -> DataFrame:
 
 
 def _scan(blocks: DataFrame, keys: Sequence[str], ends_only: bool) -> DataFrame:
-    """Add to each event the effect of its key's events in the block so far, and the states ``before`` it."""
+    """Add to each event the effect of its key's events in the block so far, and the states ``before`` it.
+
+    With ``ends_only``, just each key's last event in the block is kept.
+    """
     schema = StructType([*blocks.schema, *StructType.fromDDL(f"{EFFECT_SCHEMA}, before array<int>")])
     return blocks.mapInArrow(partial(_scan_batches, keys=list(keys), ends_only=ends_only), schema)
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], keys: list[str], ends_only: bool) -> Iterator[pa.RecordBatch]:
+    """A batch's last row is carried on, since only the next batch shows whether its key has ended."""
     last = None
     for batch in filter(len, batches):
         continues = last is not None and last.select(keys).equals(batch.slice(0, 1).select(keys))
@@ -151,9 +160,12 @@ def _scan_batch(batch: pa.RecordBatch, keys: list[str], carried: dict | None) ->
     after = np.vstack([carried["after"], np.where(moves >= 0, moves, stay)]).astype(np.int32)
     taken = np.vstack([carried["taken"], moves >= 0]).astype(np.int64)
 
+    # For each row, the row at which its key starts.
     changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(False) for key in keys], axis=0)
     rows = np.arange(len(after))
     starts = np.maximum.accumulate(np.where(np.r_[True, False, changes], rows, 0))
+
+    # Each pass chains a row's effect onto that of the row ``span`` earlier, and so doubles what it covers.
     span = 1
     while (later := np.flatnonzero(rows - span >= starts)).size:
         middle = after[later - span]

@@ -111,10 +111,24 @@ class Table:
         elif partitions := self.partitions_of(changes):
             self.replace_partitions(combine(self.read(partitions), changes), partitions)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> None:
         """Keep each key's last row by ``order_by``, whether stored or new. Replays change nothing."""
         self.merge(changes, lambda stored, new: last_row_per_key(stored.unionByName(new), keys, order_by))
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in all its columns, of which one is the partition."""
+        stored = self.read(self.partitions_of(keys) if self.exists() else ())
+        return lookup_join(stored, keys.distinct(), keys.columns, "left_semi")
+
+    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of those ``matching`` the keys. A key without a new row is deleted."""
+
+        def swap(stored: DataFrame, touched: DataFrame) -> DataFrame:
+            kept = lookup_join(stored, touched.distinct(), touched.columns, "left_anti")
+            return kept.union(rows.select(stored.columns))
+
+        self.merge(keys, swap)
+
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys are not stored yet. Only the partitions of ``rows`` are searched."""
         if not self.exists():

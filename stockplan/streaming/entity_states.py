@@ -9,11 +9,12 @@ from stockplan.operators import states
 from stockplan.operators.keyed import drop_missing, lookup_join
 from stockplan.operators.state_machine import StateMachine
 from stockplan.plans.lifecycle import EVENT_ORDER, USER_LIFECYCLE
-from stockplan.session import fresh_folder, stage
+from stockplan.session import fresh_folder
 from stockplan.sinks.table import Table, key_bucket
 from stockplan.sources.tables import SCHEMAS, stream_table
 from stockplan.streaming.runner import for_each_batch
 
+EVENT_SCHEMA = f"{SCHEMAS['events']}, day date, batch_id bigint"
 DAY_EFFECT_SCHEMA = f"user_id bigint, day date, {states.EFFECT_SCHEMA}, last_ts timestamp_ntz"
 STATE_SCHEMA = """
     user_id bigint, final_state string, applied_count bigint, ignored_count bigint, last_ts timestamp_ntz, bucket int"""
@@ -29,18 +30,20 @@ def stream_entity_states(
     so another machine needs another ``out_dir``.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/lifecycle"
-    events = Table(spark, f"{folder}/events", f"{SCHEMAS['events']}, day date", ["day"], rebalance=False)
+    events = Table(spark, f"{folder}/events", EVENT_SCHEMA, ["day"], rebalance=False)
     effects = Table(spark, f"{folder}/day_effects", DAY_EFFECT_SCHEMA, ["day"])
     current = Table(spark, f"{folder}/states", STATE_SCHEMA, ["bucket"])
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        days = events.partitions_of(batch)
-        events.append(batch, batch_id)
-        user_day = ["user_id", "day"]
-        per_day = states.segment_effects(events.read(days), machine, user_day, "event_type", EVENT_ORDER, "ts")
-        effects.replace_partitions(per_day, days)
-
-        histories = lookup_join(effects.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
+        touched = batch.select("user_id", "day")
+        earlier = events.matching(touched).where(F.col("batch_id") < batch_id).drop("batch_id")
+        events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        whole_days = earlier.unionByName(batch)
+        per_day = states.segment_effects(whole_days, machine, touched.columns, "event_type", EVENT_ORDER, "ts")
+        effects.replace_matching(touched, per_day)
+
+        users = batch.select("user_id", key_bucket("user_id").alias("bucket")).distinct()
+        histories = lookup_join(effects.read(), users, ["user_id"], "left_semi")
         reached = states.chain_effects(histories, ["user_id"], "day").select(
             "user_id",
             machine.state_name(F.get("after", 0)).alias("final_state"),
@@ -49,7 +52,7 @@ def stream_entity_states(
             "last_ts",
             key_bucket("user_id").alias("bucket"),
         )
-        current.upsert(stage(reached), ["user_id"], order_by=[F.col("applied_count") + F.col("ignored_count")])
+        current.replace_matching(users, reached)
 
     incoming = drop_missing(stream_table(spark, data_dir, "events"), "user_id", "ts")
     for_each_batch(incoming.withColumn("day", F.to_date("ts")), advance, folder)

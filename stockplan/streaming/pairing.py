@@ -1,13 +1,11 @@
 """Messages paired with the earlier or later message they belong to.
 
 Either partner may arrive late and overturn a pairing. So both are stored by the day they were sent, and
-each batch pairs anew the days that it can affect.
+each batch pairs anew the messages that it can affect.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from stockplan.session import fresh_folder, stage
 from stockplan.sinks.table import Table
 from stockplan.streaming.runner import for_each_batch, message_stream
 
-DAY = timedelta(days=1)
+SECONDS_PER_DAY = 86_400
 
 SENT_SCHEMA = "seq bigint, sent_at timestamp_ntz, sent_on date"
 REPLY_SCHEMA = f"{SENT_SCHEMA}, correlation_id string, queue_name string, body string"
@@ -37,26 +35,30 @@ def match_replies(
     Requests still open when the input ends are settled as timed out. Should a timely reply turn up in a
     later run, that run corrects them.
     """
-    if not 0 <= timeout_seconds <= DAY.total_seconds():
+    if not 0 <= timeout_seconds <= SECONDS_PER_DAY:
         raise ValueError("The timeout must be between 0 seconds and one day")
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/calls"
     replies = Table(spark, f"{folder}/replies", REPLY_SCHEMA, ["sent_on"])
     calls = Table(spark, f"{folder}/requests", CALL_SCHEMA, ["sent_on"])
     request = [*MESSAGE_ORDER, "sent_on", "correlation_id", "reply_to"]
-    earliest_request_day = F.to_date(F.timestamp_add("SECOND", F.lit(-timeout_seconds), "sent_at"))
+    # A reply can answer a request of the day before, and a request can be answered on the day after.
+    request_days = F.array("sent_on", F.to_date(F.timestamp_add("SECOND", F.lit(-timeout_seconds), "sent_at")))
+    reply_days = F.array("sent_on", F.date_add("sent_on", 1))
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        replies.append(drop_missing(batch, "queue_name").distinct(), batch_id)
-        days = calls.partitions_of(batch.withColumn("sent_on", F.explode(F.array("sent_on", earliest_request_day))))
-        asked = batch.where("queue_name IS NULL").select(request).union(calls.read(days).select(request)).distinct()
-        answered = replies.read({*days, *(day + DAY for day in days)})
-        calls.replace_partitions(messages.first_replies(asked, answered, timeout_seconds), days)
+        new_requests = batch.where("is_request").select(request)
+        new_replies = batch.where("NOT is_request").select(replies.schema.names).distinct()
+        touched = batch.select("correlation_id", F.explode(request_days).alias("sent_on"))
+        asked = calls.matching(touched).select(request).union(new_requests).distinct()
+        answered = replies.matching(touched.withColumn("sent_on", F.explode(reply_days))).union(new_replies)
+        replies.append(new_replies, batch_id)
+        calls.replace_matching(touched, messages.first_replies(asked, answered, timeout_seconds))
 
     is_request = F.col("queue_name") == REQUEST_QUEUE
-    request_stream = message_stream(spark, data_dir).where(is_request).select(request)
-    reply_stream = drop_missing(message_stream(spark, data_dir), "correlation_id").where(~is_request)
+    request_stream = message_stream(spark, data_dir).where(is_request).select(*request, "queue_name")
+    reply_stream = drop_missing(message_stream(spark, data_dir).where(~is_request), "correlation_id")
     both = request_stream.unionByName(reply_stream.select(replies.schema.names), allowMissingColumns=True)
-    for_each_batch(both, pair, folder)
+    for_each_batch(both.withColumn("is_request", is_request), pair, folder)
     return calls.read().selectExpr(
         "seq AS request_seq",
         "correlation_id",

@@ -29,6 +29,8 @@ ROUTED_SCHEMA = """
     seq bigint, subscriber string, publisher string, topic string, sent_at timestamp_ntz, sent_on date, inbox string"""
 LATEST_SCHEMA = "publisher string, seq bigint, sent_at timestamp_ntz, topic string, body string"
 TRAFFIC_KEY_SCHEMA = "sent_on date, hour_start timestamp_ntz, queue_name string, topic string"
+ARRIVAL_SCHEMA = f"{TRAFFIC_KEY_SCHEMA}, seq bigint, count bigint, batch_id bigint"
+TRAFFIC_SCHEMA = f"{TRAFFIC_KEY_SCHEMA}, message_count bigint, redelivery_count bigint"
 
 
 def publish_events(
@@ -102,18 +104,19 @@ def latest_event(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 def stream_queue_traffic(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Count messages and redeliveries per hour, queue and topic. A late row counts in its own hour."""
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/traffic"
-    arrivals = Table(spark, f"{folder}/arrivals", f"{TRAFFIC_KEY_SCHEMA}, seq bigint, count bigint", ["sent_on"])
-    counts = "message_count bigint, redelivery_count bigint"
-    traffic = Table(spark, f"{folder}/hours", f"{TRAFFIC_KEY_SCHEMA}, {counts}", ["sent_on"])
+    arrivals = Table(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA, ["sent_on"])
+    traffic = Table(spark, f"{folder}/hours", TRAFFIC_SCHEMA, ["sent_on"])
     keys = ["sent_on", "hour_start", "queue_name", "topic"]
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        days = arrivals.partitions_of(batch)
-        arrivals.append(batch.groupBy(*keys, "seq").count(), batch_id)
+        touched = batch.select(keys)
+        earlier = arrivals.matching(touched).where(F.col("batch_id") < batch_id)
+        arrived = batch.groupBy(*keys, "seq").count().withColumn("batch_id", F.lit(batch_id))
+        arrivals.append(arrived, batch_id)
         distinct = F.count_distinct("seq")
-        hours = arrivals.read(days).groupBy(*keys)
+        hours = earlier.unionByName(arrived).groupBy(keys)
         totals = hours.agg(distinct.alias("message_count"), (F.sum("count") - distinct).alias("redelivery_count"))
-        traffic.replace_partitions(totals, days)
+        traffic.replace_matching(touched, totals)
 
     hour_start = F.timestamp_add("HOUR", F.hour("sent_at"), F.col("sent_on").cast("timestamp_ntz"))
     incoming = message_stream(spark, data_dir).withColumn("hour_start", hour_start)

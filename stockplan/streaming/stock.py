@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.dates import is_among, month_of
 from stockplan.functions.numbers import total
-from stockplan.operators.keyed import drop_missing, last_row_per_key, lookup_join
+from stockplan.operators.keyed import drop_missing, last_row_per_key
 from stockplan.operators.messages import MAIN_QUEUE, MESSAGE_ORDER, stock_reports
 from stockplan.operators.sales import ORDER_LINE
 from stockplan.operators.shortage import shortfalls
@@ -30,22 +30,21 @@ ALERT_SCHEMA = """
 def stream_daily_units(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep daily units per product current from order lines that come late and twice.
 
-    Lines are logged as they come. A batch then counts the distinct lines of the days it touches.
+    Lines are logged as they come. A batch then counts the distinct lines of the product-days it touches.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/daily_units"
     lines = Table(spark, f"{folder}/lines", ORDER_LINE_SCHEMA, ["month"], rebalance=False)
     daily = Table(spark, f"{folder}/days", DAILY_UNITS_SCHEMA, ["month"])
 
     def recount(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("sku", "sale_date", "month")
+        days = [row.sale_date for row in touched.select("sale_date").distinct().collect()]
+        # Naming the days lets the scan skip the rest of their months.
+        known = lines.matching(touched).where(is_among("sale_date", days))
         lines.append(batch, batch_id)
-        days = [row.sale_date for row in batch.select("sale_date").distinct().collect()]
-        months = {day.replace(day=1) for day in days}
-        touched = is_among("sale_date", days)
-        distinct = lines.read(months).where(touched).distinct()
-        counted = distinct.groupBy("sku", "sale_date", "month").agg(
-            F.count("*").alias("line_count"), total("quantity").alias("units")
-        )
-        daily.replace_partitions(daily.read(months).where(~touched).unionByName(counted), months)
+        product_days = known.unionByName(batch).distinct().groupBy(touched.columns)
+        counted = product_days.agg(F.count("*").alias("line_count"), total("quantity").alias("units"))
+        daily.replace_matching(touched, counted)
 
     incoming = drop_missing(stream_table(spark, data_dir, "order_items"), "sku", "purchase_date").select(
         *ORDER_LINE, F.to_date("purchase_date").alias("sale_date"), month_of("purchase_date").alias("month")
@@ -80,11 +79,11 @@ def stream_shortage_alerts(
     demand = stage(planned_demand(spark, data_dir, settings))
     keys = ["sku", "site"]
 
-    def revise(stored: DataFrame, reports: DataFrame) -> DataFrame:
-        raised = shortfalls(reports.join(demand, keys)).select(stored.columns)
-        return lookup_join(stored, reports.select(keys), keys, "left_anti").union(raised)
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        changed = stage(batch)
+        alerts.replace_matching(changed.select(*keys, "bucket"), shortfalls(changed.join(demand, keys)))
 
     reports = stock_reports(message_stream(spark, data_dir).where(F.col("queue_name") == MAIN_QUEUE))
     levels = last_row_per_key(reports, keys, MESSAGE_ORDER).withColumn("bucket", key_bucket(*keys))
-    for_each_batch(levels, lambda batch, _: alerts.merge(stage(batch), revise), folder)
+    for_each_batch(levels, revise, folder)
     return alerts.read().drop("bucket")

@@ -82,6 +82,13 @@ def test_strict_mode_fails_on_invalid_but_not_on_blocked_triggers(spark):
         run(spark, WHEEL, ["turn", "turn", "swap"], strict=True)
 
 
+def test_events_keep_their_own_columns(spark):
+    rows = spark.sql("SELECT 'e' AS entity, 'turn' AS trigger, 0 AS amount, 1 AS steps, 'x' AS before")
+    assert rows_of(track_states(rows, WHEEL, "entity", "trigger", ["steps"])) == [
+        ("e", "turn", 0, 1, "x", 1, "a", "b", "applied")
+    ]
+
+
 def test_undeclared_states_are_refused():
     with pytest.raises(ValueError, match="Undeclared states: z"):
         StateMachine(("a",), (Transition("go", "a", "z"),))

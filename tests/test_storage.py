@@ -54,6 +54,13 @@ def test_upsert_rewrites_only_touched_partitions(spark, table):
     assert table.read([2]).inputFiles() == untouched
 
 
+def test_matching_rows_are_found_replaced_and_deleted(spark, table):
+    keys = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "part int, key string")
+    assert rows_of(table.matching(keys)) == [(1, None, 1), (2, "b", 5)]
+    table.replace_matching(keys, spark.createDataFrame([(1, None, 0), (3, "c", 0)], SCHEMA))
+    assert rows_of(table.read()) == [(1, None, 0), (1, "a", 1), (3, "c", 0)]
+
+
 def test_merge_can_empty_a_partition(spark, table):
     table.merge(table.read([2]), lambda stored, gone: stored.exceptAll(gone))
     assert rows_of(table.read(), "part") == [(1,), (1,)]

@@ -6,20 +6,15 @@ stored in the shared folder, so plans stay short and a lost executor costs only
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions.codes import normalize_sku
+from stockplan.operators.graph import connected_components, relabel
 from stockplan.operators.keyed import attach_group_totals, drop_missing, first_row_per_key, lookup_join
-from stockplan.session import ship_with_tasks, stage
+from stockplan.session import stage
 from stockplan.settings import SkuRules
 
-ship_with_tasks(__name__)
-
 
 def root_parents(sku_map: DataFrame) -> DataFrame:
     """Follow each product's links to the code that has none, multiplying the ratios on the way.
@@ -70,54 +65,8 @@ def families(links: DataFrame, rules: SkuRules) -> DataFrame:
     Each code gets its family's smallest code as ``family_code``, and the ``family_size``.
     """
     spellings = drop_missing(links.toDF("a", "b"), "a", "b").distinct()
-    edges = stage(_undirected(spellings.select(*(normalize_sku(end, rules).alias(end) for end in "ab"))))
+    edges = stage(spellings.select(*(normalize_sku(end, rules).alias(end) for end in "ab")))
     codes = edges.select(F.explode(F.array("a", "b")).alias("code")).distinct()
-
-    # Merge linked codes until no link is left, then follow each code through the merges.
-    merges = []
-    edges = edges.where("a != b")
-    while not edges.isEmpty():
-        leaders = stage(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = stage(_undirected(_relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")))
-
-    members = codes.withColumn("leader", F.col("code"))
-    if merges:
-        final = merges.pop()
-        while merges:
-            final = _relabel(merges.pop(), "leader", final)
-        members = _relabel(members, "leader", final)
+    members = relabel(codes.withColumn("leader", F.col("code")), "leader", connected_components(edges))
     totals = F.min("code").alias("family_code"), F.count("*").alias("family_size")
     return attach_group_totals(stage(members), ["leader"], *totals).drop("leader")
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each code, the lowest-ranked code that any one batch of links connects it to.
-
-    That is at worst the lowest of its neighbours. Ranking by a hash then still halves even a sorted chain.
-    """
-    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-    proposals = ranked.mapInPandas(_connect_within_batches, "member string, leader string, rank bigint")
-    return first_row_per_key(proposals, ["member"], ["rank", "leader"]).drop("rank")
-
-
-def _connect_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for links in batches:
-        ends = pd.Series(np.r_[links.rank_a, links.rank_b], index=np.r_[links.a, links.b])
-        ranks = ends[~ends.index.duplicated()].sort_values()
-        a, b = ranks.index.get_indexer(links.a), ranks.index.get_indexer(links.b)
-        leader = np.arange(len(ranks))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        yield pd.DataFrame({"member": ranks.index, "leader": ranks.index[leader], "rank": ranks.to_numpy()[leader]})
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, leaders.toDF(column, "_leader"), [column])
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -6,7 +6,8 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,19 @@ def apply_sql_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def sql_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Use those of ``options`` that the session's owner has not set, and leave the session as it was."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -75,11 +89,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet that stays in the shared folder until the application ends.
 
-    Later steps read only the columns they need, and Spark plans their joins from the true size.
+    Later steps read only the columns they need, and Spark plans their joins from the true size. Nothing
+    depends on the shuffles behind ``rows`` any more, so Spark is told to release their disk space at once.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
+    with sql_options(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 

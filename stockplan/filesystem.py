@@ -22,6 +22,11 @@ class Folder:
         """The folder's full, percent-encoded address."""
         return self._root.toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the folder's path."""
+        return self._root.getName()
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         return [self._name(status, pattern) for status in self._glob(pattern)]

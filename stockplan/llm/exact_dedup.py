@@ -61,7 +61,8 @@ def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
     summaries = digests.groupBy(F.spark_partition_id() % MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(text_sha256, {counters})").alias("summary")
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
+    # Combining fails in a task that gets no summary, so the few that are left go to one.
+    merged = summaries.repartition(1).agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
     items = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {counters}))")
     return items.select(F.col("item").alias("text_sha256"))
 

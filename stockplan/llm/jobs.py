@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.llm.exact_dedup import duplicate_groups
+from stockplan.llm.language_model import score_documents, train_language_model
 from stockplan.llm.licenses import scan_licenses
 from stockplan.llm.mixing import cycled_weights, plan_mix
+from stockplan.llm.near_dedup import near_duplicate_groups
+from stockplan.llm.piece_model import PieceModel
+from stockplan.llm.pieces import decode_pieces, encode_pieces
+from stockplan.llm.substring_dedup import remove_repeats
+from stockplan.llm.token_files import read_token_files, write_token_files
+from stockplan.llm.tokenizing import tokenizer_path
 from stockplan.llm.vector_search import top_k
+from stockplan.session import fresh_folder
 
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -19,6 +31,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int) -> Column:
+    """Whether ``doc_id`` falls into one of five fixed parts, for holding documents out. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
+
+
+def verified_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``(doc_id, ids, n_tokens, round_trip)``: each text's SentencePiece ids, and whether they decode to it."""
+    model = PieceModel.load(model_file or tokenizer_path(PIECE_MODEL))
+    round_trip = F.xxhash64(decode_pieces("ids", model)) == F.col("text_hash")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encode_pieces(docs, model).select("doc_id", "ids", n_tokens, round_trip.alias("round_trip"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of the documents with the same text stays."""
     return duplicate_groups(read_corpus_table(spark, data_dir))
@@ -42,6 +67,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).drop("key")
 
 
+def sentencepiece_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Encode each document with a SentencePiece model, and check that its ids decode to the text again."""
+    return verified_pieces(read_corpus_table(spark, data_dir), model_file)
+
+
+def near_dedup(spark: SparkSession, data_dir: str, *, words: int = 4) -> DataFrame:
+    """Group the documents that are linked by sharing at least 80 % of their shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), words).drop("key")
+
+
+def token_files(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the corpus as binary token files, and list each document's place and checksum as read back."""
+    folder = f"{out_dir}/tokens" if out_dir else fresh_folder(spark, "tokens")
+    tokenizer_file = tokenizer_file or tokenizer_path(BYTE_TOKENIZER)
+    write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer_file, END_ID)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3) -> DataFrame:
+    """Score each document with an n-gram model of four fifths of the corpus."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(1)
+    model = train_language_model(docs.where(~held_out), order)
+    train_tokens = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 200 bytes or more that occur twice, and tell what is left of each document."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states."""
     return scan_licenses(read_corpus_table(spark, data_dir))

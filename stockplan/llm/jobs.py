@@ -15,6 +15,7 @@ from stockplan.llm.pieces import decode_pieces, encode_pieces
 from stockplan.llm.substring_dedup import remove_repeats
 from stockplan.llm.token_files import read_token_files, write_token_files
 from stockplan.llm.tokenizing import tokenizer_path
+from stockplan.llm.toxicity import toxicity_score, train_toxicity
 from stockplan.llm.vector_search import top_k
 from stockplan.session import fresh_folder
 
@@ -88,6 +89,14 @@ def token_files(
     return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, with a fifth of the labels held out for checking the scores."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(0)
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3) -> DataFrame:
     """Score each document with an n-gram model of four fifths of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(1)

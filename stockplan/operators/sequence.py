@@ -7,12 +7,16 @@ table that is scanned in order and broadcast has one row per shuffle partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockplan.session import checkpoint
+from stockplan.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -42,11 +46,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
 
 def running_total(rows: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over all rows up to and including each one."""
-    blocks = checkpoint(sorted_blocks(rows, order_by))
-    sums = blocks.groupBy(BLOCK).agg(F.sum(value).alias("sum"))
-    carried = sums.select(BLOCK, F.sum("sum").over(_earlier_blocks()).alias("_carried"))
-    so_far = F.sum(value).over(Window.partitionBy(BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0))
-    running = F.zeroifnull("_carried") + F.zeroifnull(so_far)
+    sum_type = rows.agg(F.sum(value)).schema[0].dataType
+    addends = sorted_blocks(rows, order_by).withColumn(name, F.zeroifnull(value).cast(sum_type))
+    blocks = checkpoint(_carry_within_blocks(addends, name, _cumulative_sums))
+    sums = blocks.groupBy(BLOCK).agg(F.max_by(name, POSITION).alias("sum"))
+    carried = sums.select(BLOCK, F.zeroifnull(F.sum("sum").over(_earlier_blocks())).cast(sum_type).alias("_carried"))
+    running = F.col("_carried") + F.col(name)
     return blocks.join(F.broadcast(carried), BLOCK).select(*rows.columns, running.alias(name))
 
 
@@ -73,24 +78,41 @@ def asof_join(
 
     direction = F.desc if forward else F.asc
     ties = [direction(f"_offer.{name}") for name in tie_breakers]
-    blocks = checkpoint(sorted_blocks(timeline, [*keys, *map(direction, on), F.isnull("_offer"), *ties]))
+    ordered = sorted_blocks(timeline, [*keys, *map(direction, on), F.isnull("_offer"), *ties])
+    marked = ordered.withColumn("_is_row", F.isnull("_offer"))
+    blocks = checkpoint(_carry_within_blocks(marked, "_offer", _filled_forward))
 
-    last_offer = F.max_by("_offer", F.when(F.isnotnull("_offer"), F.col(POSITION)))
     inherited = (
         blocks.groupBy(BLOCK)
-        .agg(last_offer.alias("_offer"))
+        .agg(F.max_by("_offer", POSITION).alias("_offer"))
         .select(BLOCK, F.last("_offer", ignorenulls=True).over(_earlier_blocks()).alias("_inherited"))
     )
-    so_far = Window.partitionBy(BLOCK, *keys).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        blocks.withColumn("_nearest", F.last("_offer", ignorenulls=True).over(so_far))
-        .where(F.isnull("_offer"))
-        .join(F.broadcast(inherited), BLOCK)
-        .withColumn("_nearest", F.coalesce("_nearest", "_inherited"))
-    )
+    carried = blocks.where("_is_row").join(F.broadcast(inherited), BLOCK)
+    carried = carried.withColumn("_nearest", F.coalesce("_offer", "_inherited"))
     matches = complete & F.expr(" AND ".join(f"_nearest.`{key}` = `{key}`" for key in keys))
     return carried.select(*rows.columns, *(F.when(matches, F.col("_nearest")[name]).alias(name) for name in values))
 
 
+def _carry_within_blocks(blocks: DataFrame, column: str, scan: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Replace a column by its ``scan`` along each block. A window would shuffle and sort the blocks again."""
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in filter(len, batches):
+            scanned = scan(pa.concat_arrays([*last, batch[column]]))[len(last) :]
+            last = [scanned[-1:]]
+            yield batch.set_column(batch.schema.get_field_index(column), column, scanned)
+
+    return blocks.mapInArrow(carry, blocks.schema.toNullable())
+
+
+def _cumulative_sums(values: pa.Array) -> pa.Array:
+    return pa.array(np.cumsum(values.to_numpy(zero_copy_only=False)), values.type)
+
+
+def _filled_forward(values: pa.Array) -> pa.Array:
+    return values.take(np.maximum.accumulate(np.where(values.is_valid(), np.arange(len(values)), 0)))
+
+
 def _earlier_blocks() -> WindowSpec:
     return Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

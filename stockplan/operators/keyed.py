@@ -57,6 +57,13 @@ def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
     return lookup_join(rows, winners, [*keys, *rank], "left_semi").drop("_incoming")
 
 
+def superseding(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The incoming rows of each key's greatest version, unless a greater one is stored."""
+    edition = [*keys, *version]
+    winners = last_row_per_key(stored.select(edition).union(incoming.select(edition)), keys, version)
+    return lookup_join(incoming, winners, edition, "left_semi")
+
+
 def _row_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

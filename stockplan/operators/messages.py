@@ -32,10 +32,21 @@ TOPICS = ("instantiate", "sql_update", "data_update")
 MESSAGE_ORDER = ("sent_at", "seq")
 
 
-def to_messages(rows: DataFrame, payload: Column, topic: str, queue: str = MAIN_QUEUE) -> DataFrame:
-    """One message per row, with ``payload`` as its JSON body."""
-    body = encode_json(payload).alias("body")
-    return rows.select(F.lit(queue).alias("queue_name"), F.lit(topic).alias("topic"), body)
+def to_messages(
+    rows: DataFrame, payload: Column, topic: str, queue: str, *, seq: Column, sent_at: Column, publisher: Column
+) -> DataFrame:
+    """One message per row, with ``payload`` as its JSON body.
+
+    Derive ``seq`` and ``sent_at`` from the row, so that a row published twice is recognized as a redelivery.
+    """
+    return rows.select(
+        seq.cast("bigint").alias("seq"),
+        sent_at.cast("timestamp_ntz").alias("sent_at"),
+        publisher.alias("publisher"),
+        F.lit(queue).alias("queue_name"),
+        F.lit(topic).alias("topic"),
+        encode_json(payload).alias("body"),
+    )
 
 
 def classify(messages: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
@@ -112,8 +123,9 @@ def announcements(messages: DataFrame) -> DataFrame:
 
 
 def with_parameters(updates: DataFrame, announced: DataFrame, default_country: str) -> DataFrame:
-    """Add to each update the ``parameter_seq`` and parameters of its publisher's last announcement."""
-    parameters = announced.selectExpr("publisher", *MESSAGE_ORDER, "seq AS parameter_seq", "country", "row_limit")
+    """Add to each update the ``parameter_seq``, time and parameters of its publisher's last announcement."""
+    origin = "seq AS parameter_seq", "sent_at AS announced_at"
+    parameters = announced.selectExpr("publisher", *MESSAGE_ORDER, *origin, "country", "row_limit")
     return asof_join(updates, parameters, ["publisher"], MESSAGE_ORDER).fillna({"country": default_country})
 
 

@@ -25,6 +25,8 @@ from stockplan.session import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 EFFECT_SCHEMA = "steps bigint, after array<int>, taken array<bigint>"
+# Where an entity stands: the number of its state, its events so far and the transitions among them.
+STANDING = "struct<state: int, steps: bigint, taken: bigint>"
 
 
 def track_states(
@@ -96,6 +98,27 @@ def chain_effects(effects: DataFrame, keys: Sequence[str], order_by: str) -> Dat
     return parts.selectExpr(*keys, f"inline(array({chained}))", "last_ts")
 
 
+def running_standings(effects: DataFrame, starts: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Add to each effect the ``opening`` and ``closing`` standing of its key, and whether it ``is_last``.
+
+    A key begins at its ``start`` in ``starts``, or else in the initial state.
+    """
+    so_far = "element_at(reached, -1)"
+    walk = f"""
+        aggregate(
+            parts,
+            array(coalesce(start, CAST((0, 0, 0) AS {STANDING}))),
+            (reached, part) -> concat(reached, array(CAST((
+                part.after[{so_far}.state], {so_far}.steps + part.steps, {so_far}.taken + part.taken[{so_far}.state])
+                AS {STANDING}))))"""
+    part = F.struct(order_by, *(name for name in effects.columns if name not in (key, order_by)))
+    histories = effects.groupBy(key).agg(F.sort_array(F.collect_list(part)).alias("parts")).join(starts, key, "left")
+    steps = """transform(parts, (part, n) -> struct(
+                   part AS part, reached[n] AS opening, reached[n + 1] AS closing, n + 1 = size(parts) AS is_last))"""
+    walked = histories.selectExpr(key, "parts", f"{walk} AS reached").selectExpr(key, f"inline({steps})")
+    return walked.select(key, "part.*", "opening", "closing", "is_last")
+
+
 def _sorted_moves(
     events: DataFrame, machine: StateMachine, keys: Sequence[str], trigger: str, order_by: Sequence[str]
 ) -> DataFrame:

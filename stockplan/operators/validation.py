@@ -6,7 +6,7 @@ the offending fields, so that callers can quarantine bad rows or stop with ``fai
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -27,6 +27,8 @@ TEXT_PARSERS = {
     "timestamp_ntz": parse_timestamp,
 }
 
+VIOLATION = "struct<rule_name: string, stated: bigint, expected: double>"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -50,12 +52,44 @@ class Bounds:
     high: float
 
 
-Template = Sequence[Field]
+@dataclass(frozen=True)
+class Formula:
+    """A rule that a ``field`` stays within ``tolerance`` of the SQL expression ``expected`` over its record."""
+
+    field: str
+    expected: str
+    tolerance: float = 0.0
+
+    def violation(self, given: Column) -> Column:
+        expected = F.expr(self.expected)
+        return _violation(F.abs(F.col(self.field) - expected) > self.tolerance, self.field, F.col(self.field), expected)
+
+
+@dataclass(frozen=True)
+class AnyGiven:
+    """A rule that at least one of the ``fields`` was handed in, if only as null, rather than left to its default."""
+
+    name: str
+    fields: tuple[str, ...]
+
+    def violation(self, given: Column) -> Column:
+        return _violation(~F.arrays_overlap(given, F.lit(list(self.fields))), self.name, F.lit(None), F.lit(None))
+
+
+@dataclass(frozen=True)
+class Template:
+    """The fields of a record, and the rules that hold across them. Iterating over it gives the fields."""
+
+    fields: Sequence[Field]
+    rules: Sequence[Formula | AnyGiven] = ()
+
+    def __iter__(self) -> Iterator[Field]:
+        return iter(self.fields)
 
 
 def order_template(as_of: date) -> Template:
-    """The fields of an order record."""
-    return (
+    """The order record. Its quantities are truncated, so a formula may be off by a unit."""
+    fields = (
         Field("sku", "string", "empty_sku"),
         Field("site", "string", "us"),
         Field("storage_to_send", "bigint", 0),
@@ -68,6 +102,12 @@ def order_template(as_of: date) -> Template:
         Field("created_at", "timestamp_ntz", as_of),
         Field("updated_at", "timestamp_ntz", as_of),
     )
+    rules = (
+        AnyGiven("demand_missing", ("predsum", "shortage")),
+        Formula("total_ordering", "double(domestic_sum) - shortage", tolerance=1),
+        Formula("site_ordering", "total_ordering * pred_ratio", tolerance=1),
+    )
+    return Template(fields, rules)
 
 
 def template_schema(template: Template) -> str:
@@ -90,11 +130,21 @@ def conform(rows: DataFrame, template: Template, keep: Sequence[str] = ()) -> Da
 
 def conform_json(rows: DataFrame, payload: str, template: Template, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``conform``, from the JSON objects in column ``payload``, whose name is the error if broken."""
-    parsed = rows.withColumn("_fields", decode_json(F.col(payload)).try_cast("map<string, variant>"))
+    parsed = rows.withColumn("_fields", _json_fields(payload))
     readings = [_read_json(F.col("_fields")[field.name], F.col(payload), field) for field in template]
     return _records(parsed, template, readings, keep, unreadable=F.when(F.isnull("_fields"), payload))
 
 
+def rule_violations(records: DataFrame, payload: str, template: Template) -> DataFrame:
+    """One row per valid record of ``conform_json`` and broken rule, with ``rule_name``, ``stated`` and ``expected``.
+
+    The records must have kept their ``payload``, which tells the fields that were given.
+    """
+    given = F.map_keys(_json_fields(payload))
+    verdicts = F.array(*(rule.violation(given) for rule in template.rules)).cast(f"array<{VIOLATION}>")
+    return records.where("errors IS NULL").select("*", F.inline(F.array_compact(verdicts)))
+
+
 def check_ranges(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     """Set ``errors`` to the features that are out of bounds. Nulls pass; a wrong type is refused."""
     for name, allowed in bounds.items():
@@ -121,6 +171,14 @@ def fail_on_errors(rows: DataFrame, column: str = "errors") -> DataFrame:
     return rows.where(F.when(F.isnull(column), True).otherwise(F.raise_error(complaint)))
 
 
+def _json_fields(payload: str) -> Column:
+    return decode_json(F.col(payload)).try_cast("map<string, variant>")
+
+
+def _violation(is_broken: Column, name: str, stated: Column, expected: Column) -> Column:
+    return F.when(is_broken, F.struct(F.lit(name), stated, expected).cast(VIOLATION))
+
+
 def _records(
     rows: DataFrame, template: Template, readings: Sequence[Column], keep: Sequence[str], unreadable: Column
 ) -> DataFrame:

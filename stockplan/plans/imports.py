@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from stockplan.functions.dates import parse_month
 from stockplan.operators.forecast import FIRST_MONTH_CELL, FORECAST_SHEET, HEADER_ROW
 from stockplan.session import fresh_folder, stage
-from stockplan.settings import DEFAULTS, Settings
+from stockplan.settings import DEFAULTS, Settings, month_range
 from stockplan.sinks.reports import write_report
 from stockplan.sources import workbooks
 from stockplan.sources.tables import forecast_schema
@@ -24,10 +24,11 @@ class ForecastSheet(NamedTuple):
     header_row: int
     sku_cell: int
     first_month_cell: int
+    names_months: bool = False
 
 
 FORECAST_SHEETS = {
-    "site_forecasts": ForecastSheet(FORECAST_SHEET, HEADER_ROW, sku_cell=1, first_month_cell=FIRST_MONTH_CELL),
+    "site_forecasts": ForecastSheet(FORECAST_SHEET, HEADER_ROW, 1, FIRST_MONTH_CELL, names_months=True),
     "primary_forecasts": ForecastSheet(workbooks.FIRST_SHEET, header_row=1, sku_cell=1, first_month_cell=3),
     "manual_forecasts": ForecastSheet(workbooks.FIRST_SHEET, header_row=1, sku_cell=2, first_month_cell=4),
 }
@@ -43,15 +44,21 @@ def import_forecast(
 ) -> DataFrame:
     """Write one of the three wide forecast tables from a folder of workbooks, taking columns by position.
 
-    The run fails on a workbook that lacks the sheet or whose heading names another first month.
+    The run fails on a workbook that lacks the sheet, or in which a heading names another month than its column
+    stands for. A site forecast must name all its months; the other layouts may have any text there.
     """
     layout, schema = FORECAST_SHEETS[table], StructType.fromDDL(forecast_schema(table, settings))
     keys, figures = schema.names[:2], schema.fields[2:]
     rows = _workbook_rows(spark, workbook_dir, layout.sheet)
 
-    first_month = parse_month(F.get(workbooks.row_as_text(), layout.first_month_cell - 1))
-    if stale := rows.where((F.col("row_no") == layout.header_row) & (first_month != settings.months[0])).first():
-        raise ValueError(f"{stale.path} does not start with {settings.months[0]:%Y-%m}")
+    months = month_range(settings.as_of, sum(field.name.startswith("qty_") for field in figures))
+    headings = F.max(F.when(F.col("row_no") == layout.header_row, workbooks.row_as_text())).alias("headings")
+    named = (parse_month(F.get("headings", layout.first_month_cell - 1 + place)) for place in range(len(months)))
+    is_strict = F.lit(layout.names_months)
+    misfits = [F.when(F.coalesce(found != month, is_strict), month) for found, month in zip(named, months)]
+    books = rows.groupBy("path").agg(headings).withColumn("misfit", F.coalesce(*misfits))
+    if wrong := books.where("misfit IS NOT NULL").first():
+        raise ValueError(f"{wrong.path} does not have {wrong.misfit:%Y-%m} where it belongs")
 
     positions = {name: cell for cell, name in enumerate(keys, layout.sku_cell)}
     positions |= {field.name: cell for cell, field in enumerate(figures, layout.first_month_cell)}
@@ -79,7 +86,7 @@ def _workbook_rows(spark: SparkSession, folder: str, sheets: slice | str) -> Dat
     """The rows of all workbooks but Excel's lock files. A gap would pass for zero demand, so it is an error."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="[!~]*.xls[xm]")
     rows = stage(workbooks.read_workbooks(files, sheets))
-    books = rows.groupBy("path").agg(F.count("sheet").alias("found"))
+    books = rows.groupBy("path").agg((F.bool_and("opened") & (F.count("sheet") > 0)).alias("found"))
     emptiest = books.orderBy("found").first()
     if emptiest is None:
         raise ValueError(f"There are no workbooks in {folder}")

@@ -17,15 +17,17 @@ from stockplan.operators.validation import (
     conform_json,
     fail_on_errors,
     order_template,
+    rule_violations,
     template_schema,
 )
 from stockplan.plans import forecast
 from stockplan.plans.inputs import planned_demand, stock_snapshot
 from stockplan.session import fresh_folder, stage
 from stockplan.settings import DEFAULTS, Settings
+from stockplan.sinks.changes import ChangeLog
 from stockplan.sinks.database import DatabaseTable
 from stockplan.sinks.reports import write_report
-from stockplan.sinks.table import Table, key_bucket
+from stockplan.sinks.table import Table
 from stockplan.sources.tables import SCHEMAS, read_forecast, read_table
 
 DRAFT = ("draft_id", "received_at", "payload")
@@ -124,6 +126,27 @@ def validate_order_records(
     return checked.drop("received_at", "payload")
 
 
+def order_rule_violations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    template: Template | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Find and quarantine valid drafts whose fields together break a rule, or with ``strict`` fail at one."""
+    out_dir = out_dir or fresh_folder(spark, "drafts")
+    template = template or order_template(settings.as_of)
+    drafts = stage(conform_json(read_table(spark, data_dir, "order_drafts").distinct(), "payload", template, DRAFT))
+    broken = stage(rule_violations(drafts, "payload", template))
+    if strict and (first := broken.first()):
+        raise ValueError(f"Draft {first.draft_id} for {first.sku} breaks the rule {first.rule_name}")
+    rules = F.array_join(F.sort_array(F.collect_set("rule_name")), ",").alias("errors")
+    Table(spark, f"{out_dir}/inconsistent_drafts", REJECTED_DRAFT_SCHEMA).replace(broken.groupBy(*DRAFT).agg(rules))
+    return broken.select("draft_id", "rule_name", "sku", "site", "stated", "expected")
+
+
 def upsert_order_records(
     spark: SparkSession,
     data_dir: str,
@@ -138,7 +161,7 @@ def upsert_order_records(
     if not book.records.exists():
         book.take(drafts.where(F.col("received_at") < since))
     book.take(drafts.where(F.col("received_at") >= since))
-    return book.records.read().drop("received_at", "bucket")
+    return book.records.read().drop("received_at")
 
 
 class OrderBook:
@@ -146,8 +169,8 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date):
         self.template = order_template(as_of)
-        schema = f"{template_schema(self.template)}, draft_id bigint, received_at timestamp_ntz, bucket int"
-        self.records = Table(spark, f"{folder}/order_book", schema, ["bucket"])
+        schema = f"{template_schema(self.template)}, draft_id bigint, received_at timestamp_ntz"
+        self.records = ChangeLog(spark, f"{folder}/order_book", schema, ["sku", "site"])
         self.rejected = Table(spark, f"{folder}/order_book_rejects", REJECTED_DRAFT_SCHEMA)
 
     def take(self, drafts: DataFrame) -> None:
@@ -155,7 +178,7 @@ class OrderBook:
         checked = stage(conform_json(drafts.distinct(), "payload", self.template, keep=DRAFT))
         self.rejected.append(self.rejected.unseen(drop_missing(checked, "errors"), ["draft_id"]))
         valid = checked.where("errors IS NULL").drop("payload", "errors")
-        self.records.merge(valid.withColumn("bucket", key_bucket("sku", "site")), ordering.current_orders)
+        self.records.update(ordering.current_orders(self.records.matching(valid.select(self.records.keys)), valid))
 
 
 def _plan(

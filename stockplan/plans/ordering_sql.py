@@ -114,6 +114,22 @@ FROM checked
 
 VALIDATE_ORDER_RECORDS = f"SELECT * EXCLUDE received_at FROM ({CHECKED_DRAFTS})"
 
+ORDER_RULE_VIOLATIONS = f"""
+WITH valid AS (
+    SELECT * FROM ({CHECKED_DRAFTS}) JOIN (SELECT DISTINCT draft_id, payload FROM order_drafts) USING (draft_id)
+    WHERE errors IS NULL),
+formulas AS (
+    SELECT draft_id, 'total_ordering' AS rule_name, sku, site, total_ordering AS stated,
+           domestic_sum::DOUBLE - shortage AS expected
+    FROM valid
+    UNION ALL
+    SELECT draft_id, 'site_ordering', sku, site, site_ordering, total_ordering * pred_ratio FROM valid)
+SELECT * FROM formulas WHERE abs(stated - expected) > 1
+UNION ALL
+SELECT draft_id, 'demand_missing', sku, site, NULL, NULL FROM valid
+WHERE NOT list_has_any(json_keys(if(json_valid(payload), payload, NULL)), ['predsum', 'shortage'])
+"""
+
 UPSERT_ORDER_RECORDS = f"""
 SELECT * EXCLUDE (draft_id, received_at, errors) REPLACE (min(created_at) OVER (PARTITION BY sku, site) AS created_at),
        draft_id

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import sys
 import tempfile
@@ -23,11 +24,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A JSON object that repeats a key is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state grows with the catalog, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 APPLICATION_DEFAULTS = {
@@ -44,14 +40,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """A session with the library's defaults. Under ``spark-submit``, leave ``master`` out."""
     builder = SparkSession.builder.appName("stockplan").config(map={**APPLICATION_DEFAULTS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_sql_defaults(spark)
+    apply_sql_defaults(spark, logging.INFO)
     return spark
 
 
-def apply_sql_defaults(spark: SparkSession) -> None:
-    """Set those of ``SQL_DEFAULTS`` that the session's owner has not set."""
+def apply_sql_defaults(spark: SparkSession, level: int = logging.WARNING) -> None:
+    """Set those of ``SQL_DEFAULTS`` that the session's owner has not set, and say so.
+
+    They have to stay set, because the plans that need them run only after a job has returned.
+    """
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
+            logging.getLogger(__name__).log(level, "Setting %s to %s for this session", name, value)
             spark.conf.set(name, value)
 
 
@@ -76,6 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="stockplan-")
+        Folder(spark, f"file://{folder}").remove_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -8,23 +8,15 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockplan.filesystem import Folder
 from stockplan.operators.keyed import last_row_per_key, lookup_join
 
-KEY_BUCKETS = 16
-
 Partitions = Collection[date | int]
 
 
-def key_bucket(*keys: str) -> Column:
-    """A partition number for tables that have no date to be partitioned by."""
-    return F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
-
-
 class _Version(NamedTuple):
     """A table's state after a write: its last micro-batch, its schema and its current subfolders."""
 
@@ -66,7 +58,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many writes have completed."""
+        return self._current().number
+
+    def write_count(self) -> int:
+        """How many writes the current rows come from."""
+        return len({folder.partition("/")[0] for folder in self._current().folders})
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
@@ -116,19 +116,10 @@ class Table:
         self.merge(changes, lambda stored, new: last_row_per_key(stored.unionByName(new), keys, order_by))
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that equal a row of ``keys`` in all its columns, of which one is the partition."""
-        stored = self.read(self.partitions_of(keys) if self.exists() else ())
+        """The rows that equal a row of ``keys`` in all its columns, of which one is the partition, if any."""
+        stored = self.read(self.partitions_of(keys) if self.partition_by and self.exists() else None)
         return lookup_join(stored, keys.distinct(), keys.columns, "left_semi")
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of those ``matching`` the keys. A key without a new row is deleted."""
-
-        def swap(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            kept = lookup_join(stored, touched.distinct(), touched.columns, "left_anti")
-            return kept.union(rows.select(stored.columns))
-
-        self.merge(keys, swap)
-
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys are not stored yet. Only the partitions of ``rows`` are searched."""
         if not self.exists():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockplan.filesystem import Folder
 from stockplan.session import apply_sql_defaults
 from stockplan.settings import Settings, month_range
 
@@ -88,5 +89,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with its declared schema and NaN as null."""
     apply_sql_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
-    # The braces make the path a pattern, which a file stream accepts for a single file as well.
-    return nan_to_null(reader.parquet(f"{data_dir}/{{{name}}}.parquet"))
+    # Braces make the path a pattern, which a file stream accepts for a single file as well. But only by its
+    # plain path is the output of another stream read through its log, without the files of failed attempts.
+    is_stream_output = Folder(spark, data_dir).matches(f"{name}.parquet/_spark_metadata")
+    return nan_to_null(reader.parquet(f"{data_dir}/{name if is_stream_output else '{' + name + '}'}.parquet"))

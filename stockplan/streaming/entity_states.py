@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators import states
-from stockplan.operators.keyed import drop_missing, lookup_join
+from stockplan.operators.keyed import drop_missing, first_row_per_key
 from stockplan.operators.state_machine import StateMachine
 from stockplan.plans.lifecycle import EVENT_ORDER, USER_LIFECYCLE
-from stockplan.session import fresh_folder
-from stockplan.sinks.table import Table, key_bucket
+from stockplan.session import fresh_folder, stage
+from stockplan.sinks.changes import ChangeLog
+from stockplan.sinks.table import Table
 from stockplan.sources.tables import SCHEMAS, stream_table
 from stockplan.streaming.runner import for_each_batch
 
 EVENT_SCHEMA = f"{SCHEMAS['events']}, day date, batch_id bigint"
-DAY_EFFECT_SCHEMA = f"user_id bigint, day date, {states.EFFECT_SCHEMA}, last_ts timestamp_ntz"
-STATE_SCHEMA = """
-    user_id bigint, final_state string, applied_count bigint, ignored_count bigint, last_ts timestamp_ntz, bucket int"""
+DAY_SCHEMA = f"user_id bigint, day date, {states.EFFECT_SCHEMA}, last_ts timestamp_ntz, opening {states.STANDING}"
+STATE_SCHEMA = f"user_id bigint, final_state string, closing {states.STANDING}, last_ts timestamp_ntz"
 
 
 def stream_entity_states(
@@ -25,35 +25,34 @@ def stream_entity_states(
 ) -> DataFrame:
     """Keep each user's current state from events that may arrive in any order.
 
-    No event is held back. The effect of each user's day is stored; a late event has only its own day
-    worked out again, and the user's days are then chained anew. Stored effects belong to their machine,
-    so another machine needs another ``out_dir``.
+    No event is held back. Each user's days are stored with their effect and the standing they opened with. A
+    late event has only its own day worked out again, and the days after it are chained anew; earlier ones are
+    not read. Stored effects belong to their machine, so another machine needs another ``out_dir``.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/lifecycle"
     events = Table(spark, f"{folder}/events", EVENT_SCHEMA, ["day"], rebalance=False)
-    effects = Table(spark, f"{folder}/day_effects", DAY_EFFECT_SCHEMA, ["day"])
-    current = Table(spark, f"{folder}/states", STATE_SCHEMA, ["bucket"])
+    days = ChangeLog(spark, f"{folder}/day_effects", DAY_SCHEMA, ["user_id", "day"], ["day"])
+    current = ChangeLog(spark, f"{folder}/states", STATE_SCHEMA, ["user_id"])
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("user_id", "day")
+        touched = stage(batch.select("user_id", "day").distinct())
         earlier = events.matching(touched).where(F.col("batch_id") < batch_id).drop("batch_id")
         events.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        whole_days = earlier.unionByName(batch)
-        per_day = states.segment_effects(whole_days, machine, touched.columns, "event_type", EVENT_ORDER, "ts")
-        effects.replace_matching(touched, per_day)
-
-        users = batch.select("user_id", key_bucket("user_id").alias("bucket")).distinct()
-        histories = lookup_join(effects.read(), users, ["user_id"], "left_semi")
-        reached = states.chain_effects(histories, ["user_id"], "day").select(
-            "user_id",
-            machine.state_name(F.get("after", 0)).alias("final_state"),
-            F.get("taken", 0).alias("applied_count"),
-            (F.col("steps") - F.get("taken", 0)).alias("ignored_count"),
-            "last_ts",
-            key_bucket("user_id").alias("bucket"),
-        )
-        current.replace_matching(users, reached)
+        redone = states.segment_effects(earlier.unionByName(batch), machine, days.keys, "event_type", EVENT_ORDER, "ts")
+
+        users = touched.groupBy("user_id").agg(F.min("day").alias("since"))
+        [since] = touched.agg(F.min("day")).first()
+        reopened = days.read().where(F.col("day") >= since).join(users, "user_id").where("day >= since")
+        # A user goes on from the first reopened day or, if there is none, from the current standing.
+        standing = current.matching(users.select("user_id")).selectExpr("user_id", "NULL AS day", "closing")
+        starts = reopened.selectExpr("user_id", "day", "opening AS start").union(standing)
+        starts = first_row_per_key(starts, ["user_id"], [F.isnull("day"), "day"]).drop("day")
+        effects = redone.union(reopened.join(touched, days.keys, "left_anti").select(redone.columns))
+        walked = stage(states.running_standings(effects, starts, "user_id", "day"))
+        days.update(walked)
+        current.update(walked.where("is_last").withColumn("final_state", machine.state_name(F.col("closing.state"))))
 
     incoming = drop_missing(stream_table(spark, data_dir, "events"), "user_id", "ts")
     for_each_batch(incoming.withColumn("day", F.to_date("ts")), advance, folder)
-    return current.read().drop("bucket")
+    counts = "closing.taken AS applied_count", "closing.steps - closing.taken AS ignored_count"
+    return current.read().selectExpr("user_id", "final_state", *counts, "last_ts")

@@ -6,13 +6,16 @@ each batch pairs anew the messages that it can affect.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators import messages
-from stockplan.operators.keyed import drop_missing
+from stockplan.operators.keyed import drop_missing, lookup_join
 from stockplan.operators.messages import MAIN_QUEUE, MESSAGE_ORDER, REQUEST_QUEUE
 from stockplan.session import fresh_folder, stage
+from stockplan.sinks.changes import ChangeLog
 from stockplan.sinks.table import Table
 from stockplan.streaming.runner import for_each_batch, message_stream
 
@@ -24,7 +27,9 @@ CALL_SCHEMA = f"""
     {SENT_SCHEMA}, correlation_id string, reply_to string, deadline timestamp_ntz, reply_seq bigint,
     reply_body string, wait_seconds double"""
 ANNOUNCEMENT_SCHEMA = f"{SENT_SCHEMA}, publisher string, country string, row_limit bigint"
-UPDATE_SCHEMA = f"{SENT_SCHEMA}, publisher string, parameter_seq bigint, country string, row_limit bigint"
+UPDATE_SCHEMA = f"""
+    {SENT_SCHEMA}, publisher string, parameter_seq bigint, announced_at timestamp_ntz, country string,
+    row_limit bigint"""
 
 
 def match_replies(
@@ -39,7 +44,7 @@ def match_replies(
         raise ValueError("The timeout must be between 0 seconds and one day")
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/calls"
     replies = Table(spark, f"{folder}/replies", REPLY_SCHEMA, ["sent_on"])
-    calls = Table(spark, f"{folder}/requests", CALL_SCHEMA, ["sent_on"])
+    calls = ChangeLog(spark, f"{folder}/requests", CALL_SCHEMA, ["sent_on", "seq"], ["sent_on"])
     request = [*MESSAGE_ORDER, "sent_on", "correlation_id", "reply_to"]
     # A reply can answer a request of the day before, and a request can be answered on the day after.
     request_days = F.array("sent_on", F.to_date(F.timestamp_add("SECOND", F.lit(-timeout_seconds), "sent_at")))
@@ -48,11 +53,11 @@ def match_replies(
     def pair(batch: DataFrame, batch_id: int) -> None:
         new_requests = batch.where("is_request").select(request)
         new_replies = batch.where("NOT is_request").select(replies.schema.names).distinct()
-        touched = batch.select("correlation_id", F.explode(request_days).alias("sent_on"))
+        touched = stage(batch.select("correlation_id", F.explode(request_days).alias("sent_on")).distinct())
         asked = calls.matching(touched).select(request).union(new_requests).distinct()
         answered = replies.matching(touched.withColumn("sent_on", F.explode(reply_days))).union(new_replies)
         replies.append(new_replies, batch_id)
-        calls.replace_matching(touched, messages.first_replies(asked, answered, timeout_seconds))
+        calls.update(messages.first_replies(asked, answered, timeout_seconds))
 
     is_request = F.col("queue_name") == REQUEST_QUEUE
     request_stream = message_stream(spark, data_dir).where(is_request).select(*request, "queue_name")
@@ -75,28 +80,40 @@ def carry_query_parameters(
     """Attach to each data update the query parameters that its publisher last announced.
 
     Each day's closing announcements are kept apart, so a batch need not read those of earlier days in full.
+    A late announcement rewrites only its publisher's updates up to the next one.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/parameters"
     announced = Table(spark, f"{folder}/announcements", ANNOUNCEMENT_SCHEMA, ["sent_on"])
-    closing = Table(spark, f"{folder}/closing_announcements", ANNOUNCEMENT_SCHEMA)
-    updates = Table(spark, f"{folder}/updates", UPDATE_SCHEMA, ["sent_on"])
+    closing = ChangeLog(spark, f"{folder}/closing_announcements", ANNOUNCEMENT_SCHEMA, ["publisher", "sent_on"])
+    updates = ChangeLog(spark, f"{folder}/updates", UPDATE_SCHEMA, ["sent_on", "seq"], ["sent_on"])
     update = [*MESSAGE_ORDER, "sent_on", "publisher"]
 
     def carry(batch: DataFrame, batch_id: int) -> None:
         news = stage(messages.announcements(batch.distinct()).select(announced.schema.names))
         announced.append(news, batch_id)
-        closing.upsert(news, ["publisher", "sent_on"], MESSAGE_ORDER)
+        closing.upsert(news, MESSAGE_ORDER)
 
-        arrived = batch.where("topic = 'data_update'").select(update)
-        days = set(updates.partitions_of(arrived))
-        if updates.exists() and (news_days := announced.partitions_of(news)):
-            days.update(updates.partitions_of(updates.read().where(F.col("sent_on") >= min(news_days))))
-        affected = arrived.union(updates.read(days).select(update)).distinct()
-        known = announced.read(days).union(closing.read())
-        updates.replace_partitions(messages.with_parameters(affected, known, default_country), days)
+        affected = batch.where("topic = 'data_update'").selectExpr(*update, "true AS is_new", "NULL AS stored_seq")
+        if updates.exists():
+            overtaken = _overtaken(updates.read(), news, closing.read())
+            affected = affected.union(overtaken.selectExpr(*update, "false", "parameter_seq"))
+        affected = stage(affected.groupBy(update).agg(*(F.max(name).alias(name) for name in ("is_new", "stored_seq"))))
+        known = announced.read(announced.partitions_of(affected)).union(closing.read())
+        carried = messages.with_parameters(affected, known, default_country)
+        updates.update(carried.where("is_new OR parameter_seq IS DISTINCT FROM stored_seq"))
 
     incoming = drop_missing(message_stream(spark, data_dir), "publisher").where(
         (F.col("queue_name") == MAIN_QUEUE) & F.col("topic").isin("sql_update", "data_update")
     )
     for_each_batch(incoming.selectExpr(*update, "topic", "if(topic = 'sql_update', body, NULL) AS body"), carry, folder)
-    return updates.read().drop("sent_at", "sent_on")
+    return updates.read().drop("sent_at", "sent_on", "announced_at")
+
+
+def _overtaken(updates: DataFrame, news: DataFrame, closing: DataFrame) -> DataFrame:
+    """The stored updates that a new announcement may come closer to. Only the days it can reach are read."""
+    spans = news.groupBy("publisher").agg(F.min("sent_at").alias("oldest"), F.max("sent_at").alias("newest"))
+    next_day = F.min(F.when(F.col("sent_at") > F.col("newest"), F.col("sent_on")).otherwise(date.max))
+    reach = closing.join(spans, "publisher").groupBy("publisher", "oldest").agg(next_day.alias("until"))
+    first_day, last_day = reach.agg(F.to_date(F.min("oldest")), F.max("until")).first()
+    nearby = lookup_join(updates.where(F.col("sent_on").between(first_day, last_day)), spans, ["publisher"], "inner")
+    return nearby.where("sent_at >= oldest AND (announced_at IS NULL OR announced_at <= newest)")

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockplan.operators import messages
-from stockplan.operators.keyed import drop_missing, last_row_per_key
+from stockplan.operators.keyed import drop_missing, last_row_per_key, lookup_join
 from stockplan.operators.messages import MAIN_QUEUE, MESSAGE_ORDER, TOPICS
 from stockplan.operators.stock import drop_subtotals, with_measures
 from stockplan.session import fresh_folder
+from stockplan.sinks.changes import ChangeLog
 from stockplan.sinks.reports import folder_name
 from stockplan.sinks.table import Table
 from stockplan.sources.tables import read_table, stream_table
@@ -31,6 +33,9 @@ LATEST_SCHEMA = "publisher string, seq bigint, sent_at timestamp_ntz, topic stri
 TRAFFIC_KEY_SCHEMA = "sent_on date, hour_start timestamp_ntz, queue_name string, topic string"
 ARRIVAL_SCHEMA = f"{TRAFFIC_KEY_SCHEMA}, seq bigint, count bigint, batch_id bigint"
 TRAFFIC_SCHEMA = f"{TRAFFIC_KEY_SCHEMA}, message_count bigint, redelivery_count bigint"
+STOCK_BODY_SCHEMA = "row_ord bigint, snapshot_date date, ssku string, sto_name string, storage_to_send double"
+SNAPSHOT_SCHEMA = "publisher string, sent_at timestamp_ntz, sent_on date"
+REPLICA_SCHEMA = f"seq bigint, {SNAPSHOT_SCHEMA}, ssku string, sto_name string, storage_to_send double"
 
 
 def publish_events(
@@ -41,15 +46,54 @@ def publish_events(
     queue: str = MAIN_QUEUE,
     topic: str = "data_update",
 ) -> DataFrame:
-    """Publish every stock line as a JSON message in a queue folder, and return the queue, decoded."""
+    """Publish every stock line as a JSON message in a queue folder, and return the queue, decoded.
+
+    The jobs that read ``queue_messages`` can take ``<out_dir>/published`` as their input.
+    """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/published"
-    lines = with_measures(drop_subtotals(stream_table(spark, data_dir, "stock_rows")))
-    lines = lines.select("row_ord", "snapshot_date", "ssku", "sto_name", "storage_to_send")
-    outgoing = messages.to_messages(lines, F.struct("*"), topic, queue)
-    drain(outgoing.writeStream.format("parquet").option("path", f"{folder}/queue"), folder)
-    queued = spark.read.schema(outgoing.schema).parquet(f"{folder}/queue")
-    decoded = queued.withColumn("line", F.from_json("body", lines.schema))
-    return decoded.select("line.row_ord", *outgoing.columns, *(f"line.{name}" for name in lines.columns[1:]))
+    fields = StructType.fromDDL(STOCK_BODY_SCHEMA).names
+    outgoing = messages.to_messages(
+        with_measures(drop_subtotals(stream_table(spark, data_dir, "stock_rows"))),
+        F.struct(*fields),
+        topic,
+        queue,
+        seq=F.col("row_ord"),
+        sent_at=F.col("snapshot_date"),
+        publisher=F.concat(F.lit("storage-"), F.col("team_id").cast("string")),
+    )
+    drain(outgoing.writeStream.format("parquet").option("path", f"{folder}/queue_messages.parquet"), folder)
+    queued = spark.read.schema(outgoing.schema).parquet(f"{folder}/queue_messages.parquet")
+    decoded = queued.withColumn("line", F.from_json("body", STOCK_BODY_SCHEMA))
+    return decoded.select("line.row_ord", "queue_name", "topic", "body", *(f"line.{name}" for name in fields[1:]))
+
+
+def stock_queue_replica(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Publish the stock lines, and let a subscriber keep each team's current stock from that queue alone."""
+    out_dir = out_dir or fresh_folder(spark, "stream")
+    publish_events(spark, data_dir, out_dir=out_dir)
+    return replicate_stock(spark, f"{out_dir}/published", out_dir=out_dir)
+
+
+def replicate_stock(spark: SparkSession, queue_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Keep each publisher's current stock lines from a queue that ``publish_events`` writes.
+
+    Lines are filed under their snapshot, and a table of one row per publisher says which snapshot is current.
+    A newer snapshot thus replaces all older lines without touching them, and a late older one is not stored.
+    """
+    folder = f"{out_dir or fresh_folder(spark, 'stream')}/replica"
+    current = ChangeLog(spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA, ["publisher"])
+    lines = Table(spark, f"{folder}/lines", REPLICA_SCHEMA, ["sent_on"])
+
+    def replicate(batch: DataFrame, batch_id: int) -> None:
+        current.upsert(batch.select(current.columns).distinct(), ["sent_at"])
+        timely = lookup_join(batch, current.read(), current.columns, "left_semi")
+        lines.append(lines.unseen(timely.distinct(), ["seq"]), batch_id)
+
+    incoming = message_stream(spark, queue_dir).where(F.col("queue_name") == MAIN_QUEUE)
+    handled = messages.classify(incoming, ["data_update"]).where("outcome = 'handled'")
+    decoded = handled.withColumn("line", F.from_json("body", STOCK_BODY_SCHEMA)).select("*", "line.*")
+    for_each_batch(decoded.select(lines.schema.names), replicate, folder)
+    return lines.matching(current.read()).drop("sent_on")
 
 
 def consume_events(
@@ -94,10 +138,10 @@ def route_events(
 def latest_event(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep a table of every publisher's last message, whatever its topic."""
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/latest"
-    latest = Table(spark, f"{folder}/messages", LATEST_SCHEMA)
-    incoming = drop_missing(message_stream(spark, data_dir), "publisher", "topic").select(latest.schema.names)
+    latest = ChangeLog(spark, f"{folder}/messages", LATEST_SCHEMA, ["publisher"])
+    incoming = drop_missing(message_stream(spark, data_dir), "publisher", "topic").select(latest.columns)
     changes = last_row_per_key(incoming, ["publisher"], MESSAGE_ORDER)
-    for_each_batch(changes, lambda batch, _: latest.upsert(batch, ["publisher"], MESSAGE_ORDER), folder)
+    for_each_batch(changes, lambda batch, _: latest.update(batch), folder)
     return latest.read()
 
 
@@ -105,8 +149,8 @@ def stream_queue_traffic(spark: SparkSession, data_dir: str, *, out_dir: str | N
     """Count messages and redeliveries per hour, queue and topic. A late row counts in its own hour."""
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/traffic"
     arrivals = Table(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA, ["sent_on"])
-    traffic = Table(spark, f"{folder}/hours", TRAFFIC_SCHEMA, ["sent_on"])
     keys = ["sent_on", "hour_start", "queue_name", "topic"]
+    traffic = ChangeLog(spark, f"{folder}/hours", TRAFFIC_SCHEMA, keys, ["sent_on"])
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(keys)
@@ -116,7 +160,7 @@ def stream_queue_traffic(spark: SparkSession, data_dir: str, *, out_dir: str | N
         distinct = F.count_distinct("seq")
         hours = earlier.unionByName(arrived).groupBy(keys)
         totals = hours.agg(distinct.alias("message_count"), (F.sum("count") - distinct).alias("redelivery_count"))
-        traffic.replace_matching(touched, totals)
+        traffic.update(totals)
 
     hour_start = F.timestamp_add("HOUR", F.hour("sent_at"), F.col("sent_on").cast("timestamp_ntz"))
     incoming = message_stream(spark, data_dir).withColumn("hour_start", hour_start)

@@ -1,5 +1,7 @@
 """The final results of the queue jobs, stated in DuckDB SQL."""
 
+from stockplan.plans.inputs_sql import SHIPPABLE, STOCK_LINES
+
 MESSAGES = "SELECT DISTINCT *, if(json_valid(body), body, NULL) AS document FROM queue_messages"
 KNOWN_TOPIC = "topic IN ('instantiate', 'sql_update', 'data_update')"
 
@@ -37,3 +39,9 @@ SELECT date_trunc('hour', sent_at) AS hour_start, queue_name, topic, count(DISTI
        count(*) - count(DISTINCT seq) AS redelivery_count
 FROM queue_messages GROUP BY ALL
 """
+
+STOCK_QUEUE_REPLICA = f"""
+SELECT row_ord AS seq, 'storage-' || team_id AS publisher, snapshot_date::TIMESTAMP AS sent_at, ssku, sto_name,
+       {SHIPPABLE} AS storage_to_send
+FROM ({STOCK_LINES}) QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY team_id)
+"""

@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stockplan.session import sql_options
 from stockplan.sources.tables import stream_table
 
+# Streaming state grows with the catalog, so it belongs on disk rather than on the heap.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(writer: DataStreamWriter, out_dir: str) -> None:
     """Process all input that is there, then stop. Progress is kept in ``out_dir`` for the next run."""
@@ -20,9 +29,17 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
     """``drain`` the stream into ``handle``.
 
     A batch counts as consumed only once ``handle`` has returned. After a stop it comes again with the same
-    id, so handling it twice must change nothing.
+    id, so handling it twice must change nothing. It is read once, however often ``handle`` uses it.
     """
-    drain(stream.writeStream.outputMode("update").foreachBatch(handle), out_dir)
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    with sql_options(stream.sparkSession, STATE_OPTIONS):
+        drain(stream.writeStream.outputMode("update").foreachBatch(handle_cached), out_dir)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from stockplan.plans.current_stock import CurrentStock
 from stockplan.plans.inputs import planned_demand
 from stockplan.session import fresh_folder, stage
 from stockplan.settings import DEFAULTS, Settings
-from stockplan.sinks.table import Table, key_bucket
+from stockplan.sinks.changes import ChangeLog
+from stockplan.sinks.table import Table
 from stockplan.sources.drop_folders import empty_deliveries, stream_drop_folders
 from stockplan.sources.tables import stream_table
 from stockplan.streaming.runner import for_each_batch, message_stream
@@ -23,8 +24,9 @@ from stockplan.streaming.runner import for_each_batch, message_stream
 ORDER_LINE_SCHEMA = """
     item_id bigint, sku string, purchase_date timestamp_ntz, quantity bigint, sale_date date, month date"""
 DAILY_UNITS_SCHEMA = "sku string, sale_date date, line_count bigint, units bigint, month date"
-ALERT_SCHEMA = """
-    sku string, site string, seq bigint, storage_to_send double, first_short_month date, balance double, bucket int"""
+REPORT_SCHEMA = "sku string, site string, seq bigint, storage_to_send double"
+LEVEL_SCHEMA = f"{REPORT_SCHEMA}, forecast_hash bigint"
+ALERT_SCHEMA = f"{REPORT_SCHEMA}, first_short_month date, balance double"
 
 
 def stream_daily_units(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -34,17 +36,17 @@ def stream_daily_units(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/daily_units"
     lines = Table(spark, f"{folder}/lines", ORDER_LINE_SCHEMA, ["month"], rebalance=False)
-    daily = Table(spark, f"{folder}/days", DAILY_UNITS_SCHEMA, ["month"])
+    daily = ChangeLog(spark, f"{folder}/days", DAILY_UNITS_SCHEMA, ["sku", "sale_date", "month"], ["month"])
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("sku", "sale_date", "month")
+        touched = batch.select(daily.keys)
         days = [row.sale_date for row in touched.select("sale_date").distinct().collect()]
         # Naming the days lets the scan skip the rest of their months.
         known = lines.matching(touched).where(is_among("sale_date", days))
         lines.append(batch, batch_id)
         product_days = known.unionByName(batch).distinct().groupBy(touched.columns)
         counted = product_days.agg(F.count("*").alias("line_count"), total("quantity").alias("units"))
-        daily.replace_matching(touched, counted)
+        daily.update(counted)
 
     incoming = drop_missing(stream_table(spark, data_dir, "order_items"), "sku", "purchase_date").select(
         *ORDER_LINE, F.to_date("purchase_date").alias("sale_date"), month_of("purchase_date").alias("month")
@@ -58,7 +60,7 @@ def stream_delivery_ingest(spark: SparkSession, drop_dir: str, *, out_dir: str |
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/ingest"
     stock = CurrentStock(spark, folder)
     for_each_batch(stream_drop_folders(spark, drop_dir), lambda files, _: stock.ingest(files), folder)
-    stock.turn_away(empty_deliveries(spark, drop_dir), "empty file")
+    stock.receipts.turn_away(empty_deliveries(spark, drop_dir), "empty file")
     return (
         drop_missing(stock.lines.read(), "ssku")
         .groupBy("team_id", "ssku", "snapshot_date")
@@ -72,18 +74,24 @@ def stream_shortage_alerts(
     """Keep a table of the products and sites whose last reported stock does not cover the forecast.
 
     The stream's state holds the last report of each, so a late older report cannot bring back an alert.
-    A report is set against the forecast of the run in which it arrives.
+    Reports whose forecast has changed since they were judged are judged again at the end of a run.
     """
     folder = f"{out_dir or fresh_folder(spark, 'stream')}/alerts"
-    alerts = Table(spark, f"{folder}/open", ALERT_SCHEMA, ["bucket"])
-    demand = stage(planned_demand(spark, data_dir, settings))
     keys = ["sku", "site"]
+    alerts = ChangeLog(spark, f"{folder}/open", ALERT_SCHEMA, keys)
+    levels = ChangeLog(spark, f"{folder}/levels", LEVEL_SCHEMA, keys)
+    demand = stage(planned_demand(spark, data_dir, settings))
+    has_run_before = levels.exists()
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        changed = stage(batch)
-        alerts.replace_matching(changed.select(*keys, "bucket"), shortfalls(changed.join(demand, keys)))
+    def judge(reports: DataFrame) -> None:
+        alerts.update(shortfalls(reports), touched=reports)
+        levels.update(reports.withColumn("forecast_hash", F.xxhash64("series")))
 
     reports = stock_reports(message_stream(spark, data_dir).where(F.col("queue_name") == MAIN_QUEUE))
-    levels = last_row_per_key(reports, keys, MESSAGE_ORDER).withColumn("bucket", key_bucket(*keys))
-    for_each_batch(levels, revise, folder)
-    return alerts.read().drop("bucket")
+    latest = last_row_per_key(reports, keys, MESSAGE_ORDER)
+    for_each_batch(latest, lambda batch, _: judge(stage(batch.join(demand, keys, "left"))), folder)
+    if has_run_before:
+        outdated = stage(levels.read().join(demand, keys, "left").where("forecast_hash != xxhash64(series)"))
+        if not outdated.isEmpty():
+            judge(outdated)
+    return alerts.read()

@@ -46,10 +46,22 @@ def test_ordering_forecasts_are_taken_by_position(spark, tmp_path):
 
 def test_last_months_workbook_is_refused(spark, tmp_path):
     books = folder_with(tmp_path, "books", {FORECAST_SHEET: SITE_SHEET})
-    with pytest.raises(ValueError, match="does not start with 2021-06"):
+    with pytest.raises(ValueError, match="does not have 2021-06"):
         import_forecast(spark, books, settings=Settings(as_of=date(2021, 6, 1)))
 
 
+@pytest.mark.parametrize(("headings", "month"), [([202105, 202109], "06"), (["Jan", "junk"], "05"), ([202105], "06")])
+def test_every_heading_of_a_site_forecast_is_checked(spark, tmp_path, headings, month):
+    books = folder_with(tmp_path, "books", {FORECAST_SHEET: [["title"], ["SKU", "site", "note", *headings], ["A"]]})
+    with pytest.raises(ValueError, match=f"does not have 2021-{month}"):
+        import_forecast(spark, books, settings=SETTINGS)
+
+
+def test_a_workbook_that_breaks_off_after_some_rows_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no readable workbook"):
+        import_sheet_rows(spark, folder_with(tmp_path, "books", {"sound": SITE_SHEET, "broken": "<row>"}))
+
+
 def test_an_unreadable_workbook_is_refused(spark, tmp_path):
     (tmp_path / "broken.xlsx").write_text("no workbook")
     with pytest.raises(ValueError, match="broken.xlsx"):

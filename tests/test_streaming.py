@@ -6,10 +6,12 @@ The messages, broken ones included, are made up for the tests.
 import json
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockplan.plans.inputs_sql import STOCK_LINES
 from stockplan.plans.stock_sql import STOCK_MEASURES
 from stockplan.sinks.table import Table
 from stockplan.streaming import (
@@ -32,9 +34,10 @@ STREAMS = [
     (queues.stream_queue_traffic, "queue_messages", queues_sql.STREAM_QUEUE_TRAFFIC, 2),
     (pairing.match_replies, "queue_messages", pairing_sql.MATCH_REPLIES, 2),
     (pairing.carry_query_parameters, "queue_messages", pairing_sql.CARRY_QUERY_PARAMETERS, 3),
-    (stock.stream_shortage_alerts, "queue_messages", stock_sql.STREAM_SHORTAGE_ALERTS, 1),
+    (stock.stream_shortage_alerts, "queue_messages", stock_sql.STREAM_SHORTAGE_ALERTS, 2),
     (stock.stream_daily_units, "order_items", stock_sql.STREAM_DAILY_UNITS, 2),
     (entity_states.stream_entity_states, "events", entity_states_sql.STREAM_ENTITY_STATES, 3),
+    (queues.stock_queue_replica, "stock_rows", queues_sql.STOCK_QUEUE_REPLICA, 2),
 ]
 
 MIDNIGHT = datetime(2021, 5, 20)
@@ -75,6 +78,43 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, rough_dir, tmp_p
     assert_same_rows(result, run_sql(rough_dir, sql))
 
 
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize(("job", "source", "sql"), [pytest.param(*row[:3], id=row[0].__name__) for row in STREAMS[3:]])
+def test_a_small_batch_writes_only_what_it_changes(spark, sample_dir, tmp_path, job, source, sql):
+    add_file(tmp_path / "in", "site_forecasts", pq.read_table(f"{sample_dir}/site_forecasts.parquet"))
+    table = pq.read_table(f"{sample_dir}/{source}.parquet")
+    is_late = np.arange(len(table)) % (len(table) // 5) == len(table) // 6
+    written = []
+    for part in (table.filter(~is_late), table.filter(is_late)):
+        add_file(tmp_path / "in", source, part)
+        result = job(spark, f"{tmp_path}/in", out_dir=f"{tmp_path}/out")
+        written.append(stored_rows(tmp_path / "out"))
+    assert_same_rows(result, run_sql(sample_dir, sql))
+    # A late event also moves the openings of its user's later days, of which there is at most a month.
+    rows_per_change = 35 if source == "events" else 3
+    assert written[1] - written[0] <= rows_per_change * is_late.sum() < written[0] / 10
+
+
+def test_every_consumer_reads_each_published_line_once(spark, small_dir, tmp_path):
+    queue_dir, out_dir = f"{tmp_path}/out/published", f"{tmp_path}/out"
+    lines = run_sql(small_dir, f"SELECT row_ord, 'storage-' || team_id AS publisher FROM ({STOCK_LINES})")
+    change = {"change_id": 1, "changed_at": datetime(2020, 1, 1), "subscriber": "desk", "change_kind": "register"}
+    publishers = set(lines["publisher"].to_pylist())
+    add_rows(queue_dir, "subscription_log", [change | {"publisher": name} for name in publishers])
+    for instalment in instalments(small_dir, "stock_rows"):
+        add_file(tmp_path, "stock_rows", instalment)
+        queues.publish_events(spark, str(tmp_path), out_dir=out_dir)
+        # What a failed attempt of the publisher leaves behind is not in its log.
+        add_rows(queue_dir, "queue_messages", [message(-1, 0, topic="data_update", body="{}")])
+        consumed = queues.consume_events(spark, queue_dir, out_dir=out_dir)
+    assert rows_of(consumed.where("outcome = 'handled'"), "seq", "publisher") == rows_of(lines)
+    assert rows_of(queues.route_events(spark, queue_dir), "seq", "publisher") == rows_of(lines)
+    assert {row.publisher for row in queues.latest_event(spark, queue_dir).collect()} == publishers
+
+
 def test_published_bodies_decode_to_the_stock_lines(spark, rough_dir, tmp_path):
     for instalment in instalments(rough_dir, "stock_rows"):
         add_file(tmp_path, "stock_rows", instalment)
@@ -123,9 +163,12 @@ def test_a_late_announcement_reaches_updates_of_later_days(spark, tmp_path):
     assert run(2, 0, "sql_update", '{"country": "de", "limit": 5}') == [(1, 2, "de", 5)]
     assert run(3, 3, "sql_update", '{"limit": "9"}') == [(1, 3, "us", None)]
     assert run(4, 1, "data_update") == [(1, 3, "us", None), (4, 2, "de", 5)]
+    before = stored_rows(tmp_path / "parameters/updates")
+    assert run(5, 0.5, "sql_update", '{"country": "jp"}') == [(1, 3, "us", None), (4, 5, "jp", None)]
+    assert stored_rows(tmp_path / "parameters/updates") == before + 1
 
 
-def test_sufficient_stock_clears_an_alert_for_good(spark, tmp_path):
+def test_sufficient_stock_clears_an_alert_until_the_forecast_rises(spark, tmp_path):
     def run(seq, units):
         body = json.dumps({"sku": "A", "site": "us", "storage_to_send": units})
         add_rows(tmp_path, "queue_messages", [message(seq, seq, topic="data_update", body=body)])
@@ -135,3 +178,7 @@ def test_sufficient_stock_clears_an_alert_for_good(spark, tmp_path):
     assert run(1, 5) == [("A", "us", 1, 5, date(2021, 6, 1), -3)]
     assert run(3, 8) == []
     assert run(2, 0) == []
+
+    add_rows(tmp_path, "site_forecasts", [{"sku": "A", "site_label": "美国站", "qty_202105": 6.0}])
+    alerts = stock.stream_shortage_alerts(spark, str(tmp_path), out_dir=str(tmp_path))
+    assert rows_of(alerts) == [("A", "us", 3, 8, date(2021, 5, 1), -2)]

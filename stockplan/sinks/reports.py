@@ -30,7 +30,8 @@ def write_report(
     """Export ``rows`` in place of an earlier export, and return them.
 
     The rows are computed in full before the earlier export is touched. Workbooks come with a CSV list of
-    their names and cannot be partitioned.
+    their names and cannot be partitioned. A folder's name cannot hold every text, so a text column stays in the
+    files whole and its folders are called ``by_<column>=<start of the value>``.
     """
     if file_format not in get_args(ReportFormat):
         raise ValueError(f"Unknown report format {file_format!r}")
@@ -41,7 +42,9 @@ def write_report(
         export = write_files(to_workbooks(finished), path)
     elif partition_by:
         texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
-        export = export.withColumns({name: folder_name(name) for name in texts}).hint("rebalance", *partition_by)
+        partition_by = [f"by_{name}" if name in texts else name for name in partition_by]
+        folders = {f"by_{name}": folder_name(name) for name in texts}
+        export = export.withColumns(folders).hint("rebalance", *partition_by)
     writer = export.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if file_format == "parquet":
         writer.parquet(path)

@@ -23,6 +23,13 @@ def test_sales_history_takes_the_country_from_the_tables_name(spark, tmp_path):
     assert any("country=us/year=2021" in path for path in history.inputFiles())
 
 
+def test_an_empty_or_long_country_reads_back_unchanged(spark, tmp_path):
+    sales = spark.createDataFrame([("a", date(2021, 5, 1), 1)], "sku string, purchase_date date, units_ordered long")
+    for country in ("", "x" * 120):
+        sales.write.parquet(f"{tmp_path}/export/table=sales_{country}_2021")
+    assert rows_of(sales_loads.load_settled_sales(spark, f"{tmp_path}/export"), "country") == [("",), ("x" * 120,)]
+
+
 def test_sales_history_can_come_from_a_database(spark, database):
     for name in ("us_2021", "de_2021"):
         rows = [(name, date(2021, 5, day), day) for day in (1, 17, 18)]
@@ -67,7 +74,7 @@ def test_drafts_in_any_order_give_the_same_order_book(spark, rough_dir, tmp_path
     book = ordering.OrderBook(spark, str(tmp_path), DEFAULTS.as_of)
     for part in (2, 0, 1, 0):
         book.take(drafts.where(F.col("draft_id") % 3 == part))
-    records = book.records.read().drop("received_at", "bucket")
+    records = book.records.read().drop("received_at")
     assert_same_rows(records, run_sql(rough_dir, ordering_sql.UPSERT_ORDER_RECORDS))
     rejected = f"SELECT draft_id, errors FROM ({ordering_sql.CHECKED_DRAFTS}) WHERE errors IS NOT NULL"
     assert_same_rows(book.rejected.read().select("draft_id", "errors"), run_sql(rough_dir, rejected))

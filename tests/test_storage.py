@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from stockplan.sinks.changes import ChangeLog
 from stockplan.sinks.column_types import cast_for_sink, check_fit, column_types
 from stockplan.sinks.database import DatabaseTable
 from stockplan.sinks.reports import write_report
@@ -15,6 +16,7 @@ from stockplan.sinks.table import Table
 from stockplan.sinks.workbooks import to_workbooks
 from stockplan.sources.database import read_sql
 from stockplan.sources.workbooks import read_workbooks
+from stockplan.task_files import arrow_uri
 from tests.support import rows_of
 
 SCHEMA = "part int, key string, version int"
@@ -54,11 +56,32 @@ def test_upsert_rewrites_only_touched_partitions(spark, table):
     assert table.read([2]).inputFiles() == untouched
 
 
-def test_matching_rows_are_found_replaced_and_deleted(spark, table):
+def test_matching_rows_are_found(spark, table):
     keys = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "part int, key string")
     assert rows_of(table.matching(keys)) == [(1, None, 1), (2, "b", 5)]
-    table.replace_matching(keys, spark.createDataFrame([(1, None, 0), (3, "c", 0)], SCHEMA))
-    assert rows_of(table.read()) == [(1, None, 0), (1, "a", 1), (3, "c", 0)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_change_log_replaces_and_deletes_by_appending(spark, tmp_path, partition_by):
+    changes = ChangeLog(spark, str(tmp_path), SCHEMA, ["part", "key"], partition_by)
+    changes.update(spark.createDataFrame([(1, "a", 1), (1, None, 1), (1, None, 2), (2, "b", 5)], SCHEMA))
+    keys = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "part int, key string")
+    expected = [(1, None, 0), (1, "a", 1), (3, "c", 0), (3, "c", 0)]
+    for _ in range(2):
+        changes.update(spark.createDataFrame([(1, None, 0), (3, "c", 0), (3, "c", 0)], SCHEMA), touched=keys)
+        assert rows_of(changes.read()) == expected
+    assert rows_of(changes.matching(keys)) == [expected[0], *expected[2:]]
+    assert changes.log.read().count() == 4 + 2 * 4
+
+    changes.compact()
+    assert rows_of(changes.read()) == expected and changes.log.read().count() == 4
+    changes.update(spark.createDataFrame([(2, "b", 9), (3, "c", 9)], SCHEMA))
+    assert rows_of(changes.read()) == [*expected[:2], (2, "b", 9), (3, "c", 9)]
+
+
+@pytest.mark.parametrize(("uri", "known_as"), [("s3a://bucket/a:b", "s3://bucket/a:b"), ("file:/a", "file:/a")])
+def test_tasks_understand_hadoops_addresses(uri, known_as):
+    assert arrow_uri(uri) == known_as
 
 
 def test_merge_can_empty_a_partition(spark, table):
@@ -94,10 +117,10 @@ def test_report_keeps_text_intact_and_replaces_the_last_one(spark, tmp_path, fil
     rows = spark.createDataFrame(zip(["us", "us", "法国/站", "长" * 300, ""], texts), "site string, text string")
     assert rows_of(write_report(rows, f"{tmp_path}/report", file_format, ["site"])) == rows_of(rows)
     exported = []
-    for path in tmp_path.glob("report/site=*/*.csv"):
+    for path in tmp_path.glob("report/by_site=*/*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
-            exported += [row["text"] for row in csv.DictReader(lines, delimiter=separator)]
-    assert sorted(exported) == sorted(texts)
+            exported += [(row["site"], row["text"]) for row in csv.DictReader(lines, delimiter=separator)]
+    assert sorted(exported) == rows_of(rows)
 
 
 def test_workbook_report_reads_back_and_replaces_the_last_one(spark, tmp_path):

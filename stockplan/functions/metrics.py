@@ -29,3 +29,14 @@ def rmse(actual: Column, predicted: Column) -> Column:
 def mae(actual: Column, predicted: Column) -> Column:
     """Mean absolute error."""
     return F.avg(F.abs(actual - predicted))
+
+
+def r_squared(actual: Column, predicted: Column) -> Column:
+    """The share of the actual values' variance that the predictions explain; null if they do not vary."""
+    return F.when(F.min(actual) < F.max(actual), 1 - F.avg(F.pow(actual - predicted, 2)) / F.var_pop(actual))
+
+
+def scorecard(actual: Column, predicted: Column) -> list[Column]:
+    """``mae``, ``rmse``, ``r2`` and ``rmspe``."""
+    measures = {"mae": mae, "rmse": rmse, "r2": r_squared, "rmspe": rmspe}
+    return [measure(actual, predicted).alias(name) for name, measure in measures.items()]

@@ -43,8 +43,7 @@ MISSING = -1.0
 FOLDS = 5
 SEED = 7
 PARALLEL_FITS = 4
-MIN_ROWS_PER_TASK = 30_000
-MAX_ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -84,14 +83,17 @@ def train_and_test(sales: DataFrame, fraction: float = 0.7) -> tuple[DataFrame,
     return rows.where("data_split = 'train'"), rows.where("data_split = 'test'")
 
 
-def fit(train: DataFrame, candidates: Sequence[Boosting]) -> list[SalesModel]:
-    """Learn ln(1 + units) once per candidate. The features are built once and the fits run side by side."""
+def fit(train: DataFrame, candidates: Sequence[Boosting], rows_per_task: int = ROWS_PER_TASK) -> list[SalesModel]:
+    """Learn ln(1 + units) from all rows, once per candidate. The features are built once for all fits.
+
+    The same rows and arguments give the same trees on any cluster.
+    """
     history = stage(_summarize(train))
     (row_count,) = history.agg(F.sum("rows")).first()
     if not row_count:
         raise ValueError("There are no sales rows to train on")
     labelled = with_features(train, history, leave_own_fold_out=True).withColumn("label", F.log1p("sales"))
-    examples = _in_fixed_order(labelled.select("stat_id", "features", "label"), row_count)
+    examples = _in_fixed_order(labelled.select("stat_id", "features", "label"), math.ceil(row_count / rows_per_task))
 
     def grow(boosting: Boosting) -> SalesModel:
         learner = GBTRegressor(maxDepth=boosting.max_depth, stepSize=boosting.learning_rate, maxIter=boosting.trees)
@@ -127,11 +129,8 @@ def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> Data
     return scored.withColumn(name, F.greatest(F.expm1(name), F.lit(0.0)))
 
 
-def _in_fixed_order(examples: DataFrame, row_count: int) -> DataFrame:
+def _in_fixed_order(examples: DataFrame, tasks: int) -> DataFrame:
     """Split points are drawn from a sample of each partition, so only a fixed layout makes a fit repeatable."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    rows_per_task = min(max(row_count / cores, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
-    tasks = math.ceil(row_count / rows_per_task)
     return checkpoint(examples.repartition(tasks, "stat_id").sortWithinPartitions("stat_id"))
 
 

@@ -1,13 +1,15 @@
 """Monthly demand per country and product, learned from how earlier months followed on their past.
 
 One linear model serves all products. Its inputs are a product's mean sales over a few spans before the
-month in question, so it learns how far to trust recent months over older ones.
+month in question, so it learns how far to trust recent months over older ones. Every month of every
+product's history but its first is an example; if there is none, the last month is repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.operators.forecast import demand_series
-from stockplan.operators.keyed import drop_missing
+from stockplan.operators.keyed import lookup_join
+from stockplan.operators.sales import monthly_sales
 from stockplan.session import stage
 from stockplan.settings import shift_month
 
-# In months: the spans that sales are averaged over, and how many recent months serve as examples.
+# The spans, in months, that sales are averaged over.
 SPANS = (1, 3, 12)
-EXAMPLE_MONTHS = 6
-LOOKBACK = max(SPANS) + EXAMPLE_MONTHS
 
 # A calendar month with few rows has its seasonal factor pulled toward 1, as if by this many average rows.
 SEASON_PRIOR_ROWS = 100
@@ -33,26 +34,49 @@ def typical_sales(sales: DataFrame, month: date) -> DataFrame:
 
     The model is fitted on ln(1 + units), which aims at a typical month rather than at the mean.
     """
-    history = _history(sales, month)
+    history = monthly_history(sales, month)
     scaled = history.withColumn("past", F.transform("past", lambda units: F.log1p(units)))
     return _next_month(stage(scaled), weighted=False).withColumn("predicted", F.expm1("predicted"))
 
 
-def expected_demand(sales: DataFrame, months: Sequence[date]) -> DataFrame:
-    """A demand series per product and site for ``months``, from the sales before the first of them.
+def expected_rates(sales: DataFrame, origin: date) -> tuple[DataFrame, dict[int, float]]:
+    """Each pair's ``predicted`` monthly units free of season, and each calendar month's factor, as of ``origin``.
 
-    Running totals need unbiased months, so this model is fitted on units. It predicts a rate that is
-    free of season, which each month of the horizon then scales by its own factor.
+    Running totals need unbiased months, so this model is fitted on units. Later rows are not read.
     """
-    factors = seasonal_factors(sales.where(F.col("sale_date") < months[0]))
-    past_factors = F.lit([factors[shift_month(months[0], -age).month] for age in range(1, LOOKBACK + 1)])
-    without_season = F.zip_with("past", past_factors, lambda units, factor: units / factor)
-    history = _history(sales, months[0]).withColumn("past", without_season)
-    rates = _next_month(stage(history), weighted=True)
+    factors = seasonal_factors(sales.where(F.col("sale_date") < origin))
+    by_age = F.lit([factors[shift_month(origin, -age).month] for age in range(1, 13)])
+    without_season = F.transform("past", lambda units, skipped: units / by_age[skipped % 12])
+    return _next_month(stage(monthly_history(sales, origin).withColumn("past", without_season)), weighted=True), factors
+
+
+def expected_demand(sales: DataFrame, months: Sequence[date]) -> DataFrame:
+    """A demand series per product and site for ``months``, from the sales before the first of them."""
+    rates, factors = expected_rates(sales, months[0])
     series = demand_series([*map(F.lit, months)], [F.col("predicted") * factors[month.month] for month in months])
     return rates.select("sku", F.col("country").alias("site"), series)
 
 
+def replay(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to rows of ``sku``, ``site``, ``origin`` and ``month`` the units ``predicted`` as of their origin.
+
+    A model is fitted per origin. A pair without a sales row before its origin is predicted to sell nothing.
+    """
+
+    def fitted(origin: date) -> DataFrame:
+        rates, factors = expected_rates(sales, origin)
+        by_month = F.array(*(F.col("predicted") * factors[month] for month in range(1, 13))).alias("by_month")
+        return rates.select("sku", F.col("country").alias("site"), F.lit(origin).alias("origin"), by_month)
+
+    origins = [row.origin for row in targets.select("origin").distinct().collect()]
+    if not origins:
+        return targets.withColumn("predicted", F.lit(0.0))
+    forecasts = reduce(lambda some, more: some.union(more), map(fitted, origins))
+    predicted = F.coalesce(F.get("by_month", F.month("month") - 1), F.lit(0.0))
+    joined = lookup_join(targets, forecasts, ["sku", "site", "origin"])
+    return joined.select(*targets.columns, predicted.alias("predicted"))
+
+
 def seasonal_factors(sales: DataFrame) -> dict[int, float]:
     """For each calendar month, its units per reported row relative to those of all months.
 
@@ -67,26 +91,32 @@ def seasonal_factors(sales: DataFrame) -> dict[int, float]:
     return factors
 
 
-def _history(sales: DataFrame, month: date) -> DataFrame:
-    """Per pair, its ``age`` in months and the units of the ``past`` months, the newest first."""
-    earlier = drop_missing(sales, "sku").where(F.col("sale_date") < month)
-    aged = earlier.withColumn("age", F.months_between(F.lit(month), F.trunc("sale_date", "month")).cast("int"))
-    past = ", ".join(f"greatest(sum(if(age = {age}, sales, 0)), 0D)" for age in range(1, LOOKBACK + 1))
-    return aged.groupBy("country", "sku").agg(F.max("age").alias("age"), F.expr(f"array({past})").alias("past"))
+def training_examples(history: DataFrame) -> DataFrame:
+    """Each month of each ``past`` as a ``label``, with the ``means`` of the months before it."""
+
+    def example(skipped: Column) -> Column:
+        return F.struct(_span_means(skipped).alias("means"), F.element_at("past", skipped).alias("label"))
+
+    return history.where("size(past) > 1").select(F.inline(F.transform(F.expr("sequence(1, size(past) - 1)"), example)))
+
+
+def monthly_history(sales: DataFrame, month: date) -> DataFrame:
+    """Per pair, the units of all ``past`` months since its first row, the newest first."""
+    totals = monthly_sales(sales.where(F.col("sale_date") < month))
+    entry = F.struct(F.months_between(F.lit(month), "month").cast("int"), F.expr("greatest(sales, 0D)"))
+    pairs = totals.groupBy("country", "sku").agg(F.map_from_entries(F.collect_list(entry)).alias("by_age"))
+    past = "transform(sequence(1, array_max(map_keys(by_age))), age -> coalesce(by_age[age], 0D)) AS past"
+    return pairs.selectExpr("country", "sku", past)
 
 
-def _span_means(skipped: str) -> Column:
+def _span_means(skipped: Column) -> Column:
     """Mean sales over each span, as seen ``skipped`` months ago. Months before the launch do not count."""
-    sums = {span: " + ".join(f"past[{skipped} + {offset}]" for offset in range(span)) for span in SPANS}
-    return F.array(*(F.expr(f"({total}) / least({span}, age - {skipped})") for span, total in sums.items()))
+    months = [F.coalesce(F.get("past", skipped + offset), F.lit(0.0)) for offset in range(max(SPANS))]
+    return F.array(*(sum(months[:span]) / F.least(F.lit(span), F.size("past") - skipped) for span in SPANS))
 
 
 def _next_month(history: DataFrame, weighted: bool) -> DataFrame:
-    examples = (
-        history.withColumn("skipped", F.explode(F.sequence(F.lit(1), F.lit(EXAMPLE_MONTHS))))
-        .where("skipped < age")
-        .select(_span_means("skipped").alias("means"), F.element_at("past", F.col("skipped")).alias("label"))
-    )
+    examples = training_examples(history)
     if examples.isEmpty():
         return history.selectExpr("country", "sku", "past[0] AS predicted")
     # The variance of a count grows with its level. Unweighted, the best sellers alone would decide the fit.

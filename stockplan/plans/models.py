@@ -9,13 +9,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.functions.metrics import rmse, rmspe, rmspe_log
+from stockplan.functions.metrics import mae, rmse, rmspe_log, scorecard
 from stockplan.models import daily, elasticity, monthly
+from stockplan.operators.keyed import attach_group_totals, lookup_join
 from stockplan.operators.sales import monthly_sales, recent_mean_baseline
 from stockplan.operators.shortage import monthly_balances, stock_against_demand
 from stockplan.operators.stock import pooled_stock
-from stockplan.plans.inputs import sales_report, stock_snapshot
-from stockplan.session import fresh_folder
+from stockplan.plans.inputs import earlier_forecasts, sales_report, stock_snapshot
+from stockplan.session import fresh_folder, stage
 from stockplan.settings import DEFAULTS, Settings, shift_month
 from stockplan.sinks.table import Table
 
@@ -47,6 +48,28 @@ def boosted_sales_model(
     return predictions
 
 
+def sales_model_scorecard(
+    spark: SparkSession, data_dir: str, *, boosting: daily.Boosting = daily.Boosting()
+) -> DataFrame:
+    """Score the boosted model per category and overall, beside always predicting the training rows' mean."""
+    train, test = daily.train_and_test(sales_report(spark, data_dir))
+    [mean] = train.agg(F.avg("sales")).first()
+    if test.isEmpty():
+        scored = test.withColumn("predicted", F.lit(0.0))
+    else:
+        scored = daily.fit(train, [boosting])[0].predict(test)
+    actual, baseline = F.col("sales"), F.lit(mean).cast("double")
+    groups = scored.rollup("category").agg(
+        F.when(F.grouping("category") == 1, "all").otherwise("category").alias("scope"),
+        F.count("*").alias("test_rows"),
+        *scorecard(actual, F.col("predicted")),
+        mae(actual, baseline).alias("baseline_mae"),
+        rmse(actual, baseline).alias("baseline_rmse"),
+    )
+    # Where all errors are equal, rounding could lift the one mean above the other.
+    return groups.withColumn("mae", F.least("mae", "rmse")).selectExpr("scope", "* EXCEPT (scope)")
+
+
 def sales_model_grid_search(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +94,10 @@ def sales_model_grid_search(
     best = min(range(len(grid)), key=lambda number: scores[number].rmspe)
     models[best].save(f"{out_dir}/model")
     train_rows = train.count()
-    rows = [(*point, train_rows, *scores[number], number == best) for number, point in enumerate(grid)]
+    rows = [
+        (*point, train_rows, score.test_rows, score.log_rmse, score.rmspe, number == best)
+        for number, (point, score) in enumerate(zip(grid, scores))
+    ]
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
@@ -114,6 +140,27 @@ def monthly_demand_model(
     )
 
 
+def demand_model_backtest(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replay each earlier forecast with a model of the sales before it, and store how both did per month ahead."""
+    out_dir = out_dir or fresh_folder(spark, "backtest")
+    issues = stage(earlier_forecasts(spark, data_dir, settings))
+    dated = attach_group_totals(issues, ["book_id"], F.min("month").alias("origin"))
+    report = sales_report(spark, data_dir).where(F.col("sale_date") < settings.months[0])
+    replayed = monthly.replay(report, dated.where(F.col("month") < settings.months[0]))
+    actuals = monthly_sales(report).withColumnRenamed("country", "site")
+    compared = lookup_join(replayed, actuals, ["sku", "site", "month"])
+    keys = "book_id", "sku", "site", "month_no", "origin", "month"
+    rows = compared.selectExpr(*keys, "demand AS planned", "greatest(sales, 0) AS actual", "predicted")
+    rows = Table(spark, f"{out_dir}/backtest").replace(rows)
+
+    forecasters = "stack(2, 'model', predicted, 'planners', double(planned)) AS (forecaster, units)"
+    contest = rows.selectExpr("month_no", "actual", forecasters).groupBy("month_no", "forecaster")
+    Table(spark, f"{out_dir}/backtest_scores").replace(contest.agg(*scorecard(F.col("actual"), F.col("units"))))
+    return rows
+
+
 def learned_shortage_outlook(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Project shortages from demand learned on the sales history, as a second opinion to the planners'."""
     demand = monthly.expected_demand(sales_report(spark, data_dir), settings.months)
@@ -125,5 +172,5 @@ def _scores(predicted: str) -> list[Column]:
     return [
         F.count("*").alias("test_rows"),
         rmse(F.log1p("sales"), F.log1p(predicted)).alias("log_rmse"),
-        rmspe(F.col("sales"), F.col(predicted)).alias("rmspe"),
+        *scorecard(F.col("sales"), F.col(predicted)),
     ]

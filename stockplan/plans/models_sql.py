@@ -1,5 +1,7 @@
 """The results of those model jobs that have an exact answer, stated in DuckDB SQL."""
 
+from stockplan.plans.features_sql import ORDERED_SPLIT
+from stockplan.plans.forecast_sql import ISSUED_DEMAND
 from stockplan.plans.inputs_sql import number
 
 LOG_BASELINE_RMSPE = """
@@ -40,3 +42,30 @@ SELECT country, sku, greatest(sum(units_ordered) FILTER (strftime(purchase_date,
        greatest(sum(units_ordered) FILTER (strftime(purchase_date, '%Y%m') = '202103'), 0) AS predicted
 FROM product_stats WHERE sku IS NOT NULL GROUP BY ALL HAVING min(purchase_date) < '2021-04-01'
 """
+
+# The forecast that the replayed models have to beat.
+MONTH_BEFORE_ORIGIN_REPEATED = f"""
+WITH sold AS (
+    SELECT sku, country AS site, date_trunc('month', purchase_date)::DATE AS month, sum(units_ordered) AS units
+    FROM product_stats GROUP BY ALL)
+SELECT book_id, sku, site, month_no, origin, month, demand AS planned, greatest(units, 0) AS actual,
+       greatest(repeated, 0) AS predicted
+FROM (SELECT *, min(month) OVER (PARTITION BY book_id) AS origin FROM ({ISSUED_DEMAND}))
+LEFT JOIN sold USING (sku, site, month)
+LEFT JOIN (SELECT sku, site, (month + INTERVAL 1 MONTH)::DATE AS origin, units AS repeated FROM sold)
+    USING (sku, site, origin)
+WHERE month < DATE '2021-05-01'
+"""
+
+# The scorecard for a table that holds the boosted model's predictions.
+SCORECARD_OF_PREDICTIONS = f"""
+WITH baseline AS (
+    SELECT avg(units_ordered) AS mean FROM product_stats JOIN ({ORDERED_SPLIT}) USING (stat_id)
+    WHERE data_split = 'train' AND units_ordered >= 0)
+SELECT if(grouping(category) = 1, 'all', 'category') AS scope, category, count(*) AS test_rows,
+       avg(abs(sales - predicted)) AS mae, sqrt(avg(pow(sales - predicted, 2))) AS rmse,
+       1 - rmse * rmse / nullif(var_pop(sales), 0) AS r2,
+       sqrt(avg(if(sales = 0, 0, pow(1 - predicted / sales, 2)))) AS rmspe,
+       avg(abs(sales - mean)) AS baseline_mae, sqrt(avg(pow(sales - mean, 2))) AS baseline_rmse
+FROM predictions JOIN product_stats USING (stat_id), baseline GROUP BY ROLLUP (category)
+"""

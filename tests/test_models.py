@@ -1,7 +1,11 @@
 """Models, by their error on rows they have not seen."""
 
 import math
+import os
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
@@ -10,11 +14,11 @@ import pytest
 
 from stockplan.models.daily import FEATURES, Boosting, SalesModel
 from stockplan.models.elasticity import price_response
-from stockplan.models.monthly import expected_demand, typical_sales
+from stockplan.models.monthly import expected_demand, monthly_history, training_examples, typical_sales
 from stockplan.operators.forecast import monthly_rows
 from stockplan.plans import models
 from stockplan.plans.features_sql import ORDERED_SPLIT
-from stockplan.plans.models_sql import LAST_MONTH_REPEATED
+from stockplan.plans.models_sql import LAST_MONTH_REPEATED, MONTH_BEFORE_ORIGIN_REPEATED, SCORECARD_OF_PREDICTIONS
 from stockplan.settings import month_range
 from stockplan.sinks.table import Table
 from tests.support import add_file, assert_same_rows, rows_of, run_sql
@@ -64,18 +68,45 @@ def test_every_rough_row_gets_a_prediction_that_ignores_its_units(spark, rough_d
     assert_same_rows(again.drop("sales"), predictions.drop("sales"))
 
 
+def test_the_number_of_cores_does_not_change_the_trees(spark, tmp_path):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    on_two_cores = f"""
+from stockplan import build_session
+from stockplan.models.daily import Boosting
+from stockplan.plans.models import boosted_sales_model
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "3"}})
+boosted_sales_model(spark, {data_dir!r}, out_dir={str(tmp_path)!r}, boosting={FEW_TREES!r})
+"""
+    with subprocess.Popen([sys.executable, "-c", on_two_cores], cwd=Path(__file__).parent.parent):
+        predictions = models.boosted_sales_model(spark, data_dir, boosting=FEW_TREES)
+    assert_same_rows(predictions, Table(spark, f"{tmp_path}/predictions").read())
+
+
+def test_scorecard_sums_up_the_models_predictions(spark, rough_dir, tmp_path):
+    add_file(tmp_path, "predictions", models.boosted_sales_model(spark, rough_dir, boosting=FEW_TREES).toArrow())
+    add_file(tmp_path, "product_stats", pq.read_table(f"{rough_dir}/product_stats.parquet"))
+    scorecard = models.sales_model_scorecard(spark, rough_dir, boosting=FEW_TREES).toArrow()
+    assert_same_rows(scorecard, run_sql(str(tmp_path), SCORECARD_OF_PREDICTIONS))
+    [overall] = scorecard.filter(pc.field("scope") == "all").to_pylist()
+    assert overall["mae"] < 0.9 * overall["baseline_mae"]
+
+
 def test_grid_search_saves_the_model_with_the_lowest_error(spark, sample_dir, tmp_path):
-    grid = models.sales_model_grid_search(spark, sample_dir, out_dir=str(tmp_path), depths=[1, 2], learning_rates=[0.2])
+    grid = models.sales_model_grid_search(spark, sample_dir, out_dir=str(tmp_path))
     rows = grid.collect()
     (best,) = [row for row in rows if row.is_best]
-    assert len(rows) == 2 and best.rmspe == min(row.rmspe for row in rows)
+    assert [row[:2] for row in rows] == [(3, 0.1), (3, 0.3), (5, 0.1), (5, 0.3)]
+    assert best.rmspe == min(row.rmspe for row in rows)
     assert (best.train_rows, best.test_rows) == tuple(len(split_units(sample_dir, side)) for side in ("train", "test"))
     assert best.log_rmse < 0.9 * error_of_the_mean(sample_dir)
     assert SalesModel.load(spark, f"{tmp_path}/model").trees.getMaxDepth() == best.max_depth
 
 
-def test_importances_are_ranked_shares(spark, small_dir):
-    places, features, shares = zip(*rows_of(models.sales_feature_importance(spark, small_dir, boosting=FEW_TREES)))
+def test_the_one_feature_that_drives_sales_ranks_first(spark, small_dir, tmp_path):
+    planted = "SELECT * REPLACE (if(isodow(purchase_date) > 5, 40, 2)::BIGINT AS units_ordered) FROM product_stats"
+    add_file(tmp_path, "product_stats", run_sql(small_dir, planted))
+    places, features, shares = zip(*rows_of(models.sales_feature_importance(spark, str(tmp_path), boosting=FEW_TREES)))
+    assert features[0] == "weekday" and shares[0] > 0.9
     assert places == tuple(range(1, len(FEATURES) + 1)) and set(features) == set(FEATURES)
     assert list(shares) == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
 
@@ -107,6 +138,30 @@ def test_monthly_model_does_not_look_ahead(spark, rough_dir, tmp_path):
     assert_same_rows(altered.drop("actual"), models.monthly_demand_model(spark, rough_dir, month=month).drop("actual"))
 
 
+def test_every_month_but_the_first_is_an_example(spark):
+    months = month_range(date(2018, 1, 1), 40)
+    sales = spark.createDataFrame([("us", "A", month, n) for n, month in enumerate(months) if n != 7], SALES_SCHEMA)
+    examples = training_examples(monthly_history(sales, months[-1])).collect()
+    assert sorted(row.label for row in examples) == [0, *range(1, 7), *range(8, 39)]
+    assert {row.label: row.means for row in examples}[9] == pytest.approx([8, 14 / 3, 29 / 9])
+
+
+def test_backtest_beats_repeating_the_month_before_each_origin(spark, sample_dir, tmp_path):
+    repeated = rows_of(run_sql(sample_dir, MONTH_BEFORE_ORIGIN_REPEATED))
+    learned = rows_of(models.demand_model_backtest(spark, sample_dir, out_dir=str(tmp_path)))
+    assert [row[:-1] for row in learned] == [row[:-1] for row in repeated]
+    assert log_error(row[-2:] for row in learned) < log_error(row[-2:] for row in repeated)
+    scores = Table(spark, f"{tmp_path}/backtest_scores").read().where("month_no = 1 AND forecaster = 'planners'")
+    assert scores.first().mae == pytest.approx(np.mean([abs(row[6] - row[7]) for row in learned if row[3] == 1]))
+
+
+def test_backtest_does_not_look_past_an_origin(spark, small_dir, tmp_path):
+    origin = date(2021, 1, 1)
+    folders = small_dir, with_inflated_sales(small_dir, tmp_path, origin)
+    runs = (models.demand_model_backtest(spark, data_dir) for data_dir in folders)
+    assert_same_rows(*(rows.where(rows.origin <= origin).drop("actual") for rows in runs))
+
+
 def test_a_single_month_of_history_is_repeated(spark):
     sales = spark.createDataFrame([("us", "A", date(2021, 3, 5), 8), ("us", "B", date(2021, 3, 5), -2)], SALES_SCHEMA)
     assert rows_of(typical_sales(sales, date(2021, 4, 1))) == [("us", "A", pytest.approx(8)), ("us", "B", 0)]

@@ -19,9 +19,9 @@ def whole_units(quantity: Column | str) -> Column:
     return F.zeroifnull(quantity).try_cast("bigint")
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Column, data_type: str = "double") -> Column:
     """The value of a plain decimal; null for any other text."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(data_type))
 
 
 def parse_whole_part(text: Column) -> Column:

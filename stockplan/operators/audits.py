@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.dates import month_of
 from stockplan.functions.numbers import total
-from stockplan.operators.keyed import drop_missing, first_row_per_key, lookup_join
+from stockplan.operators.keyed import drop_missing, first_row_per_key, last_row_per_key, lookup_join
 
 # A product page is reported once a day; any further row with this key is a repeat.
 REPORT_KEY = ("country", "sku", "asin", "sale_date")
+LOAD_ORDER = ("loaded_at", "stat_id")
 
 ROW_AUDITS = {
     "zero_price": "price = 0",
@@ -54,15 +55,24 @@ def audit_summary(sales: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def last_loads(sales: DataFrame) -> DataFrame:
+    """Each page-day once, with the ``sales`` of its last load."""
+    loads = sales.select(*REPORT_KEY, *LOAD_ORDER, "sales")
+    return last_row_per_key(loads, REPORT_KEY, LOAD_ORDER).drop(*LOAD_ORDER)
+
+
 def settling_profile(sales: DataFrame) -> DataFrame:
-    """Per country and ``lag_days``, how many page-days got their last load that long after the day.
+    """Per country and ``lag_days``, how many page-days became final that long after the day.
 
-    ``restated_days`` are those whose loads disagree on the units, and ``settled_share`` is the part of all
-    page-days that is final by then.
+    A page-day is final from the first load after which its units no longer change. ``restated_days`` are those
+    that had other units before, and ``settled_share`` is the part of all page-days that is final by then.
     """
-    page_days = sales.groupBy(*REPORT_KEY).agg(
-        F.datediff(F.max("loaded_at"), "sale_date").alias("lag_days"),
-        (F.min("sales") != F.max("sales")).alias("is_restated"),
+    load = F.struct(*LOAD_ORDER)
+    loads = lookup_join(sales, last_loads(sales).withColumnRenamed("sales", "final_sales"), REPORT_KEY)
+    outdated = loads.where("sales IS DISTINCT FROM final_sales").groupBy(*REPORT_KEY).agg(F.max(load).alias("outdated"))
+    final = lookup_join(sales, outdated, REPORT_KEY).where(F.isnull("outdated") | (load > F.col("outdated")))
+    page_days = final.groupBy(*REPORT_KEY).agg(
+        F.datediff(F.min("loaded_at"), "sale_date").alias("lag_days"), (F.count("outdated") > 0).alias("is_restated")
     )
     lags = page_days.groupBy("country", "lag_days").agg(
         F.count("*").alias("page_days"), F.count_if("is_restated").alias("restated_days")

@@ -50,11 +50,11 @@ def root_parents(sku_map: DataFrame) -> DataFrame:
     return roots.unionByName(latest.where("is_open").selectExpr("sku", "true AS in_loop"), allowMissingColumns=True)
 
 
-def demand_in_root_units(demand: DataFrame, roots: DataFrame) -> DataFrame:
-    """Monthly demand per root code and site. A product without a root, or on a loop, stands for itself."""
+def demand_in_root_units(demand: DataFrame, roots: DataFrame, rules: SkuRules) -> DataFrame:
+    """Monthly demand per site and root, normalized as pools are. A product without a root stands for itself."""
     return (
         lookup_join(demand, roots, ["sku"])
-        .groupBy(F.coalesce("root_sku", "sku").alias("root_sku"), "site", "month")
+        .groupBy(normalize_sku(F.coalesce("root_sku", "sku"), rules).alias("root_sku"), "site", "month")
         .agg(F.count("*").alias("sku_count"), F.expr("sum(demand * coalesce(root_units, 1))").alias("units"))
     )
 

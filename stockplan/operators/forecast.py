@@ -106,7 +106,9 @@ def forecast_books(sheet_rows: DataFrame, horizon: int) -> DataFrame:
 def sheet_demand(sheet_rows: DataFrame, books: DataFrame, horizon: int, rules: SiteRules) -> DataFrame:
     """Monthly and running demand per workbook, product and site, for the sound ones of ``books``."""
     columns = [f"qty_{index}" for index in range(horizon)]
-    quantities = [parse_decimal(F.trim(F.get("cells", FIRST_MONTH_CELL - 1 + index))) for index in range(horizon)]
+    # As doubles, 0.7, 0.2 and 0.1 would add up to just under 1 and be truncated to 0.
+    cells = (F.trim(F.get("cells", FIRST_MONTH_CELL - 1 + index)) for index in range(horizon))
+    quantities = [parse_decimal(cell, "decimal(38, 12)") for cell in cells]
     sku, label = F.get("cells", 0), F.get("cells", 1)
     sums = (
         sheet_rows.where((F.col("sheet") == FORECAST_SHEET) & (F.col("row_no") > HEADER_ROW))

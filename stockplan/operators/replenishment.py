@@ -88,19 +88,29 @@ def idle_pools(placed: DataFrame, sales: DataFrame, as_of: date, min_idle_days:
     )
 
 
-def abc_classes(sales: DataFrame, a_share: float, b_share: float) -> DataFrame:
-    """Class products by units sold: A until the best sellers reach ``a_share`` of all, then B, then C."""
-    products = stage(drop_missing(sales, "sku").where("sales > 0").groupBy("sku").agg(F.sum("sales").alias("units")))
+def abc_classes(sales: DataFrame, stocked: DataFrame, a_share: float, b_share: float) -> DataFrame:
+    """Class products by units sold: A until the best sellers reach ``a_share`` of all, then B, then C.
+
+    Products that are ``stocked`` but sold nothing are in C.
+    """
+    units = sales.where("sales > 0").select("sku", "sales").union(stocked.select("sku", F.lit(0)))
+    products = stage(drop_missing(units, "sku").groupBy("sku").agg(F.sum("sales").alias("units")))
     (all_units,) = products.agg(F.sum("units")).first()
-    share_before = (F.col("running") - F.col("units")) / all_units
+    share_before = F.try_divide(F.col("running") - F.col("units"), F.lit(all_units or 0))
     return running_total(products, [F.desc("units"), "sku"], "units", "running").select(
         "sku",
         "units",
-        (F.col("running") / all_units).alias("running_share"),
+        F.try_divide("running", F.lit(all_units or 0)).alias("running_share"),
         F.when(share_before < a_share, "A").when(share_before < b_share, "B").otherwise("C").alias("abc_class"),
     )
 
 
+def flag_sales_feed(pools: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add whether the pool's site ``has_sales_feed``. Without one, no sales are on record whatever it sells."""
+    feeds = sales.selectExpr("country AS site", "true AS has_sales_feed").distinct()
+    return lookup_join(pools, feeds, ["site"]).fillna({"has_sales_feed": False})
+
+
 def _for_pools(per_product: DataFrame, placed: DataFrame) -> DataFrame:
     """Rows by country and product, once for each pool in which the product is stocked there."""
     members = drop_missing(placed, "ssku").select("ssku", *POOL).distinct()

@@ -6,20 +6,24 @@ product sells.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions.dates import is_settled, is_within_months, month_of
 from stockplan.functions.numbers import total
 from stockplan.operators.keyed import drop_missing, last_row_per_key
 from stockplan.operators.sequence import number_rows
+from stockplan.operators.statistics import pearson
 
 # What identifies an order line, however often and in whichever yearly table it was exported.
 ORDER_LINE = ("item_id", "sku", "purchase_date", "quantity")
 
+NEGLIGIBLE_CORRELATION = 1e-6
+
 
 def settled_sales(sales: DataFrame, as_of: date, lag_days: int = 2) -> DataFrame:
     """The rows of days that are no longer being revised."""
@@ -72,6 +76,29 @@ def rank_categories(sales: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
+def profile_categories(sales: DataFrame, selling_days: DataFrame) -> DataFrame:
+    """Each category's rows, volume and best row, its ``place`` by that, and how its features move with sales.
+
+    ``selling_days`` are the daily totals of the categories' positive sales.
+    """
+
+    def link_to_sales(feature: Column) -> Column:
+        is_pair = F.isnotnull("sales") & (F.abs(feature) < math.inf)
+        r = pearson(F.when(is_pair, F.col("sales").cast("double")), F.when(is_pair, feature.cast("double")))
+        return F.when(F.abs(r) < NEGLIGIBLE_CORRELATION, 0.0).otherwise(r)
+
+    calendar = {"year": F.year("sale_date"), "month": F.month("sale_date"), "day": F.day("sale_date")}
+    features = {"price": F.col("price"), "market_cap": F.col("market_cap"), **calendar}
+    links = {f"{name}_corr": link_to_sales(feature) for name, feature in features.items()}
+    totals = {"row_count": F.count("*"), "best_row_sales": F.max("sales"), **links}
+    categories = sales.groupBy("category").agg(*(value.alias(name) for name, value in totals.items()))
+    volume = F.sum("sales").alias("positive_sales"), F.count("*").alias("selling_days")
+    profiles = categories.join(selling_days.groupBy("category").agg(*volume), "category", "left")
+    ranked = number_rows(profiles, [F.desc_nulls_last("best_row_sales"), "category"], "place")
+    counts = (F.zeroifnull(name).alias(name) for name in ("row_count", "positive_sales", "selling_days"))
+    return ranked.select("category", F.col("place").cast("int"), *counts, "best_row_sales", *links)
+
+
 def order_lines(items: DataFrame) -> DataFrame:
     """The distinct order lines that have a product and a time."""
     return drop_missing(items, "sku", "purchase_date").select(*ORDER_LINE).distinct()

@@ -24,11 +24,16 @@ POSITION = ("ssku", "p_sku", "site")
 def stock_against_demand(pooled: DataFrame, demand: DataFrame) -> DataFrame:
     """Pooled stock of the products that are forecast anywhere, with the ``series`` of their site, if any.
 
-    Stock must be pooled before this step, or that of siblings without a forecast would be lost.
+    Stock must be pooled before this step, or that of siblings without a forecast would be lost. Both sides are
+    already totals per site, so however many lines a product has, it brings few rows to this one join.
     """
-    demand = demand.withColumnRenamed("sku", "ssku")
-    forecast = lookup_join(pooled, demand.select("ssku").distinct(), ["ssku"], "left_semi")
-    return lookup_join(forecast, demand, ["ssku", "site"])
+    # From a plain key or a map lookup, Spark would infer a null test and push it into one branch of ``pooled``,
+    # which could then no longer share its scan with the other.
+    product = F.struct(F.col("sku").alias("ssku")).alias("_product")
+    sites = demand.groupBy(product).agg(F.collect_list(F.struct("site", "series")).alias("_sites"))
+    own = F.get(F.filter("_sites", lambda forecast: forecast["site"] == F.col("site")), 0)
+    joined = pooled.join(sites, F.struct("ssku") == F.col("_product"))
+    return joined.select(*pooled.columns, own["series"].alias("series"))
 
 
 def monthly_balances(outlook: DataFrame) -> DataFrame:
@@ -64,10 +69,10 @@ def pasted_codes(sheet_rows: DataFrame) -> DataFrame:
     return cells.where("code IS NOT NULL AND NOT (row_no = 1 AND code ILIKE '%sku%')").select("code")
 
 
-def restrict_to_parents(pooled: DataFrame, codes: DataFrame, rules: SkuRules) -> DataFrame:
+def restrict_to_parents(rows: DataFrame, codes: DataFrame, rules: SkuRules) -> DataFrame:
     """The rows whose parent is among the codes in the first column of ``codes``, once normalized."""
     parents = codes.select(normalize_sku(codes[0].cast("string"), rules).alias("p_sku")).distinct()
-    return lookup_join(pooled, parents, ["p_sku"], "left_semi")
+    return lookup_join(rows, parents, ["p_sku"], "left_semi")
 
 
 def shortage_changes(short: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -108,6 +113,13 @@ def pool_balances(balances: DataFrame) -> DataFrame:
     )
 
 
+def closing_balances(pooled: DataFrame, demand: DataFrame) -> DataFrame:
+    """Every pool's ``balance`` after the demand of all its products over the whole horizon; none counts as 0."""
+    needs = demand.selectExpr("sku AS ssku", "site", "element_at(series, -1).cum_demand AS cum_demand")
+    pools = lookup_join(pooled, needs, ["ssku", "site"]).groupBy("p_sku", "site")
+    return pools.agg((F.max("storage_to_send") - total("cum_demand")).alias("balance"))
+
+
 def cover_days(pooled: DataFrame, recent_sales: DataFrame, settings: Settings, months: int = 1) -> DataFrame:
     """How long each pool lasts at the rate of ``recent_sales``, the settled sales of the last ``months``."""
     sales = recent_sales.withColumnsRenamed({"sku": "ssku", "country": "site"})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -61,14 +61,21 @@ class StateMachine:
         trigger: str = "next_state",
         loop: bool = True,
         restart_at: str | None = None,
+        guards: Mapping[str, str] | None = None,
     ) -> StateMachine:
-        """Add a trigger that steps through the states in order, and from the last to ``restart_at``."""
+        """Add a trigger that steps through the states in order, and from the last to ``restart_at``.
+
+        ``guards`` maps states to the SQL condition that an event must meet to leave them.
+        """
         order = list(states or self.states)
         if len(order) < 2:
             raise ValueError("A cycle needs at least two states")
         if loop:
             order.append(restart_at or order[0])
-        return self._with(Transition(trigger, source, target) for source, target in pairwise(order))
+        guards = guards or {}
+        if unknown := set(guards) - set(order[:-1]):
+            raise ValueError(f"The cycle does not leave {', '.join(sorted(unknown))}")
+        return self._with(Transition(trigger, at, to, guards.get(at, "true")) for at, to in pairwise(order))
 
     def with_jumps(self) -> StateMachine:
         """Add a trigger ``to_<state>`` for each state, which leads there from anywhere."""

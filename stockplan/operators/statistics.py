@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan.operators.keyed import drop_missing
@@ -17,6 +17,13 @@ DISTINCT_PRECISION = 14
 MERGE_GROUPS = 256
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """The aggregate for Pearson's r of two columns that are null in the same rows; null if one is constant."""
+    # Rounding can give a constant a tiny variance, so constancy is tested on the values themselves.
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
+
+
 def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Pearson's r for every ordered pair of columns, over the rows where both are present.
 
@@ -25,14 +32,11 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
     """
     pairs = list(combinations_with_replacement(columns, 2))
     values = ", ".join(f"{number}, double(`{x}`), double(`{y}`)" for number, (x, y) in enumerate(pairs))
-    # Rounding can give a constant a tiny variance, so constancy is tested on the values themselves.
-    pearson = """if(min(x) < max(x) AND min(y) < max(y),
-                    try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)"""
     measured = (
         rows.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, x, y)")
         .transform(drop_missing, "x", "y")
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.expr(pearson).alias("correlation"))
+        .agg(F.count("*").alias("pair_count"), pearson(F.col("x"), F.col("y")).alias("correlation"))
     )
     cells = sorted({(number, *order) for number, pair in enumerate(pairs) for order in (pair, pair[::-1])})
     matrix = rows.sparkSession.sql(f"VALUES {', '.join(map(repr, cells))} AS cells(pair, feature, other_feature)")

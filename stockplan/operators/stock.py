@@ -54,11 +54,18 @@ def pooled_stock(lines: DataFrame, settings: Settings, by: Sequence[str] = ()) -
     Siblings each show the same pool, so the column must not be summed across them. ``by`` names
     columns, such as the snapshot date, whose values are pooled separately.
     """
-    placed = placed_lines(lines, settings)
+    return pool_lines(placed_lines(lines, settings), by)
+
+
+def pool_lines(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pooled_stock`` for lines that are already placed."""
     pool = [*by, "p_sku", "site"]
-    pools = placed.groupBy(*pool).agg(total(shippable()).alias("storage_to_send"))
-    members = drop_missing(placed, "ssku").select(*by, "ssku", "p_sku", "site").distinct()
-    return lookup_join(members, pools, pool)
+    # Both uses below need both aggregates and filter on no key, so they share one scan and one shuffle.
+    members = placed.groupBy(*pool, "ssku").agg(total(shippable()).alias("own"), F.count("ssku").alias("named"))
+    pools = members.groupBy(*pool).agg(F.sum("own").alias("all"), F.count("*").alias("size"), F.sum("named").alias("n"))
+    shared = pools.where("size > 1 AND n > 0").select(*pool, "all")
+    products = lookup_join(members.where("named > 0"), shared, pool)
+    return products.select(*by, "ssku", "p_sku", "site", F.coalesce("all", "own").alias("storage_to_send"))
 
 
 def domestic_stock(lines: DataFrame, rules: SkuRules, order_by: str = "row_ord") -> DataFrame:

@@ -51,11 +51,15 @@ WHERE sku IS NOT NULL AND month IS NOT NULL AND difference <> 0
 """
 
 SALES_SETTLING_PROFILE = """
+WITH changes AS (
+    SELECT * FROM product_stats
+    WINDOW loads AS (PARTITION BY country, sku, asin, purchase_date ORDER BY loaded_at, stat_id)
+    QUALIFY row_number() OVER loads = 1 OR units_ordered IS DISTINCT FROM lag(units_ordered) OVER loads)
 SELECT country, lag_days, count(*) AS page_days, count(*) FILTER (versions > 1) AS restated_days,
        sum(count(*)) OVER (PARTITION BY country ORDER BY lag_days) / sum(count(*)) OVER (PARTITION BY country)
            AS settled_share
-FROM (SELECT country, max(loaded_at::DATE - purchase_date)::INT AS lag_days, count(DISTINCT units_ordered) AS versions
-      FROM product_stats GROUP BY country, sku, asin, purchase_date)
+FROM (SELECT country, max(loaded_at::DATE - purchase_date)::INT AS lag_days, count(*) AS versions
+      FROM changes GROUP BY country, sku, asin, purchase_date)
 GROUP BY country, lag_days
 """
 

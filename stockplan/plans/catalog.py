@@ -26,7 +26,7 @@ def sku_families(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 def root_demand(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the demand for packs into units of the codes they ship from, by applying the pack ratios."""
     demand = monthly_rows(planned_demand(spark, data_dir, settings))
-    return catalog.demand_in_root_units(demand, sku_root_parents(spark, data_dir))
+    return catalog.demand_in_root_units(demand, sku_root_parents(spark, data_dir), settings.sku_rules)
 
 
 def sku_map_conflicts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -29,7 +29,7 @@ FROM reached GROUP BY code
 """
 
 ROOT_DEMAND = f"""
-SELECT if(NOT in_loop, roots.root_sku, sku) AS root_sku, site, month, count(DISTINCT sku) AS sku_count,
+SELECT {normalized("if(NOT in_loop, roots.root_sku, sku)")} AS root_sku, site, month, count(DISTINCT sku) AS sku_count,
        sum(if(NOT in_loop, demand * root_units, demand)) AS units
 FROM ({CUMULATIVE_DEMAND}) LEFT JOIN ({SKU_ROOT_PARENTS}) roots USING (sku) GROUP BY ALL
 """

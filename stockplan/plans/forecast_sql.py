@@ -47,7 +47,7 @@ headings AS (
     FROM cells WHERE row_no = 2 QUALIFY count(month) OVER (PARTITION BY book_id) = 6),
 sums AS (
     SELECT book_id, regexp_replace(cells[1], '^(\d+)\.0$', '\1') AS sku, {site_of("cells[2]")} AS site, month_no,
-           sum(if(regexp_full_match(cell, ' *-?\d+(\.\d+)? *'), try_cast(cell AS DOUBLE), 0)) AS qty
+           sum(if(regexp_full_match(cell, ' *-?\d+(\.\d+)? *'), try_cast(cell AS DECIMAL(38, 12)), 0)) AS qty
     FROM cells WHERE row_no > 2 AND cells[1] IS NOT NULL AND cells[2] IS NOT NULL GROUP BY ALL)
 SELECT book_id, issued_on, sku, site, month_no, month, trunc(qty)::BIGINT AS demand,
        trunc(sum(qty) OVER (PARTITION BY book_id, sku, site ORDER BY month_no))::BIGINT AS cum_demand

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.dates import is_within_months
 from stockplan.operators import replenishment
+from stockplan.operators.audits import last_loads
 from stockplan.operators.keyed import first_present
 from stockplan.operators.sales import settled_sales
-from stockplan.operators.stock import placed_lines
-from stockplan.plans import shortage
-from stockplan.plans.inputs import sales_report, stock_snapshot
+from stockplan.operators.shortage import closing_balances
+from stockplan.operators.stock import placed_lines, pooled_stock
+from stockplan.plans.inputs import planned_demand, sales_report, stock_snapshot
 from stockplan.settings import DEFAULTS, Settings
 
 
 def stock_transfers(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Propose moves between sites that cover gaps at the end of the horizon from what is left elsewhere."""
-    balances = shortage.parent_shortage(spark, data_dir, settings=settings)
-    return replenishment.transfers(balances.where(F.col("month") == settings.months[-1]))
+    pooled = pooled_stock(stock_snapshot(spark, data_dir, settings), settings)
+    return replenishment.transfers(closing_balances(pooled, planned_demand(spark, data_dir, settings)))
 
 
 def reorder_points(
@@ -35,16 +36,19 @@ def reorder_points(
     """Give each pool the stock at which to reorder, from its restock cycle and its recent daily sales."""
     first_day = settings.as_of - timedelta(settings.lag_days + days)
     recent = _settled(spark, data_dir, settings).where(F.col("sale_date") >= first_day)
-    placed = _lines_at_known_sites(spark, data_dir, settings)
-    return replenishment.reorder_points(placed, recent, days, service_level, default_lead_days)
+    placed = placed_lines(stock_snapshot(spark, data_dir, settings), settings)
+    points = replenishment.reorder_points(placed, recent, days, service_level, default_lead_days)
+    return replenishment.flag_sales_feed(points, sales_report(spark, data_dir))
 
 
 def slow_moving_stock(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, min_idle_days: int = 30
 ) -> DataFrame:
     """List the pools that hold stock but have not sold for a long time, or never."""
-    placed = _lines_at_known_sites(spark, data_dir, settings)
-    return replenishment.idle_pools(placed, sales_report(spark, data_dir), settings.as_of, min_idle_days)
+    placed = placed_lines(stock_snapshot(spark, data_dir, settings), settings)
+    report = sales_report(spark, data_dir)
+    idle = replenishment.idle_pools(placed, last_loads(report), settings.as_of, min_idle_days)
+    return replenishment.flag_sales_feed(idle, report)
 
 
 def abc_classes(
@@ -60,14 +64,9 @@ def abc_classes(
     recent = _settled(spark, data_dir, settings).where(is_within_months(F.col("sale_date"), settings.as_of, months))
     products = stock_snapshot(spark, data_dir, settings).groupBy(F.col("ssku").alias("sku"))
     grades = products.agg(first_present("grade", "row_ord").alias("grade"))
-    return replenishment.abc_classes(recent, a_share, b_share).join(grades, "sku", "left")
+    return replenishment.abc_classes(recent, grades, a_share, b_share).join(grades, "sku", "left")
 
 
 def _settled(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return settled_sales(sales_report(spark, data_dir), settings.as_of, settings.lag_days)
-
-
-def _lines_at_known_sites(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """A warehouse that names no country has no sales to be compared with."""
-    placed = placed_lines(stock_snapshot(spark, data_dir, settings), settings)
-    return placed.where(F.col("site").isin([code for _, code in settings.site_rules.codes]))
+    """The settled page-days, of which a reloaded one counts once."""
+    return last_loads(settled_sales(sales_report(spark, data_dir), settings.as_of, settings.lag_days))

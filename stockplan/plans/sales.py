@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.dates import month_of
 from stockplan.operators import sales, statistics
+from stockplan.operators.features import ordered_split
+from stockplan.operators.keyed import drop_missing
 from stockplan.plans.inputs import sales_report
+from stockplan.session import fresh_folder
 from stockplan.settings import DEFAULTS, Settings
+from stockplan.sinks.table import Table
 from stockplan.sources.tables import read_table
 
 
@@ -37,25 +41,47 @@ def rolling_month_sales(spark: SparkSession, data_dir: str, *, months: int = 1)
     return sales.rolling_month_sales(sales_report(spark, data_dir), months)
 
 
-def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_sales(
+    spark: SparkSession, data_dir: str, *, train_fraction: float | None = None, category: str | None = None
+) -> DataFrame:
     """Give each category's daily sales, leaving returns out."""
-    return sales.daily_sales(sales_report(spark, data_dir).where("sales > 0"), by=["category"])
+    return sales.daily_sales(_explored(spark, data_dir, train_fraction, category).where("sales > 0"), by=["category"])
 
 
-def top_categories(spark: SparkSession, data_dir: str, *, count: int | None = None) -> DataFrame:
+def top_categories(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, train_fraction: float | None = None
+) -> DataFrame:
     """Rank the categories by their best single sales row, and keep all or the first ``count``."""
     columns = ["category", "stat_id", "country", "sku", "sale_date", "sales"]
-    ranked = sales.rank_categories(sales_report(spark, data_dir).select(*columns)).select("place", *columns)
+    ranked = sales.rank_categories(_explored(spark, data_dir, train_fraction).select(columns)).select("place", *columns)
     return ranked if count is None else ranked.where(F.col("place") <= count)
 
 
-def sales_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_correlations(
+    spark: SparkSession, data_dir: str, *, train_fraction: float | None = None, category: str | None = None
+) -> DataFrame:
     """Correlate the numeric sales features with each other, and rank them by their link to sales."""
     calendar = [f"{part}(sale_date) AS {part}" for part in ("year", "month", "day")]
-    features = sales_report(spark, data_dir).selectExpr("sales", "price", "market_cap", "ads_cpc", "acos", *calendar)
+    rows = _explored(spark, data_dir, train_fraction, category)
+    features = rows.selectExpr("sales", "price", "market_cap", "ads_cpc", "acos", *calendar)
     return statistics.correlations(features, features.columns, target="sales").withColumnRenamed("place", "sales_place")
 
 
+def explore_training_sales(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    train_fraction: float = 0.7,
+    category: str | None = None,
+) -> DataFrame:
+    """Profile each category on the training rows alone, and store its daily series of positive sales."""
+    out_dir = out_dir or fresh_folder(spark, "exploration")
+    train = drop_missing(_explored(spark, data_dir, train_fraction, category), "category")
+    days = Table(spark, f"{out_dir}/category_days").replace(sales.daily_sales(train.where("sales > 0"), ["category"]))
+    return sales.profile_categories(train, days).withColumnRenamed("row_count", "train_rows")
+
+
 def approx_selling_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different products sold per country and month. A null stands for all of them."""
     selling = sales_report(spark, data_dir).where("sales > 0").withColumn("month", month_of("sale_date"))
@@ -67,3 +93,13 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, *, share: float = 0.
     """Find the products that make up at least ``share`` of all order lines, with estimated counts."""
     best = statistics.frequent_items(read_table(spark, data_dir, "order_items"), "sku", share)
     return best.withColumnsRenamed({"estimate": "line_estimate", "total": "total_lines"})
+
+
+def _explored(
+    spark: SparkSession, data_dir: str, train_fraction: float | None, category: str | None = None
+) -> DataFrame:
+    """The report, or only the rows that a model would be trained on, of all categories or of one."""
+    rows = sales_report(spark, data_dir)
+    if train_fraction is not None:
+        rows = ordered_split(rows, "sale_date", "stat_id", train_fraction).where("data_split = 'train'")
+    return rows if category is None else rows.where(F.col("category") == category)

@@ -1,5 +1,8 @@
 """The results of the sales reports, stated in DuckDB SQL."""
 
+from stockplan.plans.features_sql import ORDERED_SPLIT
+from stockplan.plans.inputs_sql import number
+
 PREVIEW_SALES = """
 SELECT stat_id, country, sku, purchase_date AS sale_date, units_ordered AS sales
 FROM product_stats WHERE country = 'us' AND table_year = 2020 ORDER BY stat_id LIMIT 1000
@@ -60,3 +63,21 @@ FROM product_stats WHERE units_ordered > 0 AND sku IS NOT NULL GROUP BY CUBE (co
 """
 
 EXACT_LINE_COUNTS = "SELECT sku, count(*) FROM order_items WHERE sku IS NOT NULL GROUP BY sku"
+
+
+def _link_to_sales(name: str, feature: str) -> str:
+    pairs = f"FILTER (units_ordered IS NOT NULL AND isfinite({feature}))"
+    r = f"corr(units_ordered, if(isfinite({feature}), {feature}, NULL))"
+    return f"""CASE WHEN count(DISTINCT units_ordered) {pairs} > 1 AND count(DISTINCT {feature}) {pairs} > 1
+                    THEN if(abs({r}) < 1e-6, 0, {r}) END AS {name}_corr"""
+
+
+EXPLORE_TRAINING_SALES = f"""
+SELECT category, (row_number() OVER (ORDER BY max(units_ordered) DESC NULLS LAST, category))::INT AS place,
+       count(*) AS train_rows, coalesce(sum(units_ordered) FILTER (units_ordered > 0), 0)::BIGINT AS positive_sales,
+       count(DISTINCT purchase_date) FILTER (units_ordered > 0) AS selling_days, max(units_ordered) AS best_row_sales,
+       {", ".join(_link_to_sales(name, number(name)) for name in ("price", "market_cap"))},
+       {", ".join(_link_to_sales(part, f"{part}(purchase_date)::DOUBLE") for part in ("year", "month", "day"))}
+FROM product_stats JOIN ({ORDERED_SPLIT}) USING (stat_id, purchase_date)
+WHERE data_split = 'train' AND category IS NOT NULL GROUP BY category
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.operators import shortage
 from stockplan.operators.sales import trailing_sales
-from stockplan.operators.stock import drop_subtotals, placed_lines, pooled_stock
+from stockplan.operators.stock import drop_subtotals, placed_lines, pool_lines, pooled_stock
 from stockplan.plans.inputs import planned_demand, sales_report, stock_snapshot
 from stockplan.session import fresh_folder
 from stockplan.settings import DEFAULTS, Settings
@@ -45,10 +45,10 @@ def shortage_report(
     ``codes`` narrows it to one parent code, a list of them or a one-column table of them.
     """
     out_dir = out_dir or fresh_folder(spark, "shortage-report")
-    pooled = pooled_stock(stock_snapshot(spark, data_dir, settings), settings)
+    placed = placed_lines(stock_snapshot(spark, data_dir, settings), settings)
     if codes is not None:
-        pooled = shortage.restrict_to_parents(pooled, _code_table(spark, codes), settings.sku_rules)
-    outlook = shortage.stock_against_demand(pooled, planned_demand(spark, data_dir, settings))
+        placed = shortage.restrict_to_parents(placed, _code_table(spark, codes), settings.sku_rules)
+    outlook = shortage.stock_against_demand(pool_lines(placed), planned_demand(spark, data_dir, settings))
     report = shortage.balance_report(outlook.selectExpr("p_sku", "* EXCEPT (p_sku)"), settings.months)
     return write_report(report, f"{out_dir}/shortage_report", "tsv")
 

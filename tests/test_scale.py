@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockplan.operators.keyed import attach_group_totals
+from stockplan.operators.sequence import asof_join
 from stockplan.operators.stock import pooled_stock
 from stockplan.plans import audits, forecast, ordering, prices, sales, shortage, stock
 from stockplan.settings import DEFAULTS
@@ -76,3 +77,15 @@ def test_date_range_and_columns_reach_the_scan(spark, small_dir, configure):
 def test_running_demand_takes_one_shuffle(spark, small_dir):
     plan = executed_plan(forecast.cumulative_demand(spark, small_dir))
     assert plan.count("Exchange ") == 1 and "Window" not in plan
+
+
+def test_the_projection_reads_each_input_once(spark, as_if_large, small_dir):
+    plan = executed_plan(shortage.first_shortage_month(spark, small_dir))
+    assert plan.count("FileScan") == 2 and plan.count("- Exchange ") <= 7
+
+
+def test_an_asof_join_does_not_shuffle_its_sorted_timeline_again(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("id % 3 AS key", "id AS time")
+    candidates = rows.selectExpr("*", "time AS found").where("time % 7 = 0")
+    plan = executed_plan(asof_join(rows, candidates, ["key"], ["time"]))
+    assert "Exchange hashpartitioning" not in plan.partition("BroadcastExchange")[0]

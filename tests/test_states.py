@@ -74,6 +74,7 @@ def test_cycles_and_jumps(spark):
     machine = StateMachine(("a", "b", "c"))
     assert run(spark, machine.with_cycle(restart_at="b"), ["next_state"] * 4) == list("bcbc")
     assert run(spark, machine.with_cycle(loop=False).with_jumps(), ["next_state"] * 3 + ["to_a"]) == list("bcca")
+    assert run(spark, machine.with_cycle(guards={"b": "time >= 3"}), ["next_state"] * 5) == list("bbbca")
 
 
 def test_strict_mode_fails_on_invalid_but_not_on_blocked_triggers(spark):

@@ -4,25 +4,26 @@ A window is a string of ``min_bytes`` bytes. Each window has an anchor: the half
 hash. Equal windows have equal anchors, so texts are cut into overlapping segments, one per run of windows with
 the same anchor, and all occurrences of a window meet when segments are shuffled by anchor. Nothing is lost.
 
-A segment whose anchor occurs once holds no repeat, so the bulk of a corpus is never cut out. Identical segments
-are reduced to one with a count. The rest are the documents of the collections whose Burrows-Wheeler transform and
-common prefixes ``collection_bwt`` builds; being short, they need few rounds however long the texts are. If an
-anchor has more distinct segments than a task should hold, its windows are spread by their own digests instead.
+Only hashes travel at first. A segment whose anchor occurs once holds no repeat, and identical segments are
+reduced to one with a count. The rest are cut out to be the documents of the collections whose Burrows-Wheeler
+transform and common prefixes ``collection_bwt`` builds. They are short, the more so as a brief tag stands in for
+the anchor, so they need few rounds however long the texts are. If an anchor has more distinct segments than a
+task should hold, its windows are spread by their own digests instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from stockplan.filesystem import Folder
-from stockplan.llm.arrays import GOLDEN, MEBIBYTE, chunks, eight_bytes, flat_bytes, ranges, run_starts, span_hashes
+from stockplan.llm.arrays import GOLDEN, MEBIBYTE, chunks, eight_bytes, flat_bytes, ranges, run_starts
 from stockplan.llm.collection_bwt import CollectionBwt, round_folder
 from stockplan.llm.documents import ROW_KEY, row_key, shuffle_partitions, whole_text
 from stockplan.operators.keyed import lookup_join
@@ -31,6 +32,11 @@ from stockplan.session import shared_folder, stage
 MIN_BYTES = 200
 COLLECTION_SEGMENTS = 20_000
 
+# Two hashes identify the content of a segment.
+CONTENT = ["anchor", "digest"]
+# UTF-8 has no such byte, so tags match only tags.
+TAG_MARK = b"\xfe"
+
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
 
@@ -53,9 +59,10 @@ def remove_repeats(
     spark, texts = docs.sparkSession, docs.select(row_key(), whole_text())
     work = _Work(min_bytes, collection_segments, Folder(spark, work_dir or shared_folder(spark)).uri)
 
-    segments = _shared_segments(texts, work)
-    distinct = stage(segments.groupBy("anchor", "bytes").agg(F.count("*").alias("copies")))
-    found = segments.select("key", "offset", "digest").join(_repeats_within(distinct, work), "digest")
+    places = _shared_places(texts, work)
+    same = places.where("is_uniform").selectExpr("key", "offset", "0 AS start", "size AS stop")
+    varied = places.where("NOT is_uniform")
+    found = same.union(varied.join(_repeats_within(varied, texts, work), CONTENT).select(same.columns))
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
     spans = stage(found.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
@@ -63,40 +70,47 @@ def remove_repeats(
     return texts.join(spans, "key", "left").select("key.doc_id", "text", "spans").mapInArrow(_cut_spans, schema)
 
 
-def _shared_segments(texts: DataFrame, work: _Work) -> DataFrame:
-    """``(key, offset, anchor, bytes, digest)`` for the segments whose anchor occurs more than once."""
-    places = texts.mapInArrow(work.anchors, f"key {ROW_KEY}, offset int, size int, anchor bigint")
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = lookup_join(places, shared, ["anchor"], "left_semi").groupBy("key")
-    wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("places")))
-    cut = texts.join(wanted, "key").mapInArrow(_cut_segments, f"key {ROW_KEY}, offset int, anchor bigint, bytes binary")
-    return stage(cut.withColumn("digest", _digest("bytes")))
+def _shared_places(texts: DataFrame, work: _Work) -> DataFrame:
+    """The segments whose anchor occurs more than once. It ``is_uniform`` if all its segments are identical."""
+    schema = f"key {ROW_KEY}, offset int, size int, anchor_offset int, anchor bigint, digest bigint"
+    places = texts.mapInArrow(work.places, schema)
+    is_uniform = (F.min("digest") == F.max("digest")).alias("is_uniform")
+    shared = places.groupBy("anchor").agg(F.count("*").alias("count"), is_uniform).where("count > 1").drop("count")
+    return stage(lookup_join(places, stage(shared), ["anchor"], "inner"))
+
 
+def _repeats_within(places: DataFrame, texts: DataFrame, work: _Work) -> DataFrame:
+    """``(anchor, digest, start, stop)`` for the repeated spans of the distinct segments among ``places``."""
+    example = F.min(F.struct("key", "offset", "size", "anchor_offset")).alias("example")
+    distinct = stage(places.groupBy(CONTENT).agg(F.count("*").alias("copies"), example))
+    copied = distinct.where("copies > 1").selectExpr(*CONTENT, "0 AS start", "example.size AS stop")
 
-def _repeats_within(distinct: DataFrame, work: _Work) -> DataFrame:
-    """``(digest, start, stop)`` for the repeated spans of the distinct segments."""
-    segments = distinct.withColumn("digest", _digest("bytes"))
-    copied = segments.where("copies > 1").selectExpr("digest", "0 AS start", "length(bytes) AS stop")
+    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("rarest"))
+    undecided = lookup_join(distinct, anchors.where("rivals > 1 AND rarest = 1"), ["anchor"], "inner")
+    segments = _cut_out(undecided.select("example.*", *CONTENT, "copies", "rivals"), texts)
 
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.min("copies").alias("rarest"))
-    undecided = lookup_join(segments, stage(anchors.where("segments > 1 AND rarest = 1")), ["anchor"], "inner")
-    is_crowded = F.col("segments") > work.collection_segments
-    collections = undecided.where(~is_crowded).select("anchor", "digest", "bytes")
-    collections = collections.repartition(shuffle_partitions(distinct.sparkSession), "anchor")
+    is_crowded = F.col("rivals") > work.collection_segments
+    collections = segments.where(~is_crowded).select(*CONTENT, "anchor_offset", "bytes")
+    collections = collections.repartition(shuffle_partitions(texts.sparkSession), "anchor")
     sorted_out = collections.sortWithinPartitions("anchor").mapInArrow(work.repeats, copied.schema.toNullable())
-    return copied.union(sorted_out).union(_repeated_windows(undecided.where(is_crowded), work.min_bytes))
+    return copied.union(sorted_out).union(_repeated_windows(segments.where(is_crowded), work.min_bytes))
+
+
+def _cut_out(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Exchange each segment's ``key`` for its ``bytes``. A text is fetched once, however many it holds."""
+    fields = segments.drop("key")
+    wanted = stage(segments.groupBy("key").agg(F.collect_list(F.struct(*fields.columns)).alias("segments")))
+    sources = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "segments")
+    return stage(sources.mapInArrow(_cut_segments, fields.schema.toNullable().add("bytes", "binary")))
 
 
 def _repeated_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
     windows = segments.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
-    windows = windows.withColumn("window", _digest(F.substring("bytes", F.col("start") + 1, min_bytes)))
+    digest = F.sha2(F.substring("bytes", F.col("start") + 1, min_bytes), 256)
+    windows = windows.withColumn("window", F.unhex(F.substring(digest, 1, 32)))
     repeated = windows.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
     found = lookup_join(windows, repeated, ["window"], "left_semi")
-    return found.select("digest", "start", (F.col("start") + min_bytes).alias("stop"))
-
-
-def _digest(content: Column | str) -> Column:
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    return found.select(*CONTENT, "start", (F.col("start") + min_bytes).alias("stop"))
 
 
 @dataclass(frozen=True)
@@ -107,35 +121,52 @@ class _Work:
     collection_segments: int
     folder_uri: str
 
-    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Where each segment lies, and the hash of its anchor."""
-        anchor_bytes = self.min_bytes // 2
+    @property
+    def anchor_bytes(self) -> int:
+        return self.min_bytes // 2
+
+    def places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where each segment and its anchor lie, and the hashes of both."""
         for chunk in chunks(batches, MEBIBYTE // 4):
             data, offsets = flat_bytes(chunk["text"])
-            chosen = _least_hash_places(data, self.min_bytes - anchor_bytes + 1)
+            chosen = _least_hash_places(data, self.min_bytes - self.anchor_bytes + 1)
             tails = np.minimum(np.diff(offsets), self.min_bytes - 1)
             chosen[ranges(offsets[1:] - tails, tails)] = -1
             starts = run_starts(chosen)
             windows, is_segment = np.diff(starts, append=len(data)), chosen[starts] >= 0
-            starts, windows = starts[is_segment], windows[is_segment]
-            rows = np.searchsorted(offsets, starts, side="right") - 1
+            starts, sizes = starts[is_segment], windows[is_segment] + self.min_bytes - 1
+            rows, anchors = np.searchsorted(offsets, starts, side="right") - 1, chosen[starts]
             yield pa.record_batch(
                 {
                     "key": chunk["key"].take(rows),
                     "offset": (starts - offsets[rows]).astype(np.int32),
-                    "size": (windows + self.min_bytes - 1).astype(np.int32),
-                    "anchor": span_hashes(data, chosen[starts], np.full(len(starts), anchor_bytes)).view(np.int64),
+                    "size": sizes.astype(np.int32),
+                    "anchor_offset": (anchors - starts).astype(np.int32),
+                    "anchor": _hashes(data, anchors, anchors + self.anchor_bytes),
+                    "digest": _hashes(data, starts, starts + sizes),
                 }
             )
 
     def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The span that each run of repeated windows covers, for segments that arrive sorted by anchor."""
         for collection in self._collections(batches):
+            strings, window_bytes = self._tagged(collection)
             with round_folder(self.folder_uri) as place:
-                repeated = CollectionBwt(*flat_bytes(collection["bytes"]), self.min_bytes, *place).repeats()
+                repeated = CollectionBwt(*flat_bytes(strings), window_bytes, *place).repeats()
             rows, columns = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
             starts, stops = columns[0::2].astype(np.int32), (columns[1::2] + self.min_bytes - 1).astype(np.int32)
-            yield pa.record_batch({"digest": collection["digest"].take(rows[0::2]), "start": starts, "stop": stops})
+            contents = collection.select(CONTENT).take(rows[0::2])
+            yield pa.record_batch([*contents.columns, starts, stops], [*CONTENT, "start", "stop"])
+
+    def _tagged(self, collection: pa.RecordBatch) -> tuple[pa.Array, int]:
+        """The segments with their anchor's number for the anchor, and the length that this gives every window."""
+        numbers, digits = collection["anchor"].dictionary_encode().indices, len(str(len(collection)))
+        columns = (column.to_pylist() for column in (collection["bytes"], collection["anchor_offset"], numbers))
+        strings = [
+            b"%b%b%0*d%b" % (content[:offset], TAG_MARK, digits, number, content[offset + self.anchor_bytes :])
+            for content, offset, number in zip(*columns)
+        ]
+        return pa.array(strings), self.min_bytes - self.anchor_bytes + len(TAG_MARK) + digits
 
     def _collections(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole anchors, fewer than twice ``collection_segments`` segments at a time."""
@@ -161,17 +192,20 @@ def _least_hash_places(data: np.ndarray, width: int) -> np.ndarray:
     return np.pad(least.astype(np.int32), (0, len(data) - len(least)))
 
 
+def _pieces(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    return map(data.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist()))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, _pieces(data, starts, stops)), np.uint64, len(starts)).view(np.int64)
+
+
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        data, text_starts = flat_bytes(chunk["text"])
-        rows = np.repeat(np.arange(len(chunk)), chunk["places"].value_lengths())
-        offsets, sizes, anchors = chunk["places"].flatten().flatten()
-        places = pa.record_batch({"key": chunk["key"].take(rows), "offset": offsets, "anchor": anchors})
-        content, starts = data.tobytes(), text_starts[rows] + offsets.to_numpy()
-        pieces = (content[start : start + size] for start, size in zip(starts.tolist(), sizes.to_numpy().tolist()))
-        for some in batched(pieces, 50_000):
-            yield places.slice(0, len(some)).append_column("bytes", pa.array(some, pa.binary()))
-            places = places.slice(len(some))
+        data, offsets = flat_bytes(chunk["text"])
+        segments = pa.RecordBatch.from_struct_array(chunk["segments"].flatten())
+        starts = np.repeat(offsets[:-1], chunk["segments"].value_lengths()) + segments["offset"].to_numpy()
+        yield segments.append_column("bytes", pa.array(_pieces(data, starts, starts + segments["size"].to_numpy())))
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

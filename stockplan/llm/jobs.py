@@ -11,7 +11,7 @@ from stockplan.llm.licenses import scan_licenses
 from stockplan.llm.mixing import cycled_weights, plan_mix
 from stockplan.llm.near_dedup import near_duplicate_groups
 from stockplan.llm.piece_model import PieceModel
-from stockplan.llm.pieces import decode_pieces, encode_pieces
+from stockplan.llm.pieces import encode_pieces
 from stockplan.llm.substring_dedup import remove_repeats
 from stockplan.llm.token_files import read_token_files, write_token_files
 from stockplan.llm.tokenizing import tokenizer_path
@@ -40,9 +40,8 @@ def in_fold(fold: int) -> Column:
 def verified_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``(doc_id, ids, n_tokens, round_trip)``: each text's SentencePiece ids, and whether they decode to it."""
     model = PieceModel.load(model_file or tokenizer_path(PIECE_MODEL))
-    round_trip = F.xxhash64(decode_pieces("ids", model)) == F.col("text_hash")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encode_pieces(docs, model).select("doc_id", "ids", n_tokens, round_trip.alias("round_trip"))
+    encoded = encode_pieces(docs, model, verify=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,18 +38,32 @@ from stockplan.session import fresh_folder, stage
 # The fold copies its state at every character. Longer words, such as a run of one letter, go to the library's
 # own encoder, which gives the same ids.
 MAX_WORD_BYTES = 256
+WORDS_PER_SHARD = 500_000
 
-# best[n] is the last edge of the best path through the first n characters. Edges come by their stop, longest first.
-VITERBI = """
+# Viterbi: best[n] is the last edge of the best path through n characters. Edges come by their stop, longest first.
+# In a unigram model, an edge takes the place if its path has the greater sum.
+SUM_EDGE = "struct(stop, start, id, gain)"
+BEST_BY_SUM = """
 aggregate(
     edges,
-    array(struct(float(0) AS score, 0 AS start, int(NULL) AS id, 0 AS mark)),
+    array(struct(float(0) AS score, 0 AS start, int(NULL) AS id)),
     (best, edge) -> if(
-        (size(best) = edge.stop OR best[edge.stop].score < best[edge.start].score + edge.gain)
-            AND best[edge.split].mark >= edge.low AND best[edge.split].mark <= edge.high,
+        size(best) = edge.stop OR best[edge.stop].score < best[edge.start].score + edge.gain,
         concat(
-            if(size(best) = edge.stop, best, slice(best, 1, edge.stop)),
-            array(struct(best[edge.start].score + edge.gain AS score, edge.start, edge.id, edge.mark))),
+            slice(best, 1, edge.stop),
+            array(struct(best[edge.start].score + edge.gain AS score, edge.start, edge.id))),
+        best))
+"""
+
+# In a BPE model, the longest edge that the path before it allows takes the place (see ``piece_model``).
+MERGE_EDGE = "struct(stop, start, id, mark, start + split AS split, low, high)"
+BEST_BY_MERGES = """
+aggregate(
+    edges,
+    slice(edges, 1, 1),
+    (best, edge) -> if(
+        size(best) = edge.stop AND best[edge.split].mark <= edge.high AND best[edge.split].mark >= edge.low,
+        concat(best, array(edge)),
         best))
 """
 
@@ -62,19 +76,19 @@ aggregate(
 """
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """For every row: ``doc_id``, the ``ids`` that SentencePiece gives its whole text, and the text's ``text_hash``.
+def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+    """For every row: ``doc_id`` and the ``ids`` that SentencePiece gives its whole text; none if it is null or empty.
 
-    A null or empty text has no ids. The hash is ``xxhash64``, for checking a round trip.
+    With ``verify``, the ids are decoded on the spot, and ``round_trip`` says whether that gave the text back.
     """
     pieces = model.piece_table()
     splitter = _Splitter(model, _joinable_pairs(pieces["piece"].combine_chunks()))
     texts = docs.select(doc_id(), whole_text())
-    words = texts.select("text").mapInArrow(splitter.short_words, "word string").distinct()
-    lexicon = _store_lexicon(segment_words(words, model, pieces))
-    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        lambda batches: splitter.encode(lexicon, batches), "doc_id bigint, ids array<int>, text_hash bigint"
-    )
+    words = stage(texts.select("text").mapInArrow(splitter.short_words, "word string").distinct())
+    lexicon = _store_lexicon(segment_words(words, model, pieces), 1 + words.count() // WORDS_PER_SHARD)
+    speller = _Speller(model) if verify else None
+    schema = "doc_id bigint, ids array<int>" + ", round_trip boolean" * verify
+    return texts.mapInArrow(lambda batches: splitter.encode(lexicon, speller, batches), schema)
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -82,21 +96,13 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 
     That is the encoded text again, except for what the model's normalization changes.
     """
-    surfaces = pa.array([*model.surfaces(), b""], pa.binary())
-    nothing = len(surfaces) - 1
+    speller = _Speller(model)
 
     @F.arrow_udf("binary")
     def spelled(lists: pa.Array) -> pa.Array:
-        texts = []
-        for start in range(0, len(lists), 256):
-            some = lists.slice(start, 256)
-            numbers = some.flatten().fill_null(nothing).to_numpy()
-            data, offsets = flat_bytes(surfaces.take(np.where(numbers < 0, nothing, np.minimum(numbers, nothing))))
-            texts.append(cut_bytes(data, offsets[offsets_of(some.value_lengths().fill_null(0).to_numpy())]))
-        return pa.concat_arrays(texts)
+        return pa.concat_arrays([speller.spell(lists.slice(start, 256)) for start in range(0, len(lists), 256)])
 
-    text = F.make_valid_utf8(spelled(ids).cast("string"))
-    return F.when(text.startswith(" ") & F.lit(model.dummy_prefix), F.substr(text, F.lit(2))).otherwise(text)
+    return F.make_valid_utf8(spelled(ids).cast("string"))
 
 
 def segment_words(words: DataFrame, model: PieceModel, pieces: pa.Table) -> DataFrame:
@@ -106,8 +112,8 @@ def segment_words(words: DataFrame, model: PieceModel, pieces: pa.Table) -> Data
     # Partitioned by word from here on, the lattice is built and folded without another shuffle.
     substrings = (
         words.repartition(shuffle_partitions(spark), "word")
-        .selectExpr("word", "explode(sequence(0, length(word) - 1)) AS start")
-        .selectExpr("*", f"explode(sequence(start + 1, least(start + {longest}, length(word)))) AS stop")
+        .selectExpr("word", "explode(sequence(1, length(word))) AS stop")
+        .selectExpr("*", f"explode(sequence(greatest(0, stop - {longest}), stop - 1)) AS start")
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
     )
     unknown_gain = 0.0 if model.is_bpe else pc.min(pieces["gain"]).as_py() - UNKNOWN_PENALTY
@@ -116,10 +122,10 @@ def segment_words(words: DataFrame, model: PieceModel, pieces: pa.Table) -> Data
         substrings.join(F.broadcast(spark.createDataFrame(pieces)), "piece", "left")
         .where("mark IS NOT NULL OR stop = start + 1")
         .fillna({"gain": unknown_gain, "mark": -1, "split": 0, "low": -1, "high": len(pieces)})
-        .selectExpr("word", "struct(stop, start, id, gain, mark, start + split AS split, low, high) AS edge")
+        .selectExpr("word", f"{MERGE_EDGE if model.is_bpe else SUM_EDGE} AS edge")
     )
     lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    solved = lattices.select("word", F.expr(VITERBI).alias("best"))
+    solved = lattices.select("word", F.expr(BEST_BY_MERGES if model.is_bpe else BEST_BY_SUM).alias("best"))
 
     def ids_at(stop: Column) -> Column:
         known = F.col("best")[stop]["id"]
@@ -153,9 +159,9 @@ def _keys(words: pa.Array) -> np.ndarray:
     return span_hashes(data, offsets[:-1], np.diff(offsets))
 
 
-def _store_lexicon(solved: DataFrame) -> HashTable:
+def _store_lexicon(solved: DataFrame, shards: int) -> HashTable:
     spark = solved.sparkSession
-    folder, shards = Folder(spark, fresh_folder(spark, "lexicon")), shuffle_partitions(spark)
+    folder = Folder(spark, fresh_folder(spark, "lexicon"))
     uri = folder.uri
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +185,21 @@ def _store_lexicon(solved: DataFrame) -> HashTable:
     return HashTable.share(spark, uri, shards, files)
 
 
+class _Speller:
+    """Turns lists of ids into the bytes of their texts."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces, self._dummy_prefix = pa.array([*model.surfaces(), b""], pa.binary()), model.dummy_prefix
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(self._surfaces) - 1)
+        data, offsets = flat_bytes(self._surfaces.take(ids))
+        texts = cut_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        if self._dummy_prefix:
+            return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return texts
+
+
 @dataclass(frozen=True)
 class _Splitter:
     """The steps that run over the texts."""
@@ -191,7 +212,9 @@ class _Splitter:
             words = self._words(chunk["text"])[0].unique()
             yield pa.record_batch({"word": words.filter(pc.less_equal(pc.binary_length(words), MAX_WORD_BYTES))})
 
-    def encode(self, lexicon: HashTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(
+        self, lexicon: HashTable, speller: _Speller | None, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         library = self.model.word_processor()
         for chunk in chunks(batches, 2 * MEBIBYTE):
             words, first_words = self._words(chunk["text"])
@@ -209,7 +232,8 @@ class _Splitter:
                 raise RuntimeError("The documents have changed since their words were collected")
             encoded = pa.concat_arrays(answers).take(np.argsort(places)[words.indices.to_numpy()])
             ids = _squeezed(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words], library.unk_id())
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "text_hash": chunk["text_hash"]})
+            check = {"round_trip": pc.equal(speller.spell(ids), chunk["text"].cast(pa.binary()))} if speller else {}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids} | check)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all normalized texts, and each text's offsets."""

@@ -37,9 +37,12 @@ def small_model(tmp_path, scores, settings):
 
 def assert_encodes_like_the_library(spark, rows, model):
     library = SentencePieceProcessor(model_proto=model.content)
-    encoded = encode_pieces(frame(spark, rows), model).select("doc_id", "ids", decode_pieces("ids", model))
-    expected = [(number, library.encode(text or "")) for number, text in rows]
-    assert in_order(encoded.collect()) == in_order((number, ids, library.decode(ids)) for number, ids in expected)
+    encoded = encode_pieces(frame(spark, rows), model, verify=True).withColumn("text", decode_pieces("ids", model))
+    expected = []
+    for number, text in rows:
+        decoded = library.decode(ids := library.encode(text or ""))
+        expected.append((number, ids, decoded == (text or ""), decoded))
+    assert in_order(encoded.collect()) == in_order(expected)
 
 
 def test_merges_come_out_as_in_the_library(spark, model):

@@ -40,13 +40,15 @@ def write_token_files(
     target = Folder(docs.sparkSession, folder)
     if target.matches("manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    uri, definition = target.uri, Path(tokenizer_file).read_text(encoding="utf-8")
+    uri = target.uri
+    # A worker keeps a broadcast value between its tasks, and with it the tokenizer and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for chunk in chunks(batches, file_text_bytes):
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            ids, offsets = tokenizer.encode(chunk["text"])
+            if "tokenizer" not in shared.value:
+                shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"])
+            ids, offsets = shared.value["tokenizer"].encode(chunk["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             documents = {
                 "doc_ids": chunk["doc_id"].fill_null(0).to_numpy(),

@@ -8,15 +8,18 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stockplan.llm.arrays import cut_bytes, flat_bytes, list_array, offsets_of
+from stockplan.llm.arrays import MEBIBYTE, cut_bytes, flat_bytes, list_array, offsets_of
 
 # UTF-8 starts every white space character with a byte up to the space, or with one of these.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 NEVER_SPACE = np.array([byte > 0x20 and byte not in WIDE_SPACE_LEADS for byte in range(256)])
 WORDS_PER_CALL = 256
+# A tokenizer remembers the words that it meets first, among which are the frequent ones, in about this much memory.
+CACHE_BYTES = 64 * MEBIBYTE
 
 
 def tokenizer_path(name: str) -> str:
@@ -28,7 +31,7 @@ class BatchTokenizer:
     """Gives the ids that the library gives for each whole text with ``add_special_tokens=False``.
 
     A plain byte-level tokenizer always starts a new token at a space that is followed by anything but white
-    space. Its texts are cut there, and only the distinct pieces are encoded. Any other is given whole texts.
+    space. Its texts are cut there, and only pieces that are new to it are encoded. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -38,6 +41,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets."""
@@ -48,9 +52,22 @@ class BatchTokenizer:
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         words = cut_bytes(data, borders).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(borders, offsets)].astype(np.int64)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only those that are not remembered are encoded."""
+        known = pc.index_in(self._known_words, words)
+        is_new = np.ones(len(words), bool)
+        is_new[known.drop_null()] = False
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(known.is_valid()), new_ids])
+        if sum(part.nbytes for part in (self._known_words, self._known_ids, new_words, new_ids)) <= CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known.drop_null(), np.flatnonzero(is_new)])))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in a call, and tell their ids apart by the bytes that the tokens cover."""
         data, offsets = flat_bytes(words)

@@ -33,9 +33,12 @@ def test_frequent_ids_take_one_byte_whatever_their_value():
 def test_encoding_by_distinct_words_changes_no_id(name):
     dice, parts = random.Random(0), [*"   \n\t \u0085 　\x1ca1.'é日", "'s", "the", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(3000)]
-    ids, offsets = BatchTokenizer(Path(tokenizer_path(name)).read_text()).encode(pa.array(texts))
-    expected = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
-    assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
+    tokenizer = BatchTokenizer(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+    # The second batch has some words that are remembered, and the third only such.
+    for batch in (texts[:1500], texts, texts[:100]):
+        ids, offsets = tokenizer.encode(pa.array(batch))
+        expected = Tokenizer.from_file(tokenizer_path(name)).encode_batch(batch, add_special_tokens=False)
+        assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
 
 
 def test_round_trip_in_the_order_of_ids_with_random_access(spark, many_blocks, tmp_path):

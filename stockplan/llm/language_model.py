@@ -11,7 +11,6 @@ counts, and the workers that map them do the interpolation, so training needs no
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stockplan.filesystem import Folder
 from stockplan.llm.array_files import write_arrays
 from stockplan.llm.arrays import MEBIBYTE, chunks, extended, narrowed, ranges, word_hashes
-from stockplan.llm.documents import doc_id, shuffle_partitions, whole_text
+from stockplan.llm.documents import doc_id, whole_text
 from stockplan.llm.hash_tables import HashTable, key_arrays, value_arrays
 from stockplan.llm.tallies import Tally, gathered, packets
 from stockplan.session import fresh_folder, stage
@@ -34,6 +33,8 @@ from stockplan.session import fresh_folder, stage
 UNKNOWN, BEGIN, FIRST_WORD = range(3)
 END_HASH = 0
 TOKENS_PER_SHARD = 1_500_000
+# The vocabulary's shards are planned for a new word in every so many bytes; prose has several times fewer.
+BYTES_PER_NEW_WORD = 32
 # The discounts for counts of 0, 1, 2 and more, where too few n-grams are repeated to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -98,10 +99,12 @@ class LanguageModel:
         return chances
 
 
-def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 3, tokens_per_shard: int = TOKENS_PER_SHARD) -> LanguageModel:
     """Count the n-grams of every row's whole text. The files stay in the shared folder until the application ends.
 
-    A model of no documents knows only the unknown word, and gives every text the probability 1.
+    A task needs about 200 bytes for each of its ``tokens_per_shard``. Raise that as far as memory allows for a
+    large corpus, because fewer shards are quicker to look up. A model of no documents knows only the unknown
+    word, and gives every text the probability 1.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -115,18 +118,18 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
         spectrum = tuple(sum(receipt.spectrum[place] for receipt in own) for place in range(5))
         return Level(table, sum(receipt.total for receipt in own), spectrum)
 
-    shards = shuffle_partitions(spark)
-    words = _step(texts, partial(_count_words, shards))
-    receipts = stage(_step(_dealt(words, shards), partial(_store_words, uris[0], shards))).collect()
-    vocabulary = level(receipts, 0, shards)
+    [text_bytes] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    word_shards = 1 + text_bytes // (BYTES_PER_NEW_WORD * tokens_per_shard)
+    words = _dealt(_step(texts, partial(_count_words, word_shards)), word_shards)
+    vocabulary = level(stage(_step(words, partial(_store_words, uris[0], word_shards))).collect(), 0, word_shards)
     folder.remove_on_exit()
 
-    shards = max(shards, math.ceil(vocabulary.total / TOKENS_PER_SHARD))
-    messages = _step(texts, partial(_count_grams, vocabulary.table, order, shards))
+    shards = [word_shards if n <= 1 else 1 + vocabulary.total // tokens_per_shard for n in range(order + 1)]
+    messages = _step(texts, partial(_count_grams, vocabulary.table, order, shards[order]))
     for n in range(order, 0, -1):
-        messages = _step(_dealt(messages, shards), partial(_store_grams, uris[n], shards))
+        messages = _step(_dealt(messages, shards[n]), partial(_store_grams, uris[n], shards[n - 1]))
     receipts = stage(messages).collect()
-    return LanguageModel(vocabulary, [level(receipts, n, shards) for n in range(1, order + 1)])
+    return LanguageModel(vocabulary, [level(receipts, n, shards[n]) for n in range(1, order + 1)])
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -218,14 +221,14 @@ def _store_words(uri: str, shards: int, batches: Iterator[pa.RecordBatch]) -> It
         yield _receipt(shard, 0, write_arrays(uri, f"{shard:05}", key_arrays(words.keys()) | values), frequencies)
 
 
-def _store_grams(uri: str, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _store_grams(uri: str, shorter_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     shard, grams, receipts = _received(batches)
     yield from receipts
     if grams:
         file = write_arrays(uri, f"{shard:05}", key_arrays(grams.keys(), np.uint32) | value_arrays(grams.counts))
         yield _receipt(shard, len(grams.words), file, grams.counts[0][~_is_padding(grams)])
         if len(grams.words) > 1:
-            yield from _sent(_shorter(grams), shards)
+            yield from _sent(_shorter(grams), shorter_shards)
 
 
 def _is_padding(grams: Tally) -> np.ndarray:

@@ -55,7 +55,7 @@ class TextbookModel:
 
 def assert_scores_like_the_textbook(spark, training, order):
     texts = [text for _, text in training] + [prose(-number, number) + " unheard" for number in range(1, 30)]
-    model = train_language_model(frame(spark, training), order)
+    model = train_language_model(frame(spark, training), order, tokens_per_shard=8000)
     scores = score_documents(frame(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     textbook = TextbookModel([text for _, text in training], order)
     assert len(scores) == len(texts) and model.vocabulary.total == textbook.frequencies.total()

@@ -73,7 +73,7 @@ def test_a_change_log_replaces_and_deletes_by_appending(spark, tmp_path, partiti
     assert rows_of(changes.matching(keys)) == [expected[0], *expected[2:]]
     assert changes.log.read().count() == 4 + 2 * 4
 
-    changes.compact()
+    ChangeLog.open(spark, str(tmp_path)).compact()
     assert rows_of(changes.read()) == expected and changes.log.read().count() == 4
     changes.update(spark.createDataFrame([(2, "b", 9), (3, "c", 9)], SCHEMA))
     assert rows_of(changes.read()) == [*expected[:2], (2, "b", 9), (3, "c", 9)]

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.llm.exact_dedup import duplicate_groups
+from stockplan.llm.inputs import (
+    BYTE_TOKENIZER,
+    END_ID,
+    PIECE_MODEL,
+    SOURCE_WEIGHTS,
+    in_fold,
+    read_corpus_table,
+    tokenizer_path,
+)
 from stockplan.llm.language_model import score_documents, train_language_model
 from stockplan.llm.licenses import scan_licenses
 from stockplan.llm.mixing import cycled_weights, plan_mix
@@ -14,35 +23,10 @@ from stockplan.llm.piece_model import PieceModel
 from stockplan.llm.pieces import encode_pieces
 from stockplan.llm.substring_dedup import remove_repeats
 from stockplan.llm.token_files import read_token_files, write_token_files
-from stockplan.llm.tokenizing import tokenizer_path
 from stockplan.llm.toxicity import toxicity_score, train_toxicity
 from stockplan.llm.vector_search import top_k
 from stockplan.session import fresh_folder
 
-# The weights that the sources get in turn.
-SOURCE_WEIGHTS = (5, 2, 1)
-PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-END_ID = 2
-FOLDS = 5
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def in_fold(fold: int) -> Column:
-    """Whether ``doc_id`` falls into one of five fixed parts, for holding documents out. A null id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
-
-
-def verified_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``(doc_id, ids, n_tokens, round_trip)``: each text's SentencePiece ids, and whether they decode to it."""
-    model = PieceModel.load(model_file or tokenizer_path(PIECE_MODEL))
-    encoded = encode_pieces(docs, model, verify=True)
-    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
-
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of the documents with the same text stays."""
@@ -69,7 +53,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
     """Encode each document with a SentencePiece model, and check that its ids decode to the text again."""
-    return verified_pieces(read_corpus_table(spark, data_dir), model_file)
+    model = PieceModel.load(model_file or tokenizer_path(PIECE_MODEL))
+    encoded = encode_pieces(read_corpus_table(spark, data_dir), model, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def near_dedup(spark: SparkSession, data_dir: str, *, words: int = 4) -> DataFrame:

@@ -22,11 +22,6 @@ WORDS_PER_CALL = 256
 CACHE_BYTES = 64 * MEBIBYTE
 
 
-def tokenizer_path(name: str) -> str:
-    """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 class BatchTokenizer:
     """Gives the ids that the library gives for each whole text with ``add_special_tokens=False``.
 

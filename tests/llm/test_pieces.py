@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stockplan.llm.jobs import PIECE_MODEL
+from stockplan.llm.inputs import PIECE_MODEL, tokenizer_path
 from stockplan.llm.piece_model import PieceModel
 from stockplan.llm.pieces import decode_pieces, encode_pieces
-from stockplan.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import frame, in_order, odd_documents, prose
 
 # Fields that override those of a model file when appended to it.

@@ -8,9 +8,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from stockplan.llm.addressable_codes import AddressableCodes, encode
-from stockplan.llm.jobs import BYTE_TOKENIZER
+from stockplan.llm.inputs import BYTE_TOKENIZER, tokenizer_path
 from stockplan.llm.token_files import read_manifest, read_token_files, tokens_at, write_token_files
-from stockplan.llm.tokenizing import BatchTokenizer, tokenizer_path
+from stockplan.llm.tokenizing import BatchTokenizer
 from tests.llm.corpus import frame, in_order, odd_documents, prose
 
 

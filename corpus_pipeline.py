@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.llm.exact_dedup import drop_exact_duplicates
-from stockplan.llm.jobs import SOURCE_WEIGHTS, read_corpus_table, verified_pieces
+from stockplan.llm.inputs import PIECE_MODEL, SOURCE_WEIGHTS, read_corpus_table, tokenizer_path
 from stockplan.llm.mixing import cycled_weights, mix_sources
 from stockplan.llm.near_dedup import drop_near_duplicates
+from stockplan.llm.piece_model import PieceModel
+from stockplan.llm.pieces import encode_pieces
 from stockplan.llm.toxicity import drop_toxic, train_toxicity
 from stockplan.session import stage
 
@@ -40,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated ones too, its SentencePiece ids and decode them as a check. Null gives no ids."""
-    return verified_pieces(docs)
+    return encode_pieces(docs, PieceModel.load(tokenizer_path(PIECE_MODEL)), verify=True)
 
 
 STAGES = [

@@ -24,7 +24,9 @@ def whole_text() -> Column:
 
 def row_key(*more: str) -> Column:
     """A key for joining results back to rows. It tells texts apart even if their ids are null or equal."""
-    return F.struct(doc_id(), F.xxhash64(F.coalesce(F.col("text"), F.lit("")), *more).alias("content")).alias("key")
+    content = F.xxhash64(F.coalesce(F.col("text"), F.lit("")), *more)
+    # In the very type that it has when read back, joins need no cast, which would cost them their partitioning.
+    return F.struct(doc_id(), content).cast(ROW_KEY).alias("key")
 
 
 def repeat_rows(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Removing repeated passages with sorted suffixes (Lee et al., 2021), in many small collections.
 
-A window is a string of ``min_bytes`` bytes. Each window has an anchor: the half-length substring with the least
-hash. Equal windows have equal anchors, so texts are cut into overlapping segments, one per run of windows with
-the same anchor, and all occurrences of a window meet when segments are shuffled by anchor. Nothing is lost.
+A window is a string of ``min_bytes`` bytes. Its anchor is that of its substrings of a fixed length whose start has
+the least hash. Equal windows have equal anchors, so texts are cut into overlapping segments, one per run of windows
+with the same anchor, and all occurrences of a window meet when segments are shuffled by anchor. Nothing is lost.
 
 Only hashes travel at first. A segment whose anchor occurs once holds no repeat, and identical segments are
 reduced to one with a count. The rest are cut out to be the documents of the collections whose Burrows-Wheeler
@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 from stockplan.filesystem import Folder
 from stockplan.llm.arrays import GOLDEN, MEBIBYTE, chunks, eight_bytes, flat_bytes, ranges, run_starts
 from stockplan.llm.collection_bwt import CollectionBwt, round_folder
-from stockplan.llm.documents import ROW_KEY, row_key, shuffle_partitions, whole_text
+from stockplan.llm.documents import row_key, shuffle_partitions, whole_text
 from stockplan.operators.keyed import lookup_join
 from stockplan.session import shared_folder, stage
 
@@ -33,7 +33,9 @@ MIN_BYTES = 200
 COLLECTION_SEGMENTS = 20_000
 
 # Two hashes identify the content of a segment.
-CONTENT = ["anchor", "digest"]
+SEGMENT = ["anchor", "digest"]
+# The many rows of segments carry the two parts of their row's key as plain columns.
+KEY = "struct(doc_id, content) AS key"
 # UTF-8 has no such byte, so tags match only tags.
 TAG_MARK = b"\xfe"
 
@@ -60,11 +62,12 @@ def remove_repeats(
     work = _Work(min_bytes, collection_segments, Folder(spark, work_dir or shared_folder(spark)).uri)
 
     places = _shared_places(texts, work)
-    same = places.where("is_uniform").selectExpr("key", "offset", "0 AS start", "size AS stop")
+    same = places.where("is_uniform").selectExpr("doc_id", "content", "offset", "0 AS start", "size AS stop")
     varied = places.where("NOT is_uniform")
-    found = same.union(varied.join(_repeats_within(varied, texts, work), CONTENT).select(same.columns))
-    span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
-    spans = stage(found.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
+    found = same.union(varied.join(_repeats_within(varied, texts, work), SEGMENT).select(same.columns))
+    # Both ends in one number are much quicker to gather and sort than a struct.
+    spans = F.expr("sort_array(collect_set(shiftleft(bigint(offset + start), 32) + offset + stop)) AS spans")
+    spans = stage(found.groupBy("doc_id", "content").agg(spans).selectExpr(KEY, "spans"))
 
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, stop: int>>, kept binary"
     return texts.join(spans, "key", "left").select("key.doc_id", "text", "spans").mapInArrow(_cut_spans, schema)
@@ -72,34 +75,35 @@ def remove_repeats(
 
 def _shared_places(texts: DataFrame, work: _Work) -> DataFrame:
     """The segments whose anchor occurs more than once. It ``is_uniform`` if all its segments are identical."""
-    schema = f"key {ROW_KEY}, offset int, size int, anchor_offset int, anchor bigint, digest bigint"
+    schema = "doc_id bigint, content bigint, offset int, size int, anchor_offset int, anchor bigint, digest bigint"
     places = texts.mapInArrow(work.places, schema)
     is_uniform = (F.min("digest") == F.max("digest")).alias("is_uniform")
     shared = places.groupBy("anchor").agg(F.count("*").alias("count"), is_uniform).where("count > 1").drop("count")
-    return stage(lookup_join(places, stage(shared), ["anchor"], "inner"))
+    return stage(places.join(stage(shared), "anchor"))
 
 
 def _repeats_within(places: DataFrame, texts: DataFrame, work: _Work) -> DataFrame:
     """``(anchor, digest, start, stop)`` for the repeated spans of the distinct segments among ``places``."""
-    example = F.min(F.struct("key", "offset", "size", "anchor_offset")).alias("example")
-    distinct = stage(places.groupBy(CONTENT).agg(F.count("*").alias("copies"), example))
-    copied = distinct.where("copies > 1").selectExpr(*CONTENT, "0 AS start", "example.size AS stop")
+    example = F.min(F.struct("doc_id", "content", "offset", "size", "anchor_offset")).alias("example")
+    distinct = stage(places.groupBy(SEGMENT).agg(F.count("*").alias("copies"), example))
+    copied = distinct.where("copies > 1").selectExpr(*SEGMENT, "0 AS start", "example.size AS stop")
 
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("rarest"))
     undecided = lookup_join(distinct, anchors.where("rivals > 1 AND rarest = 1"), ["anchor"], "inner")
-    segments = _cut_out(undecided.select("example.*", *CONTENT, "copies", "rivals"), texts)
+    segments = _cut_out(undecided.select("example.*", *SEGMENT, "copies", "rivals"), texts)
 
     is_crowded = F.col("rivals") > work.collection_segments
-    collections = segments.where(~is_crowded).select(*CONTENT, "anchor_offset", "bytes")
+    collections = segments.where(~is_crowded).select(*SEGMENT, "anchor_offset", "bytes")
     collections = collections.repartition(shuffle_partitions(texts.sparkSession), "anchor")
     sorted_out = collections.sortWithinPartitions("anchor").mapInArrow(work.repeats, copied.schema.toNullable())
     return copied.union(sorted_out).union(_repeated_windows(segments.where(is_crowded), work.min_bytes))
 
 
 def _cut_out(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Exchange each segment's ``key`` for its ``bytes``. A text is fetched once, however many it holds."""
-    fields = segments.drop("key")
-    wanted = stage(segments.groupBy("key").agg(F.collect_list(F.struct(*fields.columns)).alias("segments")))
+    """Exchange each segment's row for its ``bytes``. A text is fetched once, however many it holds."""
+    fields = segments.drop("doc_id", "content")
+    wanted = segments.groupBy("doc_id", "content").agg(F.collect_list(F.struct(*fields.columns)).alias("segments"))
+    wanted = stage(wanted.selectExpr(KEY, "segments"))
     sources = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "segments")
     return stage(sources.mapInArrow(_cut_segments, fields.schema.toNullable().add("bytes", "binary")))
 
@@ -110,7 +114,7 @@ def _repeated_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
     windows = windows.withColumn("window", F.unhex(F.substring(digest, 1, 32)))
     repeated = windows.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
     found = lookup_join(windows, repeated, ["window"], "left_semi")
-    return found.select(*CONTENT, "start", (F.col("start") + min_bytes).alias("stop"))
+    return found.select(*SEGMENT, "start", (F.col("start") + min_bytes).alias("stop"))
 
 
 @dataclass(frozen=True)
@@ -123,11 +127,12 @@ class _Work:
 
     @property
     def anchor_bytes(self) -> int:
-        return self.min_bytes // 2
+        """Longer anchors give more segments to shuffle, but shorter ones to sort."""
+        return self.min_bytes * 3 // 5
 
     def places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where each segment and its anchor lie, and the hashes of both."""
-        for chunk in chunks(batches, MEBIBYTE // 4):
+        for chunk in chunks(batches, MEBIBYTE // 8):
             data, offsets = flat_bytes(chunk["text"])
             chosen = _least_hash_places(data, self.min_bytes - self.anchor_bytes + 1)
             tails = np.minimum(np.diff(offsets), self.min_bytes - 1)
@@ -138,7 +143,8 @@ class _Work:
             rows, anchors = np.searchsorted(offsets, starts, side="right") - 1, chosen[starts]
             yield pa.record_batch(
                 {
-                    "key": chunk["key"].take(rows),
+                    "doc_id": chunk["key"].field("doc_id").take(rows),
+                    "content": chunk["key"].field("content").take(rows),
                     "offset": (starts - offsets[rows]).astype(np.int32),
                     "size": sizes.astype(np.int32),
                     "anchor_offset": (anchors - starts).astype(np.int32),
@@ -155,8 +161,8 @@ class _Work:
                 repeated = CollectionBwt(*flat_bytes(strings), window_bytes, *place).repeats()
             rows, columns = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
             starts, stops = columns[0::2].astype(np.int32), (columns[1::2] + self.min_bytes - 1).astype(np.int32)
-            contents = collection.select(CONTENT).take(rows[0::2])
-            yield pa.record_batch([*contents.columns, starts, stops], [*CONTENT, "start", "stop"])
+            contents = collection.select(SEGMENT).take(rows[0::2])
+            yield pa.record_batch([*contents.columns, starts, stops], [*SEGMENT, "start", "stop"])
 
     def _tagged(self, collection: pa.RecordBatch) -> tuple[pa.Array, int]:
         """The segments with their anchor's number for the anchor, and the length that this gives every window."""
@@ -183,13 +189,15 @@ class _Work:
 
 def _least_hash_places(data: np.ndarray, width: int) -> np.ndarray:
     """For each place, the first of the ``width`` places from it on whose next eight bytes hash lowest."""
-    least = (eight_bytes(data)[:-1] * GOLDEN >> 32 << 32) | np.arange(len(data), dtype=np.uint64)
-    covered = 1
+    least = eight_bytes(data)[:-1] * GOLDEN
+    # The place takes the lower half of its hash, so the least number tells both.
+    least.view("<u4")[0::2] = np.arange(len(data), dtype=np.uint32)
+    spare, covered = least.copy(), 1
     while covered < width:
         step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return np.pad(least.astype(np.int32), (0, len(data) - len(least)))
+        np.minimum(least[:-step], least[step:], out=spare[:-step])
+        least, spare, covered = spare, least, covered + step
+    return least.astype(np.int32)
 
 
 def _pieces(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
@@ -213,7 +221,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = chunk["text"].cast(pa.binary()).to_pylist()
         sizes, removed = [len(text) for text in kept], [[] for _ in kept]
         for row in np.flatnonzero(chunk["spans"].is_valid()):
-            starts, stops = (ends.to_numpy() for ends in chunk["spans"][row].values.flatten())
+            starts, stops = np.divmod(chunk["spans"][row].values.to_numpy(), 2**32)
             reached = np.maximum.accumulate(stops)
             gaps = np.flatnonzero(starts[1:] > reached[:-1])
             starts, stops = starts[[0, *gaps + 1]].tolist(), reached[[*gaps, -1]].tolist()

@@ -34,20 +34,20 @@ def typical_sales(sales: DataFrame, month: date) -> DataFrame:
 
     The model is fitted on ln(1 + units), which aims at a typical month rather than at the mean.
     """
-    history = monthly_history(sales, month)
-    scaled = history.withColumn("past", F.transform("past", lambda units: F.log1p(units)))
-    return _next_month(stage(scaled), weighted=False).withColumn("predicted", F.expm1("predicted"))
+    return _typical_month(monthly_history(sales, month))
 
 
-def expected_rates(sales: DataFrame, origin: date) -> tuple[DataFrame, dict[int, float]]:
+def expected_rates(sales: DataFrame, origin: date, typical: bool = False) -> tuple[DataFrame, dict[int, float]]:
     """Each pair's ``predicted`` monthly units free of season, and each calendar month's factor, as of ``origin``.
 
-    Running totals need unbiased months, so this model is fitted on units. Later rows are not read.
+    Running totals need unbiased months, so the model is fitted on units, unless a ``typical`` month is wanted.
+    Later rows are not read.
     """
     factors = seasonal_factors(sales.where(F.col("sale_date") < origin))
     by_age = F.lit([factors[shift_month(origin, -age).month] for age in range(1, 13)])
     without_season = F.transform("past", lambda units, skipped: units / by_age[skipped % 12])
-    return _next_month(stage(monthly_history(sales, origin).withColumn("past", without_season)), weighted=True), factors
+    history = monthly_history(sales, origin).withColumn("past", without_season)
+    return _typical_month(history) if typical else _next_month(stage(history), weighted=True), factors
 
 
 def expected_demand(sales: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -60,11 +60,12 @@ def expected_demand(sales: DataFrame, months: Sequence[date]) -> DataFrame:
 def replay(sales: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to rows of ``sku``, ``site``, ``origin`` and ``month`` the units ``predicted`` as of their origin.
 
-    A model is fitted per origin. A pair without a sales row before its origin is predicted to sell nothing.
+    A model is fitted per origin. Months are judged one by one here, not added up, so it aims at a typical one.
+    A pair without a sales row before its origin is predicted to sell nothing.
     """
 
     def fitted(origin: date) -> DataFrame:
-        rates, factors = expected_rates(sales, origin)
+        rates, factors = expected_rates(sales, origin, typical=True)
         by_month = F.array(*(F.col("predicted") * factors[month] for month in range(1, 13))).alias("by_month")
         return rates.select("sku", F.col("country").alias("site"), F.lit(origin).alias("origin"), by_month)
 
@@ -115,6 +116,11 @@ def _span_means(skipped: Column) -> Column:
     return F.array(*(sum(months[:span]) / F.least(F.lit(span), F.size("past") - skipped) for span in SPANS))
 
 
+def _typical_month(history: DataFrame) -> DataFrame:
+    scaled = history.withColumn("past", F.transform("past", lambda units: F.log1p(units)))
+    return _next_month(stage(scaled), weighted=False).withColumn("predicted", F.expm1("predicted"))
+
+
 def _next_month(history: DataFrame, weighted: bool) -> DataFrame:
     examples = training_examples(history)
     if examples.isEmpty():
@@ -123,5 +129,5 @@ def _next_month(history: DataFrame, weighted: bool) -> DataFrame:
     weight = 1 / (1 + F.element_at("means", -1)) if weighted else F.lit(1.0)
     learner = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
     model = learner.fit(examples.withColumns({"features": array_to_vector(F.col("means")), "weight": weight}))
-    scored = model.transform(history.withColumn("features", array_to_vector(_span_means("0"))))
+    scored = model.transform(history.withColumn("features", array_to_vector(_span_means(F.lit(0)))))
     return scored.selectExpr("country", "sku", "greatest(prediction, 0) AS predicted")

@@ -22,7 +22,7 @@ from stockplan.sinks.changes import ChangeLog
 from stockplan.sinks.reports import folder_name
 from stockplan.sinks.table import Table
 from stockplan.sources.tables import read_table, stream_table
-from stockplan.streaming.runner import drain, for_each_batch, message_stream
+from stockplan.streaming.runner import drain, for_each_batch, for_each_update, message_stream
 
 CONSUMED_SCHEMA = """
     seq bigint, sent_at timestamp_ntz, publisher string, topic string, outcome string, body_kind string,
@@ -141,7 +141,7 @@ def latest_event(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     latest = ChangeLog(spark, f"{folder}/messages", LATEST_SCHEMA, ["publisher"])
     incoming = drop_missing(message_stream(spark, data_dir), "publisher", "topic").select(latest.columns)
     changes = last_row_per_key(incoming, ["publisher"], MESSAGE_ORDER)
-    for_each_batch(changes, lambda batch, _: latest.update(batch), folder)
+    for_each_update(changes, latest.update, folder)
     return latest.read()
 
 

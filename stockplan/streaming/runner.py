@@ -38,8 +38,13 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
         finally:
             batch.unpersist()
 
-    with sql_options(stream.sparkSession, STATE_OPTIONS):
-        drain(stream.writeStream.outputMode("update").foreachBatch(handle_cached), out_dir)
+    drain(stream.writeStream.foreachBatch(handle_cached), out_dir)
+
+
+def for_each_update(aggregate: DataFrame, handle: Callable[[DataFrame], None], out_dir: str) -> None:
+    """Like ``for_each_batch``, with the rows of a streaming aggregate that a batch has changed. Use them once."""
+    with sql_options(aggregate.sparkSession, STATE_OPTIONS):
+        drain(aggregate.writeStream.outputMode("update").foreachBatch(lambda changes, _: handle(changes)), out_dir)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

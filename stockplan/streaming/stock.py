@@ -19,7 +19,7 @@ from stockplan.sinks.changes import ChangeLog
 from stockplan.sinks.table import Table
 from stockplan.sources.drop_folders import empty_deliveries, stream_drop_folders
 from stockplan.sources.tables import stream_table
-from stockplan.streaming.runner import for_each_batch, message_stream
+from stockplan.streaming.runner import for_each_batch, for_each_update, message_stream
 
 ORDER_LINE_SCHEMA = """
     item_id bigint, sku string, purchase_date timestamp_ntz, quantity bigint, sale_date date, month date"""
@@ -89,7 +89,7 @@ def stream_shortage_alerts(
 
     reports = stock_reports(message_stream(spark, data_dir).where(F.col("queue_name") == MAIN_QUEUE))
     latest = last_row_per_key(reports, keys, MESSAGE_ORDER)
-    for_each_batch(latest, lambda batch, _: judge(stage(batch.join(demand, keys, "left"))), folder)
+    for_each_update(latest, lambda changed: judge(stage(changed.join(demand, keys, "left"))), folder)
     if has_run_before:
         outdated = stage(levels.read().join(demand, keys, "left").where("forecast_hash != xxhash64(series)"))
         if not outdated.isEmpty():

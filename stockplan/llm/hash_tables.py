@@ -2,7 +2,7 @@
 
 A table is split into shards by the remainder of its 64-bit keys. A directory over the leading bits finds the few
 entries that can hold a key, so a lookup touches a couple of pages and those bits need not be stored. No table
-passes through the driver or lies on a heap, and the workers of a machine share its pages.
+is ever collected or held on a heap, and the workers of a machine share its pages.
 """
 
 from __future__ import annotations

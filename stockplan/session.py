@@ -24,6 +24,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A JSON object that repeats a key is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch of long texts or files lies outside the heap twice: in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
 APPLICATION_DEFAULTS = {

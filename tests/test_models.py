@@ -157,6 +157,7 @@ def test_backtest_beats_repeating_the_month_before_each_origin(spark, sample_dir
 
 def test_backtest_does_not_look_past_an_origin(spark, small_dir, tmp_path):
     origin = date(2021, 1, 1)
+    add_file(tmp_path, "sheet_rows", pq.read_table(f"{small_dir}/sheet_rows.parquet"))
     folders = small_dir, with_inflated_sales(small_dir, tmp_path, origin)
     runs = (models.demand_model_backtest(spark, data_dir) for data_dir in folders)
     assert_same_rows(*(rows.where(rows.origin <= origin).drop("actual") for rows in runs))

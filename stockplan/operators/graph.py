@@ -7,6 +7,7 @@ the longest chain. Each pass is stored in the shared folder, so a lost executor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,10 @@ from stockplan.session import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
+# A task joins about so many links at a time. The more it sees together, the fewer passes are needed.
+LINKS_PER_TASK = 200_000
+BATCHES_AT_ONCE = 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(member, leader)`` for the nodes that two-column ``links`` join to another node.
@@ -26,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stage(_undirected(links.toDF("a", "b")))
     merges = []
-    while not edges.isEmpty():
-        leaders = stage(_leaders(edges, seed=len(merges)))
+    while count := edges.count():
+        leaders = stage(_leaders(edges.coalesce(1 + count // LINKS_PER_TASK), seed=len(merges)))
         merges.append(leaders)
         edges = stage(_undirected(relabel(relabel(edges, "a", leaders), "b", leaders)))
 
@@ -59,7 +64,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _connect_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for links in batches:
+    for links in map(pd.concat, batched(batches, BATCHES_AT_ONCE)):
         ends = pd.Series(np.r_[links.rank_a, links.rank_b], index=np.r_[links.a, links.b])
         ranks = ends[~ends.index.duplicated()].sort_values()
         a, b = ranks.index.get_indexer(links.a), ranks.index.get_indexer(links.b)

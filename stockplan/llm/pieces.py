@@ -30,7 +30,7 @@ from stockplan.llm.arrays import (
     ranges,
     span_hashes,
 )
-from stockplan.llm.documents import doc_id, shuffle_partitions, whole_text
+from stockplan.llm.documents import doc_id, whole_text
 from stockplan.llm.hash_tables import HashTable, key_arrays, shard_of
 from stockplan.llm.piece_model import UNKNOWN_PENALTY, PieceModel
 from stockplan.session import fresh_folder, stage
@@ -39,6 +39,8 @@ from stockplan.session import fresh_folder, stage
 # own encoder, which gives the same ids.
 MAX_WORD_BYTES = 256
 WORDS_PER_SHARD = 500_000
+# A word's lattice is some two hundred times its size, so tasks are sized by words rather than by bytes.
+WORDS_PER_TASK = 10_000
 
 # Viterbi: best[n] is the last edge of the best path through n characters. Edges come by their stop, longest first.
 # In a unigram model, an edge takes the place if its path has the greater sum.
@@ -85,7 +87,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
     splitter = _Splitter(model, _joinable_pairs(pieces["piece"].combine_chunks()))
     texts = docs.select(doc_id(), whole_text())
     words = stage(texts.select("text").mapInArrow(splitter.short_words, "word string").distinct())
-    lexicon = _store_lexicon(segment_words(words, model, pieces), 1 + words.count() // WORDS_PER_SHARD)
+    count = words.count()
+    solved = segment_words(words.repartition(1 + count // WORDS_PER_TASK, "word"), model, pieces)
+    lexicon = _store_lexicon(solved, 1 + count // WORDS_PER_SHARD)
     speller = _Speller(model) if verify else None
     schema = "doc_id bigint, ids array<int>" + ", round_trip boolean" * verify
     return texts.mapInArrow(lambda batches: splitter.encode(lexicon, speller, batches), schema)
@@ -106,13 +110,14 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 
 
 def segment_words(words: DataFrame, model: PieceModel, pieces: pa.Table) -> DataFrame:
-    """``(word, ids)`` for distinct, non-empty, normalized words. ``pieces`` is the model's piece table."""
+    """``(word, ids)`` for distinct, non-empty, normalized words. ``pieces`` is the model's piece table.
+
+    If the rows are partitioned by word, the lattice is built and folded without a shuffle.
+    """
     spark = words.sparkSession
     longest = pc.max(pc.utf8_length(pieces["piece"])).as_py()
-    # Partitioned by word from here on, the lattice is built and folded without another shuffle.
     substrings = (
-        words.repartition(shuffle_partitions(spark), "word")
-        .selectExpr("word", "explode(sequence(1, length(word))) AS stop")
+        words.selectExpr("word", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(0, stop - {longest}), stop - 1)) AS start")
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
     )
@@ -216,7 +221,7 @@ class _Splitter:
         self, lexicon: HashTable, speller: _Speller | None, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         library = self.model.word_processor()
-        for chunk in chunks(batches, 2 * MEBIBYTE):
+        for chunk in chunks(batches, MEBIBYTE // 2):
             words, first_words = self._words(chunk["text"])
             words = words.dictionary_encode()
             long = np.flatnonzero(pc.binary_length(words.dictionary).to_numpy() > MAX_WORD_BYTES)

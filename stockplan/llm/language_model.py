@@ -114,6 +114,8 @@ def train_language_model(docs: DataFrame, order: int = 3, tokens_per_shard: int
 
     def level(receipts: Sequence[Row], n: int, shards: int) -> Level:
         own = [receipt for receipt in receipts if receipt.order == n]
+        if strays := [receipt.shard for receipt in own if not 0 <= receipt.shard < shards]:
+            raise RuntimeError(f"order {n} has {shards} shards, so the files numbered {strays} would never be read")
         table = HashTable.share(spark, uris[n], shards, {receipt.shard: receipt.file for receipt in own})
         spectrum = tuple(sum(receipt.spectrum[place] for receipt in own) for place in range(5))
         return Level(table, sum(receipt.total for receipt in own), spectrum)
@@ -198,9 +200,12 @@ def _received(batches: Iterator[pa.RecordBatch]) -> tuple[int | None, Tally | No
     def own_packets() -> Iterator[bytes]:
         nonlocal shard
         for batch in batches:
-            shard = batch["shard"][0].as_py()
             receipts.extend(batch.filter(batch["packet"].is_null()).to_pylist())
-            yield from (packet.as_py() for packet in batch["packet"] if packet.is_valid)
+            for number, packet in zip(batch["shard"], batch["packet"]):
+                # A receipt keeps the number of the shard that wrote it, so only a packet tells this task's.
+                if packet.is_valid:
+                    shard = number.as_py()
+                    yield packet.as_py()
 
     tally = gathered(own_packets())
     return shard, tally, receipts

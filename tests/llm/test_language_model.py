@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stockplan.filesystem import Folder
+from stockplan.llm import language_model
 from stockplan.llm.array_files import write_arrays
 from stockplan.llm.hash_tables import HashTable, key_arrays, shard_of, value_arrays
 from stockplan.llm.language_model import score_documents, train_language_model
@@ -70,6 +71,18 @@ def test_scores_follow_the_definition(spark, order):
     assert_scores_like_the_textbook(spark, training, order)
 
 
+def test_no_shard_is_lost_when_a_batch_starts_with_a_receipt(spark, configure):
+    # Each of three bigram shards sends two receipts and then a packet to the only unigram shard.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    assert_scores_like_the_textbook(spark, [(number, prose(number, 500)) for number in range(40)], 3)
+
+
+def test_a_file_outside_the_shards_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "stage", lambda receipts: receipts.withColumn("shard", receipts["shard"] + 1))
+    with pytest.raises(RuntimeError, match="never be read"):
+        train_language_model(frame(spark, [(1, "a b a")]))
+
+
 @pytest.mark.parametrize("training", [[], [(1, None)], [(1, "a b a")]])
 def test_next_to_no_training_text(spark, training):
     assert_scores_like_the_textbook(spark, training, 3)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # How one-line notices introduce a licence.
 NOTICE_FORMS = (
     "Licensed under {}",
@@ -106,10 +108,29 @@ TEXTS = {
     "All-Rights-Reserved": "All rights reserved.",
 }
 
+# These licences share most of their wording, so their full texts are told by their headings.
+HEADINGS = {
+    key: f"Creative Commons {terms} 4.0 International Public License"
+    for key, terms in {
+        "CC-BY-4.0": "Attribution",
+        "CC-BY-SA-4.0": "Attribution-ShareAlike",
+        "CC-BY-NC-4.0": "Attribution-NonCommercial",
+        "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+        "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+        "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The published texts of long licences, each from the file in ``license_texts`` that is named after it."""
+    paths = sorted((files("stockplan.llm") / "license_texts").iterdir(), key=lambda path: path.name)
+    return {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in paths if path.name.endswith(".txt")}
+
 
 def standard_templates() -> list[tuple[str, str]]:
-    """``(license, wording)`` for notices, SPDX tags, whole texts, and the granting first paragraph of each."""
+    """``(license, wording)`` for notices, SPDX tags, headers, their granting paragraphs, headings and full texts."""
     notices = [(key, form.format(name)) for key, names in NAMES.items() for name in names for form in NOTICE_FORMS]
     tags = [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]
     grants = [(key, text.partition("\n\n")[0]) for key, text in TEXTS.items()]
-    return list(dict.fromkeys([*notices, *tags, *TEXTS.items(), *grants]))
+    return list(dict.fromkeys([*notices, *tags, *TEXTS.items(), *grants, *HEADINGS.items(), *full_texts().items()]))

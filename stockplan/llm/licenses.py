@@ -1,21 +1,24 @@
 """Finding licences by the Dice coefficient over word bigrams, in built-in functions only.
 
-A licence may be a whole document, a header or one line, so every line, every paragraph and the whole text are
-each compared with the templates. Case, punctuation, web addresses and copyright statements do not count.
+A licence may be a whole document, a header, one line or a part of one. Every line, every paragraph and the whole
+text are therefore compared with the templates, and so is every run of consecutive sentences and lines whose size
+suits one. Case, punctuation, web addresses and copyright statements do not count.
 
 Sets of ``a`` and ``b`` bigrams cannot have a coefficient above ``2 * min(a, b) / (a + b)``. That bound discards
-passages that suit no template before their bigrams are exploded, and unsuitable templates during the join.
+passages that suit no template before their bigrams are exploded, and unsuitable templates during the join. Before
+that, it discards the texts that as a whole share too few bigrams with every template for any part of them to match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockplan.llm.documents import row_key
+from stockplan.llm.documents import row_key, shuffle_partitions
 from stockplan.llm.license_templates import standard_templates
+from stockplan.session import stage
 
 MIN_DICE = 0.8
 # The templates' bigrams are broadcast. The whole SPDX list is below this many characters.
@@ -23,6 +26,7 @@ MAX_TEMPLATE_CHARS = 8_000_000
 
 # A line without letters or digits, such as an empty comment line, ends a paragraph.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+SENTENCE_BREAK = r"""[.!?]["'”’)\]]*+\s|\n"""
 # Web addresses, and copyright statements up to the end of their sentence.
 IGNORED = r"https?://\S+|(?:copyright(?: \(c\)| ©)?|©) ?\d{4}[^.\n]{0,200}?(?=all rights|[.\n]|$)"
 
@@ -33,30 +37,21 @@ def license_matches(
     """The closest licence of each passage that reaches ``min_dice``; ties go to the first name.
 
     ``templates`` are pairs of licence and wording. The columns are the row's ``key``, the passage's ``scope``
-    (line, paragraph or text) and its ``place`` among those from 0, ``license`` and ``dice``.
+    (line, paragraph, text or run) and its ``place`` among those from 0, ``license`` and ``dice``. A run has the
+    place of its first sentence, and is left out if another scope gives the row the same licence and coefficient.
     """
     templates = standard_templates() if templates is None else templates
     if not 0 < min_dice <= 1 or sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"min_dice must be in (0, 1], and templates at most {MAX_TEMPLATE_CHARS} characters in all")
-    known = _template_bigrams(docs, templates)
-    smallest, largest = known.agg(F.min("template_size"), F.max("template_size")).first()
+    known = stage(_template_bigrams(docs, templates))
+    texts = docs.select(row_key(), "text")
+    candidates = stage(_candidates(texts, known, min_dice))
+    texts = stage(texts.join(stage(candidates.select("key").distinct()), "key", "left_semi").distinct())
 
-    size = F.col("size")
-    nearest_size = F.greatest(F.lit(smallest), F.least(size, F.lit(largest)))
-    sized = _passages(docs).select("key", "scope", "place", F.inline(_bigram_set("passage")))
-    bigrams = sized.where(_dice(F.least(size, nearest_size), size, nearest_size) >= min_dice).select(
-        "key", "scope", "place", "size", F.explode("bigrams").alias("bigram")
-    )
-    template_size = F.col("template_size")
-    shared = (
-        bigrams.join(F.broadcast(known), "bigram")
-        .where(_dice(F.least(size, template_size), size, template_size) >= min_dice)
-        .groupBy("key", "scope", "place", "size", "template", "license", "template_size")
-        .agg(_dice(F.count_distinct("bigram"), size, template_size).alias("dice"))
-    )
-    closest = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license")
-    passages = shared.where(F.col("dice") >= min_dice).groupBy("key", "scope", "place")
-    return passages.agg(closest, F.max("dice").alias("dice"))
+    matches = _passage_matches(texts, known, min_dice).unionByName(_run_matches(texts, candidates, known, min_dice))
+    is_run = F.col("scope") == "run"
+    is_new = F.every(is_run).over(Window.partitionBy("key", "license", "dice"))
+    return matches.withColumn("is_kept", ~is_run | is_new).where("is_kept").drop("is_kept")
 
 
 def scan_licenses(
@@ -79,9 +74,109 @@ def scan_licenses(
     return rows.selectExpr("key.doc_id", "license", "dice", "coalesce(licenses, array()) AS licenses")
 
 
-def _passages(docs: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """The templates that each text would match if the bigrams they share stood together, with no others between."""
+    bigrams = texts.select("key", F.inline(_bigram_set("text"))).select("key", F.explode("bigrams").alias("bigram"))
+    listed = bigrams.join(F.broadcast(known.select("bigram").distinct()), "bigram", "left_semi")
+    listed = listed.groupBy("key").agg(F.explode(F.collect_set("bigram")).alias("bigram"))
+    pairs = listed.join(F.broadcast(known), "bigram").groupBy("key", "template", "license", "template_size")
+    return pairs.count().where(_dice(F.col("count"), F.col("count"), F.col("template_size")) >= min_dice).drop("count")
+
+
+def _passage_matches(texts: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    smallest, largest = known.agg(F.min("template_size"), F.max("template_size")).first()
+
+    size = F.col("size")
+    nearest_size = F.greatest(F.lit(smallest), F.least(size, F.lit(largest)))
+    sized = _passages(texts).select("key", "scope", "place", F.inline(_bigram_set("passage")))
+    bigrams = sized.where(_dice(F.least(size, nearest_size), size, nearest_size) >= min_dice).select(
+        "key", "scope", "place", "size", F.explode("bigrams").alias("bigram")
+    )
+    template_size = F.col("template_size")
+    shared = (
+        bigrams.join(F.broadcast(known), "bigram")
+        .where(_dice(F.least(size, template_size), size, template_size) >= min_dice)
+        .groupBy("key", "scope", "place", "size", "template", "license", "template_size")
+        .agg(_dice(F.count_distinct("bigram"), size, template_size).alias("dice"))
+    )
+    closest = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license")
+    passages = shared.where(F.col("dice") >= min_dice).groupBy("key", "scope", "place")
+    return passages.agg(closest, F.max("dice").alias("dice"))
+
+
+def _run_matches(texts: DataFrame, candidates: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """The runs that match. Their first and last sentence hold a shared bigram, or a shorter run would be closer."""
+    pair = ["key", "template"]
+    listed = F.broadcast(known.select("template", "bigram", F.lit(True).alias("is_shared")))
+    bigrams = _placed_bigrams(texts).join(candidates, "key").join(listed, ["template", "bigram"], "left")
+    bigrams = stage(_in_blocks(bigrams, min_dice).drop("bigram"))
+
+    starts = (
+        bigrams.groupBy(*pair, F.col("first").alias("place"))
+        .agg(F.min("position").alias("start"), F.min("block").alias("block"), F.count("is_shared").alias("shared"))
+        .where("shared > 0")
+        .selectExpr(*pair, "place", "start", "explode(array(block, block + 1)) AS block")
+    )
+    added = (
+        bigrams.join(starts, [*pair, "block"])
+        .where("position >= start AND previous < start")
+        .groupBy(*pair, "license", "template_size", "place", "last")
+        .agg(F.count("*").alias("size"), F.count("is_shared").alias("shared"))
+    )
+    so_far = Window.partitionBy(*pair, "place").orderBy("last").rowsBetween(Window.unboundedPreceding, 0)
+    shared, size, template_size = F.sum("shared").over(so_far), F.sum("size").over(so_far), F.col("template_size")
+    runs = added.withColumns({"dice": _dice(shared, size, template_size), "margin": 3 * shared - size - template_size})
+    return _best_runs(runs.where((F.col("shared") > 0) & (F.col("dice") >= min_dice)))
+
+
+def _best_runs(runs: DataFrame) -> DataFrame:
+    """Of runs that overlap, the one whose shared bigrams outnumber the others by the widest ``margin``.
+
+    Otherwise the first two clauses of BSD-3-Clause, for example, would also count as BSD-2-Clause.
+    """
+    run = F.struct((-F.col("margin")).alias("rank"), "license", "place", "last", "dice")
+    closest = runs.groupBy("key", "place", "last").agg(F.min_by(run, F.struct(-F.col("dice"), "license")).alias("run"))
+    ranked = closest.groupBy("key").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+
+    def add_if_apart(kept: Column, run: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other["place"] <= run["last"]) & (run["place"] <= other["last"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(run)))
+
+    best = ranked.select("key", F.inline(F.aggregate("runs", F.slice("runs", 1, 0), add_if_apart)))
+    return best.select("key", F.lit("run").alias("scope"), "place", "license", "dice")
+
+
+def _placed_bigrams(texts: DataFrame) -> DataFrame:
+    """Each ``bigram`` with its ``position``, its ``previous`` one, and its ``first`` and ``last`` word's sentence."""
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "key")
+    sentences = texts.select("key", F.posexplode(F.split(_normalized("text"), SENTENCE_BREAK)).alias("last", "text"))
+    words = sentences.select("key", "last", F.posexplode(_words("text")).alias("offset", "word"))
+    in_text = Window.partitionBy("key").orderBy("last", "offset")
+    bigrams = words.select(
+        "key",
+        "last",
+        F.lag("last").over(in_text).alias("first"),
+        F.row_number().over(in_text).alias("position"),
+        F.xxhash64(F.lag("word").over(in_text), "word").alias("bigram"),
+    ).where("position > 1")
+    previous = F.lag("position", 1, -1).over(Window.partitionBy("key", "bigram").orderBy("position"))
+    return bigrams.withColumn("previous", previous)
+
+
+def _in_blocks(bigrams: DataFrame, min_dice: float) -> DataFrame:
+    """Cut a text into blocks of more distinct bigrams than the size bound allows, so that a match spans at most two."""
+    most = F.ceil(F.col("template_size") * (2 - min_dice) / min_dice)
+    stretch = F.col("position") - F.col("position") % (2 * most)
+    is_new = F.col("previous") < stretch
+    distinct = F.count_if(is_new).over(Window.partitionBy("key", "template", stretch).orderBy("position"))
+    before = Window.partitionBy("key", "template").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    marked = bigrams.withColumn("ends_block", is_new & (distinct == most + 1))
+    return marked.withColumn("block", F.count_if("ends_block").over(before)).drop("ends_block")
+
+
+def _passages(texts: DataFrame) -> DataFrame:
     """Lines, paragraphs and whole texts. A scope is left out where it would only repeat a narrower one."""
-    parts = docs.select(row_key(), "text", F.split("text", PARAGRAPH_BREAK).alias("paragraphs"))
+    parts = texts.select("key", "text", F.split("text", PARAGRAPH_BREAK).alias("paragraphs"))
     passages = {
         "line": F.split("text", "\n"),
         "paragraph": F.transform("paragraphs", lambda paragraph: F.when(paragraph.contains("\n"), paragraph)),
@@ -99,13 +194,20 @@ def _template_bigrams(docs: DataFrame, templates: Sequence[tuple[str, str]]) ->
     return sized.selectExpr("template", "license", "size AS template_size", "explode(bigrams) AS bigram")
 
 
+def _normalized(text: Column | str) -> Column:
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), IGNORED, " ")
+
+
+def _words(normalized: Column | str) -> Column:
+    return F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _bigram_set(text: Column | str) -> Column:
     """An array of one struct: the distinct ``bigrams`` of the normalized text, as hashes, and their ``size``.
 
     Passing each step's result to the next as a lambda argument makes Spark compute it only once.
     """
-    normalized = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), IGNORED, " ")
-    words = F.array(F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0))
+    words = F.array(_words(_normalized(text)))
 
     def distinct_pairs(line: Column) -> Column:
         following = F.slice(line, 2, F.size(line))

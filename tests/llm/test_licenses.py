@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from stockplan.llm.license_templates import APACHE_HEADER, MIT, TEXTS
+from stockplan.llm.license_templates import APACHE_HEADER, HEADINGS, MIT, TEXTS, full_texts
 from stockplan.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpus import frame, in_order, odd_documents, prose, runs_python
 
@@ -43,6 +43,24 @@ def test_notices_headers_and_whole_texts_are_found(spark):
     assert not runs_python(scanned)
 
 
+def test_licences_are_found_inside_lines_and_across_paragraphs(spark):
+    spaced = re.sub(r"\s(\d\. )", r"\n\n\1", TEXTS["BSD-3-Clause"])
+    cases = [
+        (f"{spaced}\n\n{prose(1, 900)}", ["BSD-3-Clause"]),
+        (f"{prose(2, 900)}\n{MIT}\n{TEXTS['ISC']}\n{prose(3, 900)}", ["ISC", "MIT"]),
+        (f"{prose(4, 900)}. {' '.join(TEXTS['BSD-2-Clause'].split())} {prose(5, 900)}", ["BSD-2-Clause"]),
+        ("Released under the MIT License. See the docs for details.", ["MIT"]),
+        (f"{prose(6, 50)}. Released under the\nMIT License. {prose(7, 50)}", ["MIT"]),
+        (f"Released under the {prose(8, 50)}. {prose(9, 50)} the MIT License.", []),
+        *((f"{prose(1, 50)}\n{heading}\n{prose(2, 50)}", [name]) for name, heading in HEADINGS.items()),
+        *((f"{prose(1, 3000)}\n\n{text}\n\n{prose(2, 3000)}", [name]) for name, text in full_texts().items()),
+    ]
+    assert {"LGPL-3.0", "CC0-1.0"} <= full_texts().keys()
+    results = scan_licenses(frame(spark, enumerate(text for text, _ in cases))).collect()
+    expected = [(number, found, 1.0 if found else None) for number, (_, found) in enumerate(cases)]
+    assert sorted((row.doc_id, row.licenses, row.dice) for row in results) == expected
+
+
 def test_size_bounds_lose_no_match(spark):
     chance = random.Random(0)
     lines = [" ".join(chance.choices("abcde", k=chance.randrange(2, 30))) for _ in range(330)]

@@ -33,9 +33,6 @@ STEM_BYTES = (8, 7, 6, 5, 4)
 PAIR_DISCOUNT = 20.0
 WORD_DISCOUNT = 5.0
 COMMON_RATIO = 4.0
-# Both classes are scaled to the same total count, at most this. A table of the model lists only counts above a
-# discount, so it has fewer than 2 * MAX_TOTAL / WORD_DISCOUNT rows, however long the examples are.
-MAX_TOTAL = 2_000_000
 
 WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -91,12 +88,19 @@ class ToxicityModel:
         return found, values[places[found]]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS, max_total: float = np.inf
+) -> ToxicityModel:
     """Fit the models to the whole texts of at most ``examples_per_class`` ids per class, chosen by their hash.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Other labels and null ids are ignored. An id or a text with
     both labels counts as toxic, and copies count once. Without words from both classes, every score is 0.
+
+    The class with more pairs of words is scaled to the other's total. A ``max_total`` scales both down further, so
+    that a table has fewer than ``2 * max_total / WORD_DISCOUNT`` rows, at the cost of the rarer expressions.
     """
+    if not max_total > 0:
+        raise ValueError("max_total must be positive")
     examples = _examples(docs, labels, examples_per_class)
     listed = examples.mapInArrow(_pairs, "before bigint, word bigint, head bigint, is_toxic boolean")
     counts = F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary")
@@ -104,7 +108,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     totals = pairs.agg(*_sums()).first()
     if not all(totals):
         return ToxicityModel({})
-    balanced = pairs.withColumns({name: F.col(name) * (min(*totals, MAX_TOTAL) / totals[name]) for name in CLASSES})
+    balanced = pairs.withColumns({name: F.col(name) * (min(*totals, max_total) / totals[name]) for name in CLASSES})
     model = ToxicityModel(_tables(balanced))
 
     judged = examples.select("is_toxic", "weight", _per_text(model.likelihood_ratios).alias("ratio")).toArrow()

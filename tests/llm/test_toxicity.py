@@ -45,6 +45,16 @@ def test_abuse_counts_to_the_very_end_of_a_text(model):
     assert ratios[0] < ratios[1] == pytest.approx(ratios[2], abs=1e-3)
 
 
+def test_a_rare_phrase_keeps_its_weight_among_millions_of_pairs(spark):
+    # Each class has 2.5 million pairs. The made-up threat is in 21 texts, one more than its discount.
+    filler = " ".join(f"w{number}" for number in range(25_000))
+    texts = [f"{filler} n{number} {'squash you' if number < 21 else 'hello there'}" for number in range(200)]
+    docs = frame(spark, enumerate(texts))
+    labels = spark.createDataFrame([(number, int(number < 100)) for number in range(200)], LABELS)
+    assert len(train_toxicity(docs, labels).tables["pair"][0]) == 1
+    assert "pair" not in train_toxicity(docs, labels, max_total=2_000_000).tables
+
+
 def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     docs = frame(spark, [*odd_documents(), (None, insulting(5000)), (9007, insulting(5001))])
     assert all(0 <= score <= 1 for [score] in docs.select(toxicity_score(model)).collect())

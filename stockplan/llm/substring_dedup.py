@@ -13,8 +13,10 @@ task should hold, its windows are spread by their own digests instead.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from stockplan.llm.arrays import GOLDEN, MEBIBYTE, chunks, eight_bytes, flat_byt
 from stockplan.llm.collection_bwt import CollectionBwt, round_folder
 from stockplan.llm.documents import row_key, shuffle_partitions, whole_text
 from stockplan.operators.keyed import lookup_join
-from stockplan.session import shared_folder, stage
+from stockplan.session import stage
 
 MIN_BYTES = 200
 COLLECTION_SEGMENTS = 20_000
@@ -54,12 +56,12 @@ def remove_repeats(
     Every row gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets ``(start, stop)``, and
     the ``kept`` bytes, which may end inside a character. All occurrences go, those within one text and those in
     repeated rows too. Matches never cross texts, and null is empty. The round files go to ``work_dir``, by
-    default the shared folder.
+    default each executor's own temporary folder: they are many, and only the task that writes one reads it.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     spark, texts = docs.sparkSession, docs.select(row_key(), whole_text())
-    work = _Work(min_bytes, collection_segments, Folder(spark, work_dir or shared_folder(spark)).uri)
+    work = _Work(min_bytes, collection_segments, Folder(spark, work_dir).uri if work_dir else None)
 
     places = _shared_places(texts, work)
     same = places.where("is_uniform").selectExpr("doc_id", "content", "offset", "0 AS start", "size AS stop")
@@ -113,7 +115,8 @@ def _repeated_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
     digest = F.sha2(F.substring("bytes", F.col("start") + 1, min_bytes), 256)
     windows = windows.withColumn("window", F.unhex(F.substring(digest, 1, 32)))
     repeated = windows.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
-    found = lookup_join(windows, repeated, ["window"], "left_semi")
+    # A segment with copies goes as a whole. Its windows would only be multiplied by all its places.
+    found = lookup_join(windows.where("copies = 1"), repeated, ["window"], "left_semi")
     return found.select(*SEGMENT, "start", (F.col("start") + min_bytes).alias("stop"))
 
 
@@ -123,7 +126,7 @@ class _Work:
 
     min_bytes: int
     collection_segments: int
-    folder_uri: str
+    folder_uri: str | None
 
     @property
     def anchor_bytes(self) -> int:
@@ -157,7 +160,7 @@ class _Work:
         """The span that each run of repeated windows covers, for segments that arrive sorted by anchor."""
         for collection in self._collections(batches):
             strings, window_bytes = self._tagged(collection)
-            with round_folder(self.folder_uri) as place:
+            with round_folder(self.folder_uri or Path(tempfile.gettempdir()).as_uri()) as place:
                 repeated = CollectionBwt(*flat_bytes(strings), window_bytes, *place).repeats()
             rows, columns = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
             starts, stops = columns[0::2].astype(np.int32), (columns[1::2] + self.min_bytes - 1).astype(np.int32)

@@ -6,10 +6,11 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from stockplan import session
 from stockplan.llm import collection_bwt
 from stockplan.llm.arrays import flat_bytes
 from stockplan.llm.collection_bwt import CollectionBwt, round_folder
-from stockplan.llm.substring_dedup import remove_repeats
+from stockplan.llm.substring_dedup import _repeated_windows, remove_repeats
 from tests.llm.corpus import edited, frame, in_order, odd_documents, prose
 
 
@@ -67,5 +68,22 @@ def test_removed_bytes_agree_with_brute_force(spark, size, collection_segments):
     assert in_order(found) == in_order(brute_force(rows, size))
 
 
+def test_round_files_stay_out_of_the_shared_folder(spark, configure, monkeypatch, tmp_path):
+    # Only Spark can open this shared folder, so a Python task that wrote to it would fail.
+    configure({"fs.viewfs.mounttable.far.link./shared": tmp_path.as_uri(), "far.folder": "viewfs://far/shared"})
+    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "far.folder")
+    rows = [(number, f"{prose(number, 40)} {prose(100, 70)} {prose(number + 50, 40)}") for number in range(5)]
+    cleaned = remove_repeats(frame(spark, rows)).collect()
+    found = [(row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in cleaned]
+    assert in_order(found) == in_order(brute_force(rows, 200))
+    assert {path.name.split("-")[0] for path in tmp_path.iterdir()} == {"stage"}
+
+
+def test_a_copied_segment_counts_for_others_but_lists_no_windows(spark):
+    rows = [(1, 1, 5000, b"abcdefgh"), (1, 2, 1, b"abcdefXY")]
+    segments = spark.createDataFrame(rows, "anchor long, digest long, copies long, bytes binary")
+    assert in_order(_repeated_windows(segments, 5).collect()) == [(1, 2, 0, 5), (1, 2, 1, 6)]
+
+
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).isEmpty()

@@ -109,12 +109,13 @@ def _run_matches(texts: DataFrame, candidates: DataFrame, known: DataFrame, min_
     pair = ["key", "template"]
     listed = F.broadcast(known.select("template", "bigram", F.lit(True).alias("is_shared")))
     bigrams = _placed_bigrams(texts).join(candidates, "key").join(listed, ["template", "bigram"], "left")
-    bigrams = stage(_in_blocks(bigrams, min_dice).drop("bigram"))
+    bigrams = stage(_promising_blocks(_in_blocks(bigrams.drop("bigram"), min_dice), min_dice))
 
+    start = F.min(F.when(F.col("may_start"), F.col("position"))).alias("start")
     starts = (
         bigrams.groupBy(*pair, F.col("first").alias("place"))
-        .agg(F.min("position").alias("start"), F.min("block").alias("block"), F.count("is_shared").alias("shared"))
-        .where("shared > 0")
+        .agg(start, F.min("block").alias("block"), F.count("is_shared").alias("shared"))
+        .where("shared > 0 AND start IS NOT NULL")
         .selectExpr(*pair, "place", "start", "explode(array(block, block + 1)) AS block")
     )
     added = (
@@ -156,6 +157,7 @@ def _placed_bigrams(texts: DataFrame) -> DataFrame:
         "key",
         "last",
         F.lag("last").over(in_text).alias("first"),
+        (F.lag("offset").over(in_text) == 0).alias("opens_sentence"),
         F.row_number().over(in_text).alias("position"),
         F.xxhash64(F.lag("word").over(in_text), "word").alias("bigram"),
     ).where("position > 1")
@@ -174,6 +176,21 @@ def _in_blocks(bigrams: DataFrame, min_dice: float) -> DataFrame:
     return marked.withColumn("block", F.count_if("ends_block").over(before)).drop("ends_block")
 
 
+def _promising_blocks(bigrams: DataFrame, min_dice: float) -> DataFrame:
+    """The neighbouring blocks that between them share enough bigrams for a match, and where a run ``may_start``."""
+    by_block = Window.partitionBy("key", "template").orderBy("block")
+
+    def shared_through(block: int) -> Column:
+        return F.count("is_shared").over(by_block.rangeBetween(Window.unboundedPreceding, block))
+
+    def is_enough(shared: Column) -> Column:
+        return _dice(shared, shared, F.col("template_size")) >= min_dice
+
+    leads, follows = (is_enough(shared_through(last) - shared_through(last - 2)) for last in (1, 0))
+    kept = bigrams.withColumns({"leads": leads, "follows": follows}).where("leads OR follows")
+    return kept.withColumn("may_start", F.expr("leads AND opens_sentence")).drop("leads", "follows", "opens_sentence")
+
+
 def _passages(texts: DataFrame) -> DataFrame:
     """Lines, paragraphs and whole texts. A scope is left out where it would only repeat a narrower one."""
     parts = texts.select("key", "text", F.split("text", PARAGRAPH_BREAK).alias("paragraphs"))

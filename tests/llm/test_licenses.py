@@ -5,8 +5,10 @@ from itertools import pairwise
 
 import pytest
 
+from stockplan.llm import licenses
 from stockplan.llm.license_templates import APACHE_HEADER, HEADINGS, MIT, TEXTS, full_texts
 from stockplan.llm.licenses import license_matches, scan_licenses
+from stockplan.session import stage
 from tests.llm.corpus import frame, in_order, odd_documents, prose, runs_python
 
 
@@ -72,6 +74,25 @@ def test_size_bounds_lose_no_match(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_the_text_around_a_notice_is_not_stored_per_template(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(licenses, "stage", lambda rows: stored.append(stage(rows)) or stored[-1])
+    text = f"{prose(1, 3000)}. Released under the MIT License. {prose(2, 3000)}"
+    templates = [("MIT", "Released under the MIT License"), ("Other", "It is released under the MIT License")]
+    assert scan_licenses(frame(spark, [(1, text)]), templates).first().licenses == ["MIT"]
+    assert max(rows.count() for rows in stored) < 200
+
+
+def test_runs_are_whole_sentences_wherever_their_blocks_begin(spark):
+    notice, rows = "free for all to use and share", []
+    for words in range(20, 60):
+        before, after = (" ".join(f"{side}{number}" for number in range(words)) for side in "ab")
+        texts = f"{before}. {notice}. {after}", f"{before} {notice}. {after}", f"{before}. {notice} {after}"
+        rows += enumerate(texts, start=3 * words)
+    found = license_matches(frame(spark, rows), [("Free", notice)]).select("key.doc_id", "scope", "place", "dice")
+    assert sorted(map(tuple, found.collect())) == [(3 * words, "run", 1, 1.0) for words in range(20, 60)]
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert scan_licenses(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="min_dice"):

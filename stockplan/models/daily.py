@@ -8,15 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockplan.models.boosting import Boosting, boost
 from stockplan.operators.features import ordered_split
 from stockplan.operators.keyed import lookup_join
 from stockplan.session import checkpoint, stage
@@ -41,20 +40,9 @@ FEATURES = {
 # No real feature is negative, so a tree can split missing values off.
 MISSING = -1.0
 FOLDS = 5
-SEED = 7
-PARALLEL_FITS = 4
 ROWS_PER_TASK = 50_000
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """How the trees are grown."""
-
-    max_depth: int = 4
-    learning_rate: float = 0.2
-    trees: int = 20
-
-
 @dataclass(frozen=True)
 class SalesModel:
     """Fitted trees, with the summary of the training rows that their features are looked up in."""
@@ -92,15 +80,9 @@ def fit(train: DataFrame, candidates: Sequence[Boosting], rows_per_task: int = R
     (row_count,) = history.agg(F.sum("rows")).first()
     if not row_count:
         raise ValueError("There are no sales rows to train on")
-    labelled = with_features(train, history, leave_own_fold_out=True).withColumn("label", F.log1p("sales"))
+    labelled = _with_feature_array(train, history, leave_own_fold_out=True).withColumn("label", F.log1p("sales"))
     examples = _in_fixed_order(labelled.select("stat_id", "features", "label"), math.ceil(row_count / rows_per_task))
-
-    def grow(boosting: Boosting) -> SalesModel:
-        learner = GBTRegressor(maxDepth=boosting.max_depth, stepSize=boosting.learning_rate, maxIter=boosting.trees)
-        return SalesModel(history, learner.setParams(minInstancesPerNode=10, seed=SEED).fit(examples))
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return list(pool.map(inheritable_thread_target(train.sparkSession)(grow), candidates))
+    return [SalesModel(history, trees) for trees in boost(examples, row_count, candidates)]
 
 
 def with_features(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool = False) -> DataFrame:
@@ -108,6 +90,17 @@ def with_features(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool
 
     A training row must not see its own units in its levels, so it gets those of the other folds.
     """
+    featured = _with_feature_array(rows, history, leave_own_fold_out)
+    return featured.withColumn("features", array_to_vector(F.col("features")))
+
+
+def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFrame:
+    """Add the trees' prediction for rows with ``features``, turned back into units."""
+    scored = trees.transform(rows, {trees.predictionCol: name})
+    return scored.withColumn(name, F.greatest(F.expm1(name), F.lit(0.0)))
+
+
+def _with_feature_array(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool) -> DataFrame:
     joined = rows.withColumn("left_out", _fold() if leave_own_fold_out else F.lit(FOLDS))
     variants = list(range(FOLDS)) if leave_own_fold_out else [FOLDS]
     usable = history.withColumn("left_out", F.explode(F.lit(variants))).where("fold != left_out")
@@ -120,13 +113,7 @@ def with_features(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool
         joined = joined.withColumn("page", F.col("page").withField("rows", F.col("page.rows") * FOLDS / (FOLDS - 1)))
     # Single precision hides the last digits, which depend on the order in which sums were merged.
     values = [f"if(abs(float({value})) < float('Infinity'), float({value}), {MISSING}F)" for value in FEATURES.values()]
-    return joined.select(*rows.columns, array_to_vector(F.array(*map(F.expr, values))).alias("features"))
-
-
-def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the trees' prediction for rows with ``features``, turned back into units."""
-    scored = trees.transform(rows, {trees.predictionCol: name})
-    return scored.withColumn(name, F.greatest(F.expm1(name), F.lit(0.0)))
+    return joined.select(*rows.columns, F.array(*map(F.expr, values)).alias("features"))
 
 
 def _in_fixed_order(examples: DataFrame, tasks: int) -> DataFrame:

@@ -21,6 +21,25 @@ def noisy_examples(spark, rows, partitions):
     return checkpoint(spark.createDataFrame(table).repartition(partitions))
 
 
+def fit_jobs(spark, candidates, **options):
+    """The Spark jobs that a fit to 600 sales rows starts."""
+    sales = spark.range(600).selectExpr(
+        "id AS stat_id",
+        *(f"string(id % 20) AS {key}" for key in ("country", "category", "sku", "asin")),
+        "date_add(DATE '2021-01-01', int(id)) AS sale_date",
+        "double(id % 13) AS price",
+        "double(id % 17) AS market_cap",
+        "id % 20 + id % 13 AS sales",
+    )
+    tag, context = uuid.uuid4().hex, spark.sparkContext
+    context.addJobTag(tag)
+    try:
+        daily.fit(sales, candidates, **options)
+    finally:
+        context.removeJobTag(tag)
+    return list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 @pytest.mark.parametrize(("rows", "partitions"), [(1, 2), (300, 1), (30_000, 5)])
 def test_the_trees_are_those_of_mllib(spark, monkeypatch, rows, partitions):
     for name, small in {"FEW_TASKS": 4, "SUMS_PER_MERGE": 2, "CHECKPOINT_TREES": 2}.items():
@@ -42,23 +61,12 @@ def test_bad_settings_are_refused(spark):
 
 
 def test_more_candidates_need_no_more_passes(spark):
-    sales = spark.range(600).selectExpr(
-        "id AS stat_id",
-        *(f"string(id % 20) AS {key}" for key in ("country", "category", "sku", "asin")),
-        "date_add(DATE '2021-01-01', int(id)) AS sale_date",
-        "double(id % 13) AS price",
-        "double(id % 17) AS market_cap",
-        "id % 20 + id % 13 AS sales",
-    )
+    one, another = Boosting(3, 0.1, 10), Boosting(3, 0.3, 10)
+    assert len(fit_jobs(spark, [one, another])) - len(fit_jobs(spark, [one])) < another.max_depth * another.trees
 
-    def jobs(candidates):
-        tag, context = uuid.uuid4().hex, spark.sparkContext
-        context.addJobTag(tag)
-        try:
-            daily.fit(sales, candidates)
-        finally:
-            context.removeJobTag(tag)
-        return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
 
-    one, another = Boosting(3, 0.1, 10), Boosting(3, 0.3, 10)
-    assert jobs([one, another]) - jobs([one]) < another.max_depth * another.trees
+def test_passes_do_not_start_a_task_for_every_small_partition(spark):
+    tracker, one = spark.sparkContext.statusTracker(), Boosting(3, 0.2, 4)
+    stages = {stage for job in fit_jobs(spark, [one], rows_per_task=10) for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert 0 < sum(count >= 60 for count in tasks) < one.trees

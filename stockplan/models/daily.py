@@ -17,20 +17,29 @@ from pyspark.sql import functions as F
 
 from stockplan.models.boosting import Boosting, boost
 from stockplan.operators.features import ordered_split
-from stockplan.operators.keyed import lookup_join
+from stockplan.operators.keyed import hashed_lookup_join
 from stockplan.session import checkpoint, stage
 from stockplan.sinks.table import Table
 
 # From the most general to the most specific. A level without history falls back to the one before.
 LEVELS = {"segment": ("country", "category"), "product": ("sku",), "page": ("country", "sku", "asin")}
+HISTORY_KEYS = ("country", "category", "sku", "asin", "fold")
+
+LEVEL_COLUMNS = {
+    "_page_level": "coalesce(page.level, product.level, segment.level)",
+    "_product_level": "coalesce(product.level, segment.level)",
+    "_segment_level": "segment.level",
+    "_page_rows": "zeroifnull(page.rows)",
+    "_usual_price": "coalesce(page.usual_price, product.usual_price)",
+}
 
 FEATURES = {
-    "page_level": "coalesce(page.level, product.level, segment.level)",
-    "product_level": "coalesce(product.level, segment.level)",
-    "segment_level": "segment.level",
-    "page_rows": "zeroifnull(page.rows)",
+    "page_level": "_page_level",
+    "product_level": "_product_level",
+    "segment_level": "_segment_level",
+    "page_rows": "_page_rows",
     "price": "price",
-    "price_to_usual": "try_divide(price, coalesce(page.usual_price, product.usual_price))",
+    "price_to_usual": "try_divide(price, _usual_price)",
     "market_cap": "market_cap",
     "weekday": "weekday(sale_date)",
     "day_of_month": "day(sale_date)",
@@ -80,8 +89,7 @@ def fit(train: DataFrame, candidates: Sequence[Boosting], rows_per_task: int = R
     (row_count,) = history.agg(F.sum("rows")).first()
     if not row_count:
         raise ValueError("There are no sales rows to train on")
-    labelled = _with_feature_array(train, history, leave_own_fold_out=True).withColumn("label", F.log1p("sales"))
-    examples = _in_fixed_order(labelled.select("stat_id", "features", "label"), math.ceil(row_count / rows_per_task))
+    examples = _in_fixed_order(_examples(train, history), math.ceil(row_count / rows_per_task))
     return [SalesModel(history, trees) for trees in boost(examples, row_count, candidates)]
 
 
@@ -90,8 +98,8 @@ def with_features(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool
 
     A training row must not see its own units in its levels, so it gets those of the other folds.
     """
-    featured = _with_feature_array(rows, history, leave_own_fold_out)
-    return featured.withColumn("features", array_to_vector(F.col("features")))
+    joined = _with_levels(rows, history, _fold() if leave_own_fold_out else None)
+    return joined.select(*rows.columns, array_to_vector(_feature_array()).alias("features"))
 
 
 def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFrame:
@@ -100,20 +108,39 @@ def predict_units(trees: GBTRegressionModel, rows: DataFrame, name: str) -> Data
     return scored.withColumn(name, F.greatest(F.expm1(name), F.lit(0.0)))
 
 
-def _with_feature_array(rows: DataFrame, history: DataFrame, leave_own_fold_out: bool) -> DataFrame:
-    joined = rows.withColumn("left_out", _fold() if leave_own_fold_out else F.lit(FOLDS))
-    variants = list(range(FOLDS)) if leave_own_fold_out else [FOLDS]
-    usable = history.withColumn("left_out", F.explode(F.lit(variants))).where("fold != left_out")
-    level = """struct(sum(label_sum) / sum(rows) AS level, sum(rows) AS rows,
-                      exp(try_divide(sum(log_price_sum), sum(priced_rows))) AS usual_price)"""
-    for name, keys in LEVELS.items():
-        levels = usable.groupBy(*keys, "left_out").agg(F.expr(level).alias(name))
-        joined = lookup_join(joined, levels, [*keys, "left_out"])
-    if leave_own_fold_out:
+def _examples(train: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows behind a line of the history share their levels, so they are joined only once, to that line."""
+    levels = _with_levels(history.select(*HISTORY_KEYS), history, F.col("fold"))
+    joined = hashed_lookup_join(train.withColumn("fold", _fold()), levels, HISTORY_KEYS)
+    return joined.select("stat_id", _feature_array().alias("features"), F.log1p("sales").alias("label"))
+
+
+def _with_levels(rows: DataFrame, history: DataFrame, left_out: Column | None) -> DataFrame:
+    """Add the ``LEVEL_COLUMNS``, from all folds of the history but the one that a row leaves out."""
+    variants, own = ([FOLDS], 0) if left_out is None else (range(FOLDS), left_out)
+    joined = rows
+    # Segments come last: by then Spark has measured them, and broadcasts them without another shuffle of the rows.
+    for name, keys in reversed(LEVELS.items()):
+        levels = history.groupBy(*keys).agg(F.array(*map(_level, variants)).alias(name))
+        joined = hashed_lookup_join(joined, levels, keys).withColumn(name, F.col(name)[own])
+    if left_out is not None:
         joined = joined.withColumn("page", F.col("page").withField("rows", F.col("page.rows") * FOLDS / (FOLDS - 1)))
+    return joined.withColumns({name: F.expr(value) for name, value in LEVEL_COLUMNS.items()}).drop(*LEVELS)
+
+
+def _level(left_out: int) -> Column:
+    """The aggregate for how a group of the history sold in all folds but one. Without such folds, it holds nulls."""
+    others = f"FILTER (WHERE fold != {left_out})"
+    return F.expr(
+        f"""struct(sum(label_sum) {others} / sum(rows) {others} AS level, sum(rows) {others} AS rows,
+                   exp(try_divide(sum(log_price_sum) {others}, sum(priced_rows) {others})) AS usual_price)"""
+    )
+
+
+def _feature_array() -> Column:
     # Single precision hides the last digits, which depend on the order in which sums were merged.
     values = [f"if(abs(float({value})) < float('Infinity'), float({value}), {MISSING}F)" for value in FEATURES.values()]
-    return joined.select(*rows.columns, F.array(*map(F.expr, values)).alias("features"))
+    return F.array(*map(F.expr, values))
 
 
 def _in_fixed_order(examples: DataFrame, tasks: int) -> DataFrame:
@@ -126,8 +153,8 @@ def _fold() -> Column:
 
 
 def _summarize(train: DataFrame) -> DataFrame:
-    log_price = F.ln("price")
-    return train.groupBy("country", "category", "sku", "asin", _fold().alias("fold")).agg(
+    folded, log_price = train.withColumn("fold", _fold()), F.ln("price")
+    return folded.groupBy(*HISTORY_KEYS).agg(
         F.count("*").alias("rows"),
         F.sum(F.log1p("sales")).alias("label_sum"),
         F.count(log_price).alias("priced_rows"),

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from stockplan.models import daily
 from stockplan.models.daily import FEATURES, Boosting, SalesModel
 from stockplan.models.elasticity import price_response
 from stockplan.models.monthly import expected_demand, monthly_history, training_examples, typical_sales
@@ -68,6 +69,44 @@ def test_every_rough_row_gets_a_prediction_that_ignores_its_units(spark, rough_d
     assert_same_rows(again.drop("sales"), predictions.drop("sales"))
 
 
+def expected_features(row, known):
+    """The first six features of a row, by brute force over the rows that it may see."""
+    keys = ("country", "sku", "asin"), ("sku",), ("country", "category")
+    groups = [[other for other in known if all(other[key] == row[key] for key in level)] for level in keys]
+    means = [np.mean([math.log1p(other.sales) for other in group]) if group else None for group in groups]
+    levels = [next((mean for mean in means[start:] if mean is not None), -1) for start in range(3)]
+    prices = [other.price for other in groups[0] if other.price] or [other.price for other in groups[1] if other.price]
+    to_usual = row.price / math.exp(np.mean(np.log(prices))) if prices and row.price is not None else -1
+    return [*levels, len(groups[0]), -1 if row.price is None else row.price, to_usual]
+
+
+def test_features_leave_out_the_own_fold_and_fall_back_to_wider_levels(spark, monkeypatch):
+    sizes = {"country": 3, "category": 4, "sku": 60, "asin": 2}
+    sales = spark.range(300).selectExpr(
+        "id AS stat_id",
+        *(f"string(nullif(pmod(hash(id, '{key}'), {size}), 0)) AS {key}" for key, size in sizes.items()),
+        "DATE '2021-01-01' AS sale_date",
+        "double(nullif(id % 7, 3)) AS price",
+        "1D AS market_cap",
+        "id AS sales",
+        "pmod(hash(id), 5) AS own_fold",
+    )
+    examples = []
+    monkeypatch.setattr(daily, "boost", lambda rows, *_: [examples.extend(rows.collect())])
+    [model] = daily.fit(sales.where("stat_id < 200"), [FEW_TREES])
+    rows = sales.collect()
+    assert sorted(example.stat_id for example in examples) == list(range(200))
+    for example in examples:
+        row = rows[example.stat_id]
+        expected = expected_features(row, [other for other in rows[:200] if other.own_fold != row.own_fold])
+        expected[3] *= 5 / 4
+        assert example.features[:6] == pytest.approx(expected)
+    later = daily.with_features(sales.where("stat_id >= 200"), model.history).collect()
+    assert sorted(row.stat_id for row in later) == list(range(200, 300))
+    for row in later:
+        assert list(row.features)[:6] == pytest.approx(expected_features(row, rows[:200]))
+
+
 def test_the_number_of_cores_does_not_change_the_trees(spark, tmp_path):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     on_two_cores = f"""

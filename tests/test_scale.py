@@ -1,14 +1,18 @@
 """The shape of physical plans: what is pushed down, what is shuffled and how hot keys are handled."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from stockplan.operators.keyed import attach_group_totals
+from stockplan.models import daily
+from stockplan.operators.keyed import attach_group_totals, hashed_lookup_join
 from stockplan.operators.sequence import asof_join
 from stockplan.operators.stock import pooled_stock
 from stockplan.plans import audits, forecast, ordering, prices, sales, shortage, stock
+from stockplan.plans.inputs import sales_report
 from stockplan.settings import DEFAULTS
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 
 @pytest.fixture
@@ -89,3 +93,32 @@ def test_an_asof_join_does_not_shuffle_its_sorted_timeline_again(spark, as_if_la
     candidates = rows.selectExpr("*", "time AS found").where("time % 7 = 0")
     plan = executed_plan(asof_join(rows, candidates, ["key"], ["time"]))
     assert "Exchange hashpartitioning" not in plan.partition("BroadcastExchange")[0]
+
+
+def test_a_hashed_lookup_splits_a_hot_key_and_sorts_by_the_hash_alone(as_if_large, skewed_lines):
+    plan = executed_plan(hashed_lookup_join(skewed_lines, skewed_lines.groupBy("p_sku").count(), ["p_sku"]))
+    assert "skew=true" in plan and plan.count(" ASC ") == 2
+
+
+def test_a_hashed_lookup_tells_keys_with_equal_hashes_apart(spark, as_if_large):
+    rows = spark.createDataFrame([("a", None), (None, "a"), (None, None), (None, None)], "sku string, asin string")
+    lookup = spark.createDataFrame([("a", None, 1), (None, None, 2)], "sku string, asin string, found int")
+    assert rows.select(F.xxhash64("sku", "asin")).distinct().count() == 2
+    joined = hashed_lookup_join(rows, lookup, ["sku", "asin"])
+    assert rows_of(joined) == [(None, None, 2), (None, None, 2), (None, "a", None), ("a", None, 1)]
+
+
+def test_training_rows_are_shuffled_once_for_their_features(spark, as_if_large, configure, small_dir, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False})
+    plans, checkpoint = [], daily.checkpoint
+
+    def recording(rows):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(daily, "checkpoint", recording)
+    daily.fit(sales_report(spark, small_dir).where("sales >= 0"), [daily.Boosting(max_depth=1, trees=1)])
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans[0])
+    # The second shuffle puts the finished examples into their fixed order.
+    assert sum("stat_id" in columns for columns in shuffled) == 2
+    assert "Generate" not in plans[0]

forecast_revisions: add up and compare issues in one shuffle

Symptom: Tracking revisions shuffled 53 MB for about 4 MB of forecast sheets.
Evidence: The same 911,178 rows were shuffled twice, 17 MB to total each issue and 20 MB to compare it with the one before.
Fix: The window that compares issues now also adds up the workbooks of one day, so the separate grouping is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 293 -> 247 s, shuffle 0.62 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 138 -> 101 MB; at 6 GB of input CPU 861 -> 720 s, shuffle 3.63 -> 2.26 GB, spill 0.01 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 941 -> 302 MB; with hot keys, at 1 GB of input CPU 288 -> 276 s, shuffle 0.62 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 138 -> 101 MB.

@@ -126,12 +126,16 @@ def sheet_demand(sheet_rows: DataFrame, books: DataFrame, horizon: int, rules: S
 
 
 def forecast_revisions(issues: DataFrame) -> DataFrame:
-    """How each issue changed the demand of the last earlier issue for a product, site and month."""
+    """How each issue changed the demand of the last earlier issue for a product, site and month.
+
+    ``issues`` are already summed per workbook, so a product's many lines make no large window, and grouping
+    by issue first would cost a shuffle for little. The window that compares issues also adds up their books.
+    """
     target = ["sku", "site", "month"]
     by_issue = Window.partitionBy(*target).orderBy("issued_on")
+    same_issue = by_issue.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        issues.groupBy(*target, "issued_on")
-        .agg(F.sum("demand").alias("demand"))
+        issues.select(*target, "issued_on", F.sum("demand").over(same_issue).alias("demand"))
         .select(
             *target,
             "issued_on",
@@ -140,5 +144,7 @@ def forecast_revisions(issues: DataFrame) -> DataFrame:
             F.lag("demand").over(by_issue).alias("previous_demand"),
         )
         .transform(drop_missing, "previous_issued_on")
+        # Each book carries its issue's total, and only the first of them follows another issue.
+        .where(F.col("previous_issued_on") != F.col("issued_on"))
         .withColumn("revision", F.col("demand") - F.col("previous_demand"))
     )

@@ -10,7 +10,7 @@ from stockplan.operators.keyed import attach_group_totals, hashed_lookup_join
 from stockplan.operators.sequence import asof_join
 from stockplan.operators.stock import pooled_stock
 from stockplan.plans import audits, forecast, ordering, prices, sales, shortage, stock
-from stockplan.plans.inputs import sales_report
+from stockplan.plans.inputs import earlier_forecasts, sales_report
 from stockplan.settings import DEFAULTS
 from tests.support import executed_plan, rows_of
 
@@ -83,6 +83,13 @@ def test_running_demand_takes_one_shuffle(spark, small_dir):
     assert plan.count("Exchange ") == 1 and "Window" not in plan
 
 
+def test_revisions_add_one_shuffle_and_one_sort_to_their_input(spark, as_if_large, small_dir):
+    issues = executed_plan(earlier_forecasts(spark, small_dir, DEFAULTS))
+    plan = executed_plan(forecast.forecast_revisions(spark, small_dir))
+    added = {node: plan.count(node) - issues.count(node) for node in ("Exchange ", "Sort [", "Aggregate")}
+    assert added == {"Exchange ": 1, "Sort [": 1, "Aggregate": 0}
+
+
 def test_the_projection_reads_each_input_once(spark, as_if_large, small_dir):
     plan = executed_plan(shortage.first_shortage_month(spark, small_dir))
     assert plan.count("FileScan") == 2 and plan.count("- Exchange ") <= 7

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from stockplan.operators.forecast import FORECAST_SHEET
+from stockplan.operators.forecast import FORECAST_SHEET, forecast_revisions
 from stockplan.plans import audits, catalog, forecast, ordering, prices, replenishment, sales, shortage, stock
 from stockplan.settings import Settings
 from stockplan.sinks.table import Table
@@ -234,6 +234,27 @@ def test_forecast_books_add_up_exactly_and_show_their_revisions(spark, tmp_path)
     assert rows_of(revisions) == [("A", "us", JUNE, may(9), may(1), 4, 1, 3)]
 
 
+def test_books_of_one_day_are_one_issue_whatever_they_lack(spark):
+    demands = {
+        "repeated": [(may(1), 2), (may(1), 2), (may(2), 1), (may(2), None), (may(2), 3), (may(5), 9)],
+        "unreadable": [(may(1), 1), (may(2), None), (may(2), None), (may(3), 5)],
+        "undated": [(None, 7), (None, 7), (may(1), 1), (may(2), 2)],
+        "issued once": [(may(1), 1), (may(1), 2)],
+        None: [(may(1), 8), (may(2), 6)],
+    }
+    rows = [(sku, "us", JUNE, *book) for sku, books in demands.items() for book in books]
+    issues = spark.createDataFrame(rows, "sku string, site string, month date, issued_on date, demand bigint")
+    assert rows_of(forecast_revisions(issues).drop("site", "month")) == [
+        (None, may(2), may(1), 6, 8, -2),
+        ("repeated", may(2), may(1), 4, 4, 0),
+        ("repeated", may(5), may(2), 9, 4, 5),
+        ("undated", may(2), may(1), 2, 1, 1),
+        ("unreadable", may(2), may(1), None, 1, None),
+        ("unreadable", may(3), may(2), 5, None, None),
+    ]
+    assert rows_of(forecast_revisions(issues.limit(0))) == []
+
+
 def test_rules_across_fields(spark, tmp_path):
     sound = {"domestic_sum": 9, "shortage": 4, "total_ordering": 6, "pred_ratio": 0.5, "site_ordering": 2}
     drafts = [sound, {"predsum": None}, {"Shortage": 1}, sound | {"total_ordering": 7}, {"site_ordering": "x"}]

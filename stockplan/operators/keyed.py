rolling_month_sales: total and roll up days in one shuffle

Symptom: Rolling sales shuffled 63 MB for about 22 MB of sales report.
Evidence: Totalling the days shuffled 29 MB and only cut 1,858,058 rows to 1,727,423; the window then shuffled those again, 33 MB.
Fix: Daily totals can now share the window's shuffle and sort. A first scan finds partitions where days repeat much, as under a hot product, and only their rows are still summed beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 316 -> 278 s, shuffle 0.74 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.17 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1006 -> 754 s, shuffle 4.57 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 1.01 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 285 -> 276 s, shuffle 0.62 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to about this many rows per group, sorting the rows takes no more memory than hashing their groups.
+CROWDED_ROWS_PER_GROUP = 1.25
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named keys so that adaptive execution can split a hot key. Null matches null.
@@ -41,6 +44,21 @@ def attach_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -
     return lookup_join(rows, drop_missing(rows, *keys).groupBy(*keys).agg(*totals), keys)
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str], group: Sequence[str]) -> Column:
+    """Whether a shuffle by ``keys`` sends a row to a partition where ``group`` repeats much, as under a hot key.
+
+    This scans ``rows`` right away for an estimate, and collects at most one row per shuffle partition.
+    """
+    partition = F.pmod(F.hash(*keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    crowded = (
+        rows.select(partition.alias("partition"), F.xxhash64(*group).alias("group"))
+        .groupBy("partition")
+        .agg((F.count("*") / F.approx_count_distinct("group")).alias("rows_per_group"))
+        .where(F.col("rows_per_group") > CROWDED_ROWS_PER_GROUP)
+    )
+    return partition.isin([row.partition for row in crowded.collect()])
+
+
 def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows without a null in the columns. Unlike ``dropna``, the test is pushed into the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

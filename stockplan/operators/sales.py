@@ -1,7 +1,7 @@
 """Sales totals. Rows have ``country``, ``sku``, ``sale_date`` and ``sales``, and days may repeat.
 
-Every window here runs over daily totals, so its size is bounded by the calendar and not by how much a
-product sells.
+Days that repeat much are summed before any window here sees them, so a task's work follows the calendar and
+not how much a product sells.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.dates import is_settled, is_within_months, month_of
 from stockplan.functions.numbers import total
-from stockplan.operators.keyed import drop_missing, last_row_per_key
+from stockplan.operators.keyed import drop_missing, is_crowded, last_row_per_key
 from stockplan.operators.sequence import number_rows
 from stockplan.operators.statistics import pearson
 
 # What identifies an order line, however often and in whichever yearly table it was exported.
 ORDER_LINE = ("item_id", "sku", "purchase_date", "quantity")
 
+# One product's sales in one country. Sorting is quicker when the first key tells most rows apart.
+SERIES_KEYS = ("sku", "country")
+
 NEGLIGIBLE_CORRELATION = 1e-6
 
 
@@ -30,9 +33,16 @@ def settled_sales(sales: DataFrame, as_of: date, lag_days: int = 2) -> DataFrame
     return sales.where(is_settled(F.col("sale_date"), as_of, lag_days))
 
 
-def daily_sales(sales: DataFrame, by: Sequence[str] = ("sku",)) -> DataFrame:
-    """Units per day and value of ``by``. Rows with a null key are dropped."""
-    return drop_missing(sales, *by).groupBy(*by, "sale_date").agg(total("sales").alias("sales"))
+def daily_sales(sales: DataFrame, by: Sequence[str] = ("sku",), position: Column | None = None) -> DataFrame:
+    """Units per day and value of ``by``. Rows with a null key are dropped.
+
+    ``position`` is ``sale_date`` or a number that rises with every day. If given, it is added as a column, and
+    a window by ``by`` in the order of that column needs no shuffle or sort of its own.
+    """
+    rows = drop_missing(sales, *by)
+    if position is not None:
+        return _sorted_daily_sales(rows.select(*by, "sale_date", "sales"), by, position)
+    return rows.groupBy(*by, "sale_date").agg(total("sales").alias("sales"))
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -51,8 +61,9 @@ def rolling_month_sales(sales: DataFrame, months: int = 1) -> DataFrame:
     """Daily units per country and product, with those of the trailing calendar months as ``month_sales``."""
     # On a scale where every month has 31 days, a calendar month is a frame of fixed width.
     day_number = F.expr("(year(sale_date) * 12 + month(sale_date)) * 31 + day(sale_date)")
-    trailing = Window.partitionBy("country", "sku").orderBy(day_number).rangeBetween(1 - 31 * months, 0)
-    return daily_sales(sales, ["country", "sku"]).withColumn("month_sales", F.sum("sales").over(trailing))
+    trailing = Window.partitionBy(*SERIES_KEYS).orderBy("position").rangeBetween(1 - 31 * months, 0)
+    daily = daily_sales(sales, SERIES_KEYS, position=day_number)
+    return daily.select("country", "sku", "sale_date", "sales", F.sum("sales").over(trailing).alias("month_sales"))
 
 
 def recent_mean_baseline(sales: DataFrame, days: int = 7) -> DataFrame:
@@ -119,3 +130,21 @@ def reconcile_with_orders(sales: DataFrame, items: DataFrame) -> DataFrame:
         .withColumn("difference", F.zeroifnull("reported_units") - F.zeroifnull("ordered_units"))
         .where("difference != 0")
     )
+
+
+def _sorted_daily_sales(rows: DataFrame, by: Sequence[str], position: Column) -> DataFrame:
+    # Only crowded partitions pay for a second shuffle, which keeps a hot product's rows out of a single task.
+    crowded = is_crowded(rows, by, [*by, "sale_date"])
+    thinned = rows.where(~crowded).unionByName(daily_sales(rows.where(crowded), by))
+    # A window sums the days on the one sort; a groupBy would hold two hash tables in the same task besides.
+    by_day = Window.partitionBy(*by).orderBy("position")
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    day_total = F.zeroifnull(F.sum("sales").over(same_day))
+    opens_day = F.row_number().over(by_day) == F.rank().over(by_day)
+    return (
+        thinned.repartition(*by)
+        .withColumn("position", position)
+        .withColumns({"sales": day_total, "opens_day": opens_day})
+        .where("opens_day")
+        .drop("opens_day")
+    )

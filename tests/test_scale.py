@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockplan.models import daily
-from stockplan.operators.keyed import attach_group_totals, hashed_lookup_join
+from stockplan.operators.keyed import attach_group_totals, hashed_lookup_join, is_crowded
+from stockplan.operators.sales import rolling_month_sales
 from stockplan.operators.sequence import asof_join
 from stockplan.operators.stock import pooled_stock
 from stockplan.plans import audits, forecast, ordering, prices, sales, shortage, stock
@@ -39,6 +40,20 @@ def skewed_lines(spark):
     )
 
 
+@pytest.fixture
+def even_sales(spark):
+    """A thousand products sell one unit on each of ten days."""
+    return spark.range(0, 10_000, numPartitions=4).selectExpr(
+        "'us' AS country", "string(id div 10) AS sku", "DATE '2021-05-01' + int(id % 10) AS sale_date", "1L AS sales"
+    )
+
+
+@pytest.fixture
+def skewed_sales(even_sales):
+    """One more product has a thousand rows on each of those days."""
+    return even_sales.union(even_sales.withColumn("sku", F.lit("hot")))
+
+
 def test_a_hot_group_is_split_when_totals_are_attached(as_if_large, skewed_lines):
     assert "skew=true" in executed_plan(attach_group_totals(skewed_lines, ["p_sku"], F.count("*")))
 
@@ -90,6 +105,25 @@ def test_revisions_add_one_shuffle_and_one_sort_to_their_input(spark, as_if_larg
     assert added == {"Exchange ": 1, "Sort [": 1, "Aggregate": 0}
 
 
+def test_rolling_sales_take_one_shuffle_and_one_sort(even_sales):
+    plan = executed_plan(rolling_month_sales(even_sales))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_only_the_partition_of_a_hot_product_is_crowded(as_if_large, skewed_sales):
+    crowded = is_crowded(skewed_sales, ["sku"], ["sku", "sale_date"])
+    dealt = skewed_sales.repartition(32, "sku").withColumn("partition", F.spark_partition_id())
+    partitions = dealt.groupBy("partition").agg(F.bool_or(F.col("sku") == "hot"), F.avg(crowded.cast("int")))
+    assert rows_of(partitions.drop("partition")) == [(False, 0)] * 31 + [(True, 1)]
+
+
+def test_a_hot_product_is_summed_before_its_rolling_window(skewed_sales):
+    rolling = rolling_month_sales(skewed_sales)
+    assert "partial_sum" in executed_plan(rolling).rpartition("Exchange ")[2]
+    assert rows_of(rolling.where("sku = 'hot'"), "sales", "month_sales") == [(1000, 1000 * n) for n in range(1, 11)]
+    assert rolling.count() == 10_010
+
+
 def test_the_projection_reads_each_input_once(spark, as_if_large, small_dir):
     plan = executed_plan(shortage.first_shortage_month(spark, small_dir))
     assert plan.count("FileScan") == 2 and plan.count("- Exchange ") <= 7

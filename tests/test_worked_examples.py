@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from stockplan.operators.forecast import FORECAST_SHEET, forecast_revisions
+from stockplan.operators.sales import rolling_month_sales
 from stockplan.plans import audits, catalog, forecast, ordering, prices, replenishment, sales, shortage, stock
 from stockplan.settings import Settings
 from stockplan.sinks.table import Table
@@ -208,6 +209,28 @@ def test_a_rolling_month_is_clamped_to_the_end_of_february(spark, tmp_path):
     assert [row[3:] for row in rows_of(rolling)] == [(1, 1), (10, 11), (100, 111), (0, 110)]
 
 
+@pytest.fixture(params=[0, math.inf], ids=["crowded", "uncrowded"])
+def odd_sales(spark, monkeypatch, request):
+    """Repeated days, returns and nulls in every column, once for each way in which days are summed."""
+    monkeypatch.setattr("stockplan.operators.keyed.CROWDED_ROWS_PER_GROUP", request.param)
+    days = [(None, 1), (None, 2), (may(1), 4), (may(1), 4), (may(1), None), (may(2), None), (JUNE, 2), (JUNE, -5)]
+    rows = [("us", "A", *day) for day in days]
+    rows += [("de", "A", may(2), 7), ("us", "", None, 6), ("us", None, may(1), 9), (None, "A", may(1), 9)]
+    return spark.createDataFrame(rows, "country string, sku string, sale_date date, sales bigint")
+
+
+def test_rolling_sales_sum_repeated_days_and_keep_undated_rows_apart(odd_sales):
+    assert rows_of(rolling_month_sales(odd_sales)) == [
+        ("de", "A", may(2), 7, 7),
+        ("us", "", None, 6, 6),
+        ("us", "A", None, 3, 3),
+        ("us", "A", may(1), 8, 8),
+        ("us", "A", may(2), 0, 8),
+        ("us", "A", JUNE, -3, -3),
+    ]
+    assert rows_of(rolling_month_sales(odd_sales.limit(0))) == []
+
+
 def test_exploring_sees_only_the_training_rows(spark, tmp_path):
     rows = [("x", may(1), 6, 1), ("x", may(2), 3, 2), ("x", may(3), 0, math.inf), ("y", may(3), None, 1)]
     rows += [("y", may(9), 50, 1)] * 2

log_baseline_rmspe: total and predict days in one shuffle

Symptom: Scoring the baseline shuffled 60 MB for about 22 MB of sales report.
Evidence: Totalling the days shuffled 29 MB and only cut 1,858,058 rows to 1,727,423; the mean of earlier days then shuffled those again, 31 MB.
Fix: The baseline now takes daily totals that share its window's shuffle and sort. Rows of a hot product are still summed beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 280 -> 250 s, shuffle 0.67 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 931 -> 664 s, shuffle 4.15 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 1.01 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 245 -> 229 s, shuffle 0.56 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -68,9 +68,13 @@ def rolling_month_sales(sales: DataFrame, months: int = 1) -> DataFrame:
 
 def recent_mean_baseline(sales: DataFrame, days: int = 7) -> DataFrame:
     """Each day's ``label``, ln(1 + units), and as ``predicted`` its mean over the last reported days."""
-    earlier = Window.partitionBy("country", "sku").orderBy("sale_date").rowsBetween(-days, -1)
-    labels = daily_sales(sales, ["country", "sku"]).withColumn("label", F.expr("log1p(greatest(sales, 0))"))
-    return drop_missing(labels.withColumn("predicted", F.avg("label").over(earlier)), "predicted")
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("position").rowsBetween(-days, -1)
+    return (
+        daily_sales(sales, SERIES_KEYS, position=F.col("sale_date"))
+        .withColumn("label", F.expr("log1p(greatest(sales, 0))"))
+        .select("country", "sku", "sale_date", "sales", "label", F.avg("label").over(earlier).alias("predicted"))
+        .transform(drop_missing, "predicted")
+    )
 
 
 def top_days(sales: DataFrame, count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockplan.models import daily
 from stockplan.operators.keyed import attach_group_totals, hashed_lookup_join, is_crowded
-from stockplan.operators.sales import rolling_month_sales
+from stockplan.operators.sales import recent_mean_baseline, rolling_month_sales
 from stockplan.operators.sequence import asof_join
 from stockplan.operators.stock import pooled_stock
 from stockplan.plans import audits, forecast, ordering, prices, sales, shortage, stock
@@ -124,6 +124,17 @@ def test_a_hot_product_is_summed_before_its_rolling_window(skewed_sales):
     assert rolling.count() == 10_010
 
 
+def test_the_baseline_takes_one_shuffle_and_one_sort(even_sales):
+    plan = executed_plan(recent_mean_baseline(even_sales))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_a_hot_product_is_summed_before_its_baseline(skewed_sales):
+    baseline = recent_mean_baseline(skewed_sales)
+    assert "partial_sum" in executed_plan(baseline).rpartition("Exchange ")[2]
+    assert rows_of(baseline.where("sku = 'hot'").select(F.expm1("predicted"))) == [(pytest.approx(1000),)] * 9
+
+
 def test_the_projection_reads_each_input_once(spark, as_if_large, small_dir):
     plan = executed_plan(shortage.first_shortage_month(spark, small_dir))
     assert plan.count("FileScan") == 2 and plan.count("- Exchange ") <= 7

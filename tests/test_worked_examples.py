@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from stockplan.operators.forecast import FORECAST_SHEET, forecast_revisions
-from stockplan.operators.sales import rolling_month_sales
+from stockplan.operators.sales import recent_mean_baseline, rolling_month_sales
 from stockplan.plans import audits, catalog, forecast, ordering, prices, replenishment, sales, shortage, stock
 from stockplan.settings import Settings
 from stockplan.sinks.table import Table
@@ -231,6 +231,17 @@ def test_rolling_sales_sum_repeated_days_and_keep_undated_rows_apart(odd_sales):
     assert rows_of(rolling_month_sales(odd_sales.limit(0))) == []
 
 
+def test_the_baseline_counts_a_repeated_day_once_and_undated_rows_as_the_first(odd_sales):
+    baseline = recent_mean_baseline(odd_sales, days=2)
+    assert baseline.columns == ["country", "sku", "sale_date", "sales", "label", "predicted"]
+    assert rows_of(baseline) == [
+        ("us", "A", may(1), 8, pytest.approx(math.log(9)), pytest.approx(math.log(4))),
+        ("us", "A", may(2), 0, 0, pytest.approx(math.log(6))),
+        ("us", "A", JUNE, -3, 0, pytest.approx(math.log(3))),
+    ]
+    assert rows_of(recent_mean_baseline(odd_sales.limit(0))) == []
+
+
 def test_exploring_sees_only_the_training_rows(spark, tmp_path):
     rows = [("x", may(1), 6, 1), ("x", may(2), 3, 2), ("x", may(3), 0, math.inf), ("y", may(3), None, 1)]
     rows += [("y", may(9), 50, 1)] * 2
